@@ -14,28 +14,32 @@ from ..config import DEPRECATE, WAVE_1, WAVE_2, WAVE_3
 from ..functions.names import IDENTITY
 from ..operators.metrics import USAGE_METRICS_COLUMNS, USAGE_METRICS_PREFIX
 
-_ID_ASC = [F.col(c).asc() for c in IDENTITY]
-_NAME_ASC = [F.col(c).asc() for c in ("database_name", "schema_name", "model_name")]
+def _id_asc() -> list[Column]:
+    return [F.col(c).asc() for c in IDENTITY]
+
+
+def _name_asc() -> list[Column]:
+    return [F.col(c).asc() for c in ("database_name", "schema_name", "model_name")]
 
 
 def heavy_use_many_dependents(metrics: DataFrame, min_queries: int = 100, min_dependents: int = 3) -> DataFrame:
     """Heavily used objects with many dependents, by criticality."""
     return metrics.where(
         (F.col("total_queries_90d") > min_queries) & (F.col("downstream_object_count") > min_dependents)
-    ).orderBy(F.col("criticality_score").desc(), *_ID_ASC).select(*USAGE_METRICS_COLUMNS)
+    ).orderBy(F.col("criticality_score").desc(), *_id_asc()).select(*USAGE_METRICS_COLUMNS)
 
 
 def stale_with_dependents(metrics: DataFrame, idle_days: int = 60) -> DataFrame:
     """Objects idle for more than ``idle_days`` that still have dependents."""
     return metrics.where(
         (F.col("days_since_last_use") > idle_days) & (F.col("downstream_object_count") > 0)
-    ).orderBy(F.col("downstream_object_count").desc(), *_ID_ASC).select(*USAGE_METRICS_COLUMNS)
+    ).orderBy(F.col("downstream_object_count").desc(), *_id_asc()).select(*USAGE_METRICS_COLUMNS)
 
 
 def user_impact(metrics: DataFrame, min_users: int = 1) -> DataFrame:
     """Objects shared by more than ``min_users`` users, by reach."""
     return metrics.where(F.col("distinct_users_90d") > min_users).orderBy(
-        F.col("distinct_users_90d").desc(), F.col("total_queries_90d").desc(), *_NAME_ASC
+        F.col("distinct_users_90d").desc(), F.col("total_queries_90d").desc(), *_name_asc()
     ).select("database_name", "schema_name", "model_name", "distinct_users_90d", "users_list", "total_queries_90d")
 
 
@@ -43,7 +47,7 @@ def performance_hotspots(metrics: DataFrame, min_mean_ms: float = 1000, min_quer
     """Frequently used objects whose queries are slow on average."""
     return metrics.where(
         (F.col("avg_execution_time_ms") > min_mean_ms) & (F.col("total_queries_90d") > min_queries)
-    ).orderBy(F.col("avg_execution_time_ms").desc(), *_NAME_ASC).select(
+    ).orderBy(F.col("avg_execution_time_ms").desc(), *_name_asc()).select(
         "database_name", "schema_name", "model_name", "total_queries_90d",
         "avg_execution_time_ms", "p95_execution_time_ms", "avg_bytes_scanned",
     )
@@ -52,7 +56,7 @@ def performance_hotspots(metrics: DataFrame, min_mean_ms: float = 1000, min_quer
 def top_downstream_impact(metrics: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` objects with the most direct dependents."""
     return metrics.where(F.col("downstream_object_count") > 0).orderBy(
-        F.col("downstream_object_count").desc(), *_ID_ASC, F.col("downstream_objects_list").asc()
+        F.col("downstream_object_count").desc(), *_id_asc(), F.col("downstream_objects_list").asc()
     ).limit(k).select(
         "database_name", "schema_name", "model_name", "downstream_object_count",
         "downstream_view_count", "downstream_objects_list",
@@ -62,7 +66,7 @@ def top_downstream_impact(metrics: DataFrame, k: int = 20) -> DataFrame:
 def top_critical_objects(waved: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest criticality scores with their wave."""
     return waved.orderBy(
-        F.col("criticality_score").desc(), *_ID_ASC, F.col("downstream_objects_list").asc_nulls_first()
+        F.col("criticality_score").desc(), *_id_asc(), F.col("downstream_objects_list").asc_nulls_first()
     ).limit(k).select(
         *IDENTITY, "criticality_score", "migration_wave", "total_queries_90d",
         "distinct_users_90d", "downstream_object_count",
@@ -71,21 +75,21 @@ def top_critical_objects(waved: DataFrame, k: int = 10) -> DataFrame:
 
 def ranked_plan(plan: DataFrame) -> DataFrame:
     """The whole plan by criticality, with wave and rationale."""
-    return plan.orderBy(F.col("criticality_score").desc(), *_ID_ASC).select(
+    return plan.orderBy(F.col("criticality_score").desc(), *_id_asc()).select(
         "model_name", "database_name", "migration_wave", "criticality_score", "migration_rationale"
     )
 
 
 def top_priority(plan: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` plan objects with the highest criticality."""
-    return plan.orderBy(F.col("criticality_score").desc(), *_ID_ASC).limit(k).select(
+    return plan.orderBy(F.col("criticality_score").desc(), *_id_asc()).limit(k).select(
         "model_name", "migration_wave", "criticality_score", "migration_rationale"
     )
 
 
 def migrate_first(waved: DataFrame, wave: str = WAVE_1) -> DataFrame:
     """The objects of one wave, by criticality."""
-    return waved.where(F.col("migration_wave") == wave).orderBy(F.col("criticality_score").desc(), *_ID_ASC).select(
+    return waved.where(F.col("migration_wave") == wave).orderBy(F.col("criticality_score").desc(), *_id_asc()).select(
         *IDENTITY, "migration_wave", "criticality_score", "total_queries_90d", "downstream_object_count"
     )
 
@@ -94,7 +98,7 @@ def high_risk_objects(scored: DataFrame, min_dependents: int = 0) -> DataFrame:
     """Objects labelled high risk with their dependency details."""
     return scored.where(
         (F.col("risk_level") == "HIGH") & (F.col("downstream_object_count") >= min_dependents)
-    ).orderBy(F.col("downstream_object_count").desc(), F.col("criticality_score").desc(), *_ID_ASC).select(
+    ).orderBy(F.col("downstream_object_count").desc(), F.col("criticality_score").desc(), *_id_asc()).select(
         *IDENTITY, "risk_level", "impact_level", "downstream_object_count",
         "downstream_objects_list", "criticality_score",
     )
@@ -114,21 +118,21 @@ def wave_query_total(waved: DataFrame, wave: str = WAVE_1) -> DataFrame:
 def critical_in_database(waved: DataFrame, database: str = "PROD_DB") -> DataFrame:
     """One database's objects by criticality."""
     return waved.where(F.col("database_name") == database).orderBy(
-        F.col("criticality_score").desc(), *_ID_ASC
+        F.col("criticality_score").desc(), *_id_asc()
     ).select(*IDENTITY, "criticality_score", "migration_wave", "total_queries_90d")
 
 
 def most_used_in_schema(metrics: DataFrame, schema: str = "ANALYTICS") -> DataFrame:
     """One schema's objects by query count."""
     return metrics.where(F.col("schema_name") == schema).orderBy(
-        F.col("total_queries_90d").desc(), *_ID_ASC
+        F.col("total_queries_90d").desc(), *_id_asc()
     ).select(*IDENTITY, "total_queries_90d", "distinct_users_90d")
 
 
 def many_dependents(metrics: DataFrame, n: int = 5) -> DataFrame:
     """Objects with more than ``n`` direct dependents."""
     return metrics.where(F.col("downstream_object_count") > n).orderBy(
-        F.col("downstream_object_count").desc(), *_ID_ASC
+        F.col("downstream_object_count").desc(), *_id_asc()
     ).select(*IDENTITY, "downstream_object_count", "downstream_objects_list", "criticality_score")
 
 

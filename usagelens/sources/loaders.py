@@ -34,38 +34,44 @@ def split_valid(df: DataFrame, rules: list[tuple[Column, str]]) -> tuple[DataFra
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-ACCESS_RULES = [
-    (F.col("query_id").isNull(), "null query_id"),
-    (F.col("query_start_time").isNull(), "null query_start_time"),
-]
+def access_rules() -> list[tuple[Column, str]]:
+    """An access row needs a query id and a start time."""
+    return [
+        (F.col("query_id").isNull(), "null query_id"),
+        (F.col("query_start_time").isNull(), "null query_start_time"),
+    ]
 
-QUERY_RULES = [
-    (F.col("query_id").isNull(), "null query_id"),
-    (F.col("start_time").isNull(), "null start_time"),
-    (F.col("execution_status").isNull(), "null execution_status"),
-    (F.col("total_elapsed_time") < 0, "negative total_elapsed_time"),
-]
 
-EDGE_RULES = [
-    (F.col("referenced_object_name").isNull(), "null referenced_object_name"),
-]
+def query_rules() -> list[tuple[Column, str]]:
+    """A query-log row needs an id, a start time, a status and a non-negative elapsed time."""
+    return [
+        (F.col("query_id").isNull(), "null query_id"),
+        (F.col("start_time").isNull(), "null start_time"),
+        (F.col("execution_status").isNull(), "null execution_status"),
+        (F.col("total_elapsed_time") < 0, "negative total_elapsed_time"),
+    ]
+
+
+def edge_rules() -> list[tuple[Column, str]]:
+    """An edge needs the name of the object depended on."""
+    return [(F.col("referenced_object_name").isNull(), "null referenced_object_name")]
 
 
 def land_access_log(raw: DataFrame) -> Landed:
     """Valid access rows once per query id; invalid rows quarantined."""
-    valid, bad = split_valid(raw, ACCESS_RULES)
+    valid, bad = split_valid(raw, access_rules())
     return Landed(distinct_by_query_id(valid), bad)
 
 
 def land_query_log(raw: DataFrame) -> Landed:
     """Valid query-log rows once per query id (texts kept whole); invalid rows quarantined."""
-    valid, bad = split_valid(raw, QUERY_RULES)
+    valid, bad = split_valid(raw, query_rules())
     return Landed(distinct_by_query_id(valid), bad)
 
 
 def land_dependencies(raw: DataFrame) -> Landed:
     """Distinct edges that name the referenced object; the others quarantined."""
-    valid, bad = split_valid(raw, EDGE_RULES)
+    valid, bad = split_valid(raw, edge_rules())
     return Landed(valid.distinct(), bad)
 
 
