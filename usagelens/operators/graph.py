@@ -3,9 +3,10 @@
 Nodes are object ids and each edge with a referenced name is an arc from
 the referenced object to the object built on it. Every algorithm here is a
 loop of joins and aggregations whose number of rounds is bounded by the
-graph's depth (or its component diameter), not by its size; lineage is cut
-with ``checkpoint()`` in the cluster's checkpoint folder every few rounds,
-and a round's termination test is one aggregate row.
+graph's depth (or its component diameter), not by its size; each round's
+result is checkpointed in the cluster's checkpoint folder, which cuts
+lineage and survives lost executors, and a round ends the loop when it
+finds nothing new.
 
 * levels: topological peeling. Round k assigns every node whose
   predecessors all have levels, so a node's level is 1 + the largest level
@@ -22,9 +23,6 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-_CHECKPOINT_EVERY = 4
-
-
 def arcs(edges: DataFrame) -> DataFrame:
     """Distinct arcs ``src -> dst`` (referenced id to referencing id) of valid edges."""
     return (
@@ -40,12 +38,14 @@ def nodes(arc_df: DataFrame) -> DataFrame:
     return arc_df.select(F.col("src").alias("node")).union(arc_df.select(F.col("dst").alias("node"))).distinct()
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Cut lineage every few rounds so plans stay small on deep graphs."""
-    if round_no % _CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise a round's result in the checkpoint folder and cut its lineage.
+
+    Each round reads the previous one twice (to extend it and to compare
+    with it), so without a cut the plan would grow exponentially with depth.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _empty(df: DataFrame) -> bool:
@@ -57,7 +57,7 @@ def reachable_pairs(arc_df: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     a = arc_df.select("src", "dst")
     # Fresh column names on the extending side keep the self-join unambiguous.
     step_arcs = a.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
-    closure = _cut(a, 0)
+    closure = _cut(a)
     frontier = closure
     for r in range(1, max_rounds + 1):
         step = (
@@ -66,10 +66,10 @@ def reachable_pairs(arc_df: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .distinct()
         )
         new = step.join(closure, ["src", "dst"], "left_anti")
-        new = _cut(new, r)
+        new = _cut(new)
         if _empty(new):
             break
-        closure = _cut(closure.unionByName(new), r)
+        closure = _cut(closure.unionByName(new))
         frontier = new
     return closure
 
@@ -91,7 +91,7 @@ def transitive_downstream(edges: DataFrame) -> DataFrame:
 
 def dependency_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Per node: 0 when built on nothing, else 1 + the largest level before it; null on or behind a cycle."""
-    a = _cut(arcs(edges), 0)
+    a = _cut(arcs(edges))
     indegree = a.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("_preds"))
     all_nodes = nodes(a)
     levels = _cut(
@@ -112,10 +112,10 @@ def dependency_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .where(F.col("_n") == F.col("_known"))
             .select("node", (F.col("_max") + 1).cast("int").alias("level"))
         )
-        done = _cut(done, r)
+        done = _cut(done)
         if _empty(done):
             break
-        levels = _cut(levels.unionByName(done), r)
+        levels = _cut(levels.unionByName(done))
         frontier = done
     return all_nodes.join(levels, "node", "left").select(
         F.col("node").alias("object_id"), F.col("level").cast("int").alias("level")
@@ -156,8 +156,8 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
 def dependency_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Per node: the smallest id connected to it ignoring direction, and the component size."""
     a = arcs(edges)
-    und = _cut(a.unionByName(a.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), 0)
-    labels = _cut(nodes(a).select("node", F.col("node").alias("label")), 0)
+    und = _cut(a.unionByName(a.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = _cut(nodes(a).select("node", F.col("node").alias("label")))
     for r in range(1, max_rounds + 1):
         proposed = (
             labels.join(und, labels["node"] == und["src"])
@@ -166,7 +166,7 @@ def dependency_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFra
             .groupBy("node")
             .agg(F.min("label").alias("label"))
         )
-        proposed = _cut(proposed, r)
+        proposed = _cut(proposed)
         changed = proposed.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old"))
         if _empty(changed):
             labels = proposed
