@@ -13,17 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import IDENTITY
+from .usage import per_query
 
 # Relative standard deviation of the distinct-count sketch (1%: errors beyond 5% are > 4 sigma).
 DISTINCT_RSD = 0.01
-# Rank accuracy of the percentile summary: relative rank error 1 / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Rank accuracy of the percentile summary: rank error at most n / accuracy (0.1% of the group).
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_usage_metrics(joined: DataFrame) -> DataFrame:
-    """Per object: exact query count, approximate distinct users and approximate p95 latency."""
-    return joined.groupBy(*IDENTITY).agg(
-        F.count_distinct("query_id").cast("bigint").alias("total_queries_90d"),
+    """Per object: exact query count, approximate distinct users and approximate p95 latency.
+
+    Rows collapse to one per (object, query) first, so the exact query count
+    is a plain count; the percentile summary sees each query's time as often
+    as the query listed the object.
+    """
+    weighted = per_query(joined)
+    values = weighted.select(*IDENTITY, "user_name", "total_elapsed_time", F.explode(F.sequence(F.lit(1), "_n")).alias("_k"))
+    firsts = F.col("_k") == 1
+    return values.groupBy(*IDENTITY).agg(
+        F.count_if(firsts).cast("bigint").alias("total_queries_90d"),
         F.approx_count_distinct("user_name", DISTINCT_RSD).cast("bigint").alias("distinct_users_approx"),
         F.percentile_approx("total_elapsed_time", 0.95, PERCENTILE_ACCURACY).cast("double").alias("p95_approx"),
     )

@@ -95,7 +95,7 @@ def dependency_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     indegree = a.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("_preds"))
     all_nodes = nodes(a)
     levels = _cut(
-        all_nodes.join(indegree, "node", "left_anti").select("node", F.lit(0).alias("level")), 0
+        all_nodes.join(indegree, "node", "left_anti").select("node", F.lit(0).alias("level"))
     )
     frontier = levels
     for r in range(1, max_rounds + 1):

@@ -3,9 +3,9 @@
 Each access row is left-joined to its query's performance, so every object a
 query read carries that query's full cost. Both sides are de-duplicated by
 ``query_id`` on the way in; Spark hashes both on that key once and the join
-reuses the partitioning. The aggregation by object is split by Spark into a
-partial stage per (object, query) for the distinct count, so one hot object
-is spread over many tasks before its final merge.
+reuses the partitioning. Rows then collapse to one per (object, query) in
+place, and the aggregation by object combines partial results map-side, so
+one hot object is spread over many tasks before its final merge.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import PlanConfig
-from ..functions.exact import exact_sum, round_ratio
+from ..functions.exact import round_ratio
 from ..functions.names import IDENTITY
 from ..sources.readers import distinct_by_query_id
 from .access import ACCESS_ROWS_CTE, object_access_rows
@@ -56,27 +56,60 @@ def is_failure(status_col: str = "execution_status"):
     return s.isNotNull() & (s != "SUCCESS")
 
 
+PER_QUERY_KEYS = IDENTITY + (
+    "query_id",
+    "user_name",
+    "query_start_time",
+    "total_elapsed_time",
+    "bytes_scanned",
+    "rows_produced",
+    "execution_status",
+)
+
+
+def per_query(joined: DataFrame) -> DataFrame:
+    """One row per (object, query) with ``_n``, how often the query listed the object.
+
+    A query's user, start time, cost and status are the same on all its
+    rows, so grouping by them loses nothing. The input is already hashed by
+    ``query_id`` for the join, which satisfies this grouping: no shuffle.
+    """
+    return joined.groupBy(*PER_QUERY_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _weighted_sum(c: str):
+    return F.sum(F.col(c).cast("decimal(38,0)") * F.col("_n"))
+
+
+def _weight_of_present(c: str):
+    return F.sum(F.when(F.col(c).isNotNull(), F.col("_n")))
+
+
 def aggregate_usage(joined: DataFrame) -> DataFrame:
     """Group joined rows by object identity (case-sensitive) and compute the measures.
 
-    The distinct user count and the user list share one set, so there is
-    only one distinct aggregate and no row expansion.
+    Rows are first reduced to one per (object, query) with a weight, so the
+    query count is a plain count and every other measure is a weighted
+    aggregate: a repeated element still weighs in means, the percentile and
+    the error rate. The per-object aggregation then has no distinct
+    aggregate, combines partial results map-side, and spreads a hot
+    object's rows over all map tasks before the final merge.
     """
+    n = F.col("_n")
     users = F.array_sort(F.collect_set("user_name"))
-    elapsed = F.col("total_elapsed_time")
-    grouped = joined.groupBy(*IDENTITY).agg(
-        F.count_distinct("query_id").alias("total_queries_90d"),
+    grouped = per_query(joined).groupBy(*IDENTITY).agg(
+        F.count(F.lit(1)).alias("total_queries_90d"),
         users.alias("_users"),
         F.max("query_start_time").alias("last_used_at"),
-        exact_sum(elapsed).alias("_elapsed_sum"),
-        F.count(elapsed).alias("_elapsed_n"),
-        F.percentile(elapsed, 0.95).alias("_p95"),
-        exact_sum("bytes_scanned").alias("_bytes_sum"),
-        F.count("bytes_scanned").alias("_bytes_n"),
-        exact_sum("rows_produced").alias("_rows_sum"),
-        F.count("rows_produced").alias("_rows_n"),
-        F.count_if(is_failure()).alias("_failures"),
-        F.count(F.lit(1)).alias("_rows"),
+        _weighted_sum("total_elapsed_time").alias("_elapsed_sum"),
+        _weight_of_present("total_elapsed_time").alias("_elapsed_n"),
+        F.percentile("total_elapsed_time", 0.95, n).alias("_p95"),
+        _weighted_sum("bytes_scanned").alias("_bytes_sum"),
+        _weight_of_present("bytes_scanned").alias("_bytes_n"),
+        _weighted_sum("rows_produced").alias("_rows_sum"),
+        _weight_of_present("rows_produced").alias("_rows_n"),
+        F.sum(F.when(is_failure(), n).otherwise(F.lit(0))).alias("_failures"),
+        F.sum(n).alias("_rows"),
     )
     return grouped.select(
         *IDENTITY,

@@ -120,8 +120,10 @@ def errors_by_object_and_code(rows: DataFrame, query_log: DataFrame) -> DataFram
     """Per object and error code: failed queries and the distinct failure statuses."""
     q = distinct_by_query_id(query_log.select("query_id", "execution_status", "error_code"))
     failed = rows.join(q, "query_id").where(is_failure())
-    return failed.groupBy(*IDENTITY, "error_code").agg(
-        F.count_distinct("query_id").cast("bigint").alias("failed_queries"),
+    # One row per object, code and query first: a plain count then gives the distinct queries.
+    per_query = failed.select(*IDENTITY, "error_code", "query_id", "execution_status").distinct()
+    return per_query.groupBy(*IDENTITY, "error_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("failed_queries"),
         F.array_sort(F.collect_set("execution_status")).alias("statuses"),
     )
 

@@ -27,7 +27,7 @@ from ..operators.access import object_access_rows
 from ..operators.dependencies import downstream_metrics
 from ..operators.metrics import criticality_score, join_dependencies
 from ..operators.scoring import migration_wave, wave_of_rank, wave_rank
-from ..operators.usage import is_failure, join_query_stats
+from ..operators.usage import is_failure, join_query_stats, per_query
 
 SNAPSHOT_COLUMNS = (
     "as_of",
@@ -78,16 +78,17 @@ def usage_snapshots(
     joined = join_query_stats(object_access_rows(access, span), query_log)
 
     bucket, at_start = _bucket(F.col("query_start_time"), day_start)
+    n = F.col("_n")
     partials = (
-        joined.select(*IDENTITY, "query_id", "user_name", "query_start_time", "execution_status",
-                      bucket.alias("bucket"), at_start.alias("at_start"))
+        per_query(joined)
+        .withColumns({"bucket": bucket, "at_start": at_start})
         .groupBy(*IDENTITY, "bucket", "at_start")
         .agg(
-            F.count_distinct("query_id").alias("_queries"),
+            F.count(F.lit(1)).alias("_queries"),
             F.collect_set("user_name").alias("_users"),
             F.max("query_start_time").alias("_last"),
-            F.count_if(is_failure()).alias("_failures"),
-            F.count(F.lit(1)).alias("_rows"),
+            F.sum(F.when(is_failure(), n).otherwise(F.lit(0))).alias("_failures"),
+            F.sum(n).alias("_rows"),
         )
     )
 
