@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import PlanConfig
+from ..config import DEFAULT_AS_OF, PlanConfig
 from ..functions.names import name_part
 from ..sources.readers import distinct_by_query_id
 
@@ -121,9 +121,16 @@ def object_access_rows(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> Dat
     return scope_rows(rows, cfg).select(*ACCESS_ROW_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the access rows at the default settings: the
-# 90-day window ending 2026-01-01 and the default service-login rules.
-ACCESS_ROWS_CTE = """
+def access_rows_cte(days: int = 90, databases=None, excluded_schemas=None) -> str:
+    """Equivalent DuckDB SQL of the access rows for the default clock, used by the tests."""
+    lo = (DEFAULT_AS_OF - timedelta(days=days)).isoformat(sep=" ")
+    hi = DEFAULT_AS_OF.isoformat(sep=" ")
+    scope = ""
+    if databases:
+        scope += "\n      AND split_part(o.obj.objectName, '.', 1) IN (%s)" % ", ".join(f"'{d}'" for d in databases)
+    if excluded_schemas:
+        scope += "\n      AND split_part(o.obj.objectName, '.', 2) NOT IN (%s)" % ", ".join(f"'{x}'" for x in excluded_schemas)
+    return f"""
 object_access_rows AS (
     SELECT a.query_id, a.query_start_time, a.user_name,
            split_part(o.obj.objectName, '.', 1) AS database_name,
@@ -132,14 +139,17 @@ object_access_rows AS (
            o.obj.objectDomain AS object_type
     FROM (SELECT DISTINCT query_id, query_start_time, user_name, base_objects_accessed
           FROM access_log
-          WHERE query_start_time BETWEEN TIMESTAMP '2025-10-03 00:00:00' AND TIMESTAMP '2026-01-01 00:00:00'
+          WHERE query_start_time BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'
             AND user_name IS NOT NULL
             AND user_name NOT IN ('SYSTEM')
             AND user_name NOT LIKE '%_SERVICE'
             AND user_name NOT LIKE 'SYS_%') a,
          LATERAL (SELECT unnest(a.base_objects_accessed) AS obj) o
     WHERE o.obj.objectDomain IN ('Table', 'View', 'Materialized View')
-      AND split_part(o.obj.objectName, '.', 3) <> ''
+      AND split_part(o.obj.objectName, '.', 3) <> ''{scope}
 )"""
 
+
+ACCESS_ROWS_CTE = access_rows_cte()
+
 OBJECT_ACCESS_ROWS_SQL = "WITH " + ACCESS_ROWS_CTE + "\nSELECT * FROM object_access_rows"

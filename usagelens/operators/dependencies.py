@@ -108,7 +108,7 @@ def dependency_only_metrics(edges: DataFrame, dependents_weight: int = 20) -> Da
     ).where(F.col("downstream_object_count") > 0)
 
 
-# Reference SQL (DuckDB) for the dependency groups.
+# Equivalent DuckDB SQL, used by the tests to check the dependency groups.
 DOWNSTREAM_CTE = """
 downstream_metrics AS (
     SELECT referenced_database AS database_name, referenced_schema AS schema_name,

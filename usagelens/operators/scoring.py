@@ -15,7 +15,9 @@ from ..config import DEPRECATE, LEVELS, WAVE_1, WAVE_2, WAVE_3, WAVE_ORDER, Wave
 from ..functions.labels import first_label
 from ..functions.names import IDENTITY
 from ..functions.text import impact_text, risk_text
+from .access import access_rows_cte
 from .classify import ClassifierFactory, classify_text, rule_impact_level, rule_risk_level
+from .metrics import USAGE_METRICS_PREFIX, usage_metrics_prefix
 
 SCORING_COLUMNS = (
     "database_name",
@@ -60,8 +62,11 @@ def wave_rank(col: str = "migration_wave") -> Column:
 
 
 def wave_of_rank(rank: Column) -> Column:
-    """Inverse of :func:`wave_rank`."""
-    return F.element_at(F.array(*[F.lit(w) for w in WAVE_ORDER]), rank + 1)
+    """Inverse of :func:`wave_rank`; null for a null rank."""
+    expr = F.lit(None).cast("string")
+    for i, wave in reversed(list(enumerate(WAVE_ORDER))):
+        expr = F.when(rank == F.lit(i), F.lit(wave)).otherwise(expr)
+    return expr
 
 
 def add_wave(metrics: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
@@ -147,3 +152,84 @@ def label_disagreements(responses: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("answers"), F.array_sort(F.collect_set("label")).alias("labels"))
         .where(F.size("labels") >= 2)
     )
+
+
+# ---------------------------------------------------------------------------
+# Equivalent DuckDB SQL at the default settings, used by the tests.
+
+WAVE_CASE_SQL = """CASE WHEN days_since_last_use > 90 THEN 'DEPRECATE'
+            WHEN total_queries_90d > 100 AND downstream_object_count <= 3 THEN 'Wave 1'
+            WHEN total_queries_90d > 100 THEN 'Wave 2'
+            WHEN total_queries_90d > 20 THEN 'Wave 2'
+            ELSE 'Wave 3' END"""
+
+WAVE_RANK_SQL = "CASE migration_wave WHEN 'Wave 1' THEN 0 WHEN 'Wave 2' THEN 1 WHEN 'Wave 3' THEN 2 WHEN 'DEPRECATE' THEN 3 END"
+
+WAVE_NAMES_SQL = "['Wave 1', 'Wave 2', 'Wave 3', 'DEPRECATE']"
+
+
+def label_sql(col: str) -> str:
+    """The first allowed label of a JSON answer in ``col``, or NULL."""
+    first = f"json_extract_string({col}, '$.labels[0]')"
+    return (
+        f"CASE WHEN json_valid({col}) AND json_type({col}) = 'OBJECT' AND json_type({col}, '$.labels') = 'ARRAY'"
+        f" AND {first} IN ('HIGH', 'MEDIUM', 'LOW') THEN {first} END"
+    )
+
+
+PARSE_CLASSIFIER_LABELS_SQL = f"""
+SELECT response_id, database_name, schema_name, model_name, task, requested_at, {label_sql('response')} AS label
+FROM label_responses"""
+
+LABEL_DISAGREEMENTS_SQL = f"""
+WITH parsed AS (SELECT database_name, schema_name, model_name, task, {label_sql('response')} AS label FROM label_responses)
+SELECT database_name, schema_name, model_name, task, count(*)::BIGINT AS answers, list_sort(list(DISTINCT label)) AS labels
+FROM parsed WHERE label IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT label) >= 2"""
+
+LATEST_LABELS_CTE = f"""
+ranked_answers AS (
+    SELECT *, row_number() OVER (PARTITION BY database_name, schema_name, model_name, task
+                                 ORDER BY requested_at DESC, response_id DESC) AS rn
+    FROM label_responses
+),
+latest_labels AS (
+    SELECT database_name, schema_name, model_name,
+           max(CASE WHEN task = 'impact' THEN {label_sql('response')} END) AS impact_level,
+           max(CASE WHEN task = 'risk' THEN {label_sql('response')} END) AS risk_level
+    FROM ranked_answers WHERE rn = 1 GROUP BY 1, 2, 3
+),
+replayed_scoring AS (
+    SELECT m.database_name, m.schema_name, m.model_name, m.object_type, m.total_queries_90d, m.distinct_users_90d,
+           m.users_list, m.downstream_object_count, m.downstream_objects_list, m.avg_execution_time_ms,
+           m.p95_execution_time_ms, m.avg_bytes_scanned, m.error_rate, m.days_since_last_use, m.criticality_score,
+           l.impact_level, l.risk_level,
+           {WAVE_CASE_SQL.replace('days_since_last_use', 'm.days_since_last_use').replace('total_queries_90d', 'm.total_queries_90d').replace('downstream_object_count', 'm.downstream_object_count')} AS migration_wave
+    FROM usage_metrics m
+    LEFT JOIN latest_labels l
+      ON m.database_name = l.database_name AND m.schema_name = l.schema_name AND m.model_name = l.model_name
+)"""
+
+REPLAYED_PREFIX = USAGE_METRICS_PREFIX + "," + LATEST_LABELS_CTE
+
+SCORING_FROM_RESPONSES_SQL = REPLAYED_PREFIX + "\nSELECT * FROM replayed_scoring"
+
+CLASSIFIER_INPUTS_SQL = USAGE_METRICS_PREFIX + """
+SELECT database_name, schema_name, model_name, object_type,
+       'Model: ' || model_name || ' | Queries (90d): ' || total_queries_90d || ' | Users: ' || distinct_users_90d
+           || ' | Downstream deps: ' || downstream_object_count AS impact_text,
+       'Model: ' || model_name || ' | Downstream objects: ' || downstream_object_count
+           || ' | Avg exec time ms: ' || coalesce(avg_execution_time_ms, 0)::DECIMAL(38, 2)::VARCHAR
+           || ' | Error rate: ' || coalesce(error_rate, 0)::DECIMAL(38, 4)::VARCHAR
+           || ' | Days since last use: ' || days_since_last_use AS risk_text
+FROM usage_metrics"""
+
+MIGRATION_WAVES_SQL = USAGE_METRICS_PREFIX + f"""
+SELECT database_name, schema_name, model_name, object_type, total_queries_90d, downstream_object_count,
+       days_since_last_use, {WAVE_CASE_SQL} AS migration_wave
+FROM usage_metrics"""
+
+USAGE_METRICS_LONG_LOOKBACK_SQL = usage_metrics_prefix(access_rows_cte(180)) + f"""
+SELECT database_name, schema_name, model_name, object_type, total_queries_90d, distinct_users_90d,
+       days_since_last_use, downstream_object_count, error_rate, criticality_score, {WAVE_CASE_SQL} AS migration_wave
+FROM usage_metrics"""

@@ -132,7 +132,7 @@ def query_stats_by_object(
     return aggregate_usage(join_query_stats(object_access_rows(access, cfg), query_log))
 
 
-# Reference SQL (DuckDB) for per-object statistics at the default settings.
+# Equivalent DuckDB SQL, used by the tests to check per-object statistics at the default settings.
 # Means and rates use the same exact half-away-from-zero rounding as the job.
 QUERY_STATS_CTE = """
 query_stats AS (

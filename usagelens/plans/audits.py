@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from ..config import PlanConfig
 from ..functions.names import IDENTITY
-from ..operators.access import filter_lookback, flatten_access, is_service_user, split_and_filter
-from ..operators.scoring import wave_of_rank, wave_rank
+from ..operators.access import ACCESS_ROWS_CTE, filter_lookback, flatten_access, is_service_user, split_and_filter
+from ..operators.dependencies import DOWNSTREAM_CTE
+from ..operators.scoring import WAVE_NAMES_SQL, WAVE_RANK_SQL, wave_of_rank, wave_rank
 from ..operators.usage import is_failure, query_stats
 from ..sources.readers import distinct_by_query_id
+from .reports import WAVED_PREFIX
 
 _UPPER_NAMES = ("_u_db", "_u_schema", "_u_name")
 
@@ -176,3 +178,110 @@ def wave_dependency_conflicts(edges: DataFrame, waved: DataFrame) -> DataFrame:
         "referenced_database", "referenced_schema", "referenced_object_name",
         wave_of_rank(F.col("_ed")).alias("referenced_wave"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Equivalent DuckDB SQL at the default settings, used by the tests.
+
+_RANKED = WAVED_PREFIX + f""",
+object_rank AS (
+    SELECT database_name, schema_name, model_name, object_type, min({WAVE_RANK_SQL}) AS r
+    FROM waved GROUP BY 1, 2, 3, 4
+),
+upper_rank AS (
+    SELECT upper(database_name) AS u1, upper(schema_name) AS u2, upper(model_name) AS u3, min({WAVE_RANK_SQL}) AS r
+    FROM waved GROUP BY 1, 2, 3
+)"""
+
+ACCESS_WITHOUT_QUERY_STATS_SQL = "WITH " + ACCESS_ROWS_CTE + """,
+q AS (SELECT DISTINCT query_id FROM query_log)
+SELECT r.database_name, r.schema_name, r.model_name, r.object_type, count(*)::BIGINT AS rows,
+       (count(*) FILTER (WHERE q.query_id IS NULL))::BIGINT AS unmatched_rows,
+       count(DISTINCT CASE WHEN q.query_id IS NULL THEN r.query_id END)::BIGINT AS unmatched_queries
+FROM object_access_rows r LEFT JOIN q ON r.query_id = q.query_id
+GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (WHERE q.query_id IS NULL) > 0"""
+
+UNREAD_OBJECTS_WITH_DEPENDENTS_SQL = "WITH " + ACCESS_ROWS_CTE + "," + DOWNSTREAM_CTE + """
+SELECT d.database_name, d.schema_name, d.object_name, d.downstream_object_count, d.downstream_objects_list
+FROM downstream_metrics d
+WHERE NOT EXISTS (SELECT 1 FROM object_access_rows r
+                  WHERE upper(r.database_name) = upper(d.database_name) AND upper(r.schema_name) = upper(d.schema_name)
+                    AND upper(r.model_name) = upper(d.object_name))"""
+
+NEVER_READ_CATALOG_OBJECTS_SQL = "WITH " + ACCESS_ROWS_CTE + """
+SELECT c.object_id, c.database_name, c.schema_name, c.object_name, c.object_domain, c.created_at, c.last_altered, c.bytes
+FROM catalog_objects c
+WHERE c.deleted_at IS NULL
+  AND NOT EXISTS (SELECT 1 FROM object_access_rows r
+                  WHERE upper(r.database_name) = upper(c.database_name) AND upper(r.schema_name) = upper(c.schema_name)
+                    AND upper(r.model_name) = upper(c.object_name))"""
+
+USERS_BY_WAVE_SQL = _RANKED + f"""
+SELECT u.user_name, list_extract({WAVE_NAMES_SQL}, o.r + 1) AS migration_wave, count(*)::BIGINT AS objects
+FROM (SELECT DISTINCT user_name, database_name, schema_name, model_name, object_type FROM object_access_rows) u
+JOIN object_rank o USING (database_name, schema_name, model_name, object_type)
+GROUP BY 1, 2"""
+
+WAVE_USER_REACH_SQL = _RANKED + f"""
+SELECT list_extract({WAVE_NAMES_SQL}, o.r + 1) AS migration_wave,
+       count(DISTINCT u.user_name)::BIGINT AS users,
+       count(DISTINCT (o.database_name, o.schema_name, o.model_name, o.object_type))::BIGINT AS objects
+FROM object_rank o
+LEFT JOIN (SELECT DISTINCT user_name, database_name, schema_name, model_name, object_type FROM object_access_rows) u
+  USING (database_name, schema_name, model_name, object_type)
+GROUP BY 1"""
+
+EXCLUDED_SERVICE_ACTIVITY_SQL = """
+WITH w AS (
+    SELECT DISTINCT query_id, query_start_time, user_name, base_objects_accessed FROM access_log
+    WHERE query_start_time BETWEEN TIMESTAMP '2025-10-03 00:00:00' AND TIMESTAMP '2026-01-01 00:00:00'
+),
+d AS (
+    SELECT *, CASE WHEN user_name IS NULL THEN 'null user'
+                   WHEN user_name IN ('SYSTEM') THEN 'excluded name'
+                   WHEN user_name LIKE '%_SERVICE' OR user_name LIKE 'SYS_%' THEN 'name pattern' END AS reason
+    FROM w
+),
+q AS (SELECT user_name, reason, count(*) AS queries FROM d WHERE reason IS NOT NULL GROUP BY 1, 2),
+e AS (
+    SELECT d.user_name, count(*) AS n
+    FROM d, LATERAL (SELECT unnest(d.base_objects_accessed) AS obj) o
+    WHERE d.reason IS NOT NULL AND o.obj.objectDomain IN ('Table', 'View', 'Materialized View')
+      AND split_part(o.obj.objectName, '.', 3) <> ''
+    GROUP BY 1
+)
+SELECT q.user_name, q.reason, q.queries::BIGINT AS queries, coalesce(e.n, 0)::BIGINT AS objects_read
+FROM q LEFT JOIN e ON q.user_name IS NOT DISTINCT FROM e.user_name"""
+
+ERRORS_BY_OBJECT_AND_CODE_SQL = "WITH " + ACCESS_ROWS_CTE + """,
+q AS (SELECT DISTINCT query_id, execution_status, error_code FROM query_log)
+SELECT r.database_name, r.schema_name, r.model_name, r.object_type, q.error_code,
+       count(DISTINCT r.query_id)::BIGINT AS failed_queries, list_sort(list(DISTINCT q.execution_status)) AS statuses
+FROM object_access_rows r JOIN q ON r.query_id = q.query_id
+WHERE q.execution_status IS NOT NULL AND q.execution_status <> 'SUCCESS'
+GROUP BY 1, 2, 3, 4, 5"""
+
+WAVES_BY_OWNER_SQL = _RANKED + f"""
+SELECT c.owner_role, coalesce(list_extract({WAVE_NAMES_SQL}, u.r + 1), 'UNUSED') AS migration_wave,
+       count(*)::BIGINT AS objects
+FROM catalog_objects c
+LEFT JOIN upper_rank u
+  ON upper(c.database_name) = u.u1 AND upper(c.schema_name) = u.u2 AND upper(c.object_name) = u.u3
+WHERE c.deleted_at IS NULL
+GROUP BY 1, 2"""
+
+WAVE_DEPENDENCY_CONFLICTS_SQL = _RANKED + f""",
+e AS (
+    SELECT DISTINCT upper(referencing_database) AS a1, upper(referencing_schema) AS a2,
+           upper(referencing_object_name) AS a3, upper(referenced_database) AS b1,
+           upper(referenced_schema) AS b2, upper(referenced_object_name) AS b3
+    FROM object_edges WHERE referenced_object_name IS NOT NULL
+)
+SELECT e.a1 AS referencing_database, e.a2 AS referencing_schema, e.a3 AS referencing_object_name,
+       list_extract({WAVE_NAMES_SQL}, x.r + 1) AS referencing_wave,
+       e.b1 AS referenced_database, e.b2 AS referenced_schema, e.b3 AS referenced_object_name,
+       list_extract({WAVE_NAMES_SQL}, y.r + 1) AS referenced_wave
+FROM e
+JOIN upper_rank x ON e.a1 = x.u1 AND e.a2 = x.u2 AND e.a3 = x.u3
+JOIN upper_rank y ON e.b1 = y.u1 AND e.b2 = y.u2 AND e.b3 = y.u3
+WHERE x.r < y.r"""

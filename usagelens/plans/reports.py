@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..config import DEPRECATE, WAVE_1, WAVE_2, WAVE_3
 from ..functions.names import IDENTITY
 from ..operators.metrics import USAGE_METRICS_COLUMNS, USAGE_METRICS_PREFIX
+from ..operators.scoring import REPLAYED_PREFIX, WAVE_CASE_SQL
 
 def _id_asc() -> list[Column]:
     return [F.col(c).asc() for c in IDENTITY]
@@ -216,16 +217,10 @@ def plan_summary(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) at the default settings.
-
-_WAVE_CASE = """CASE WHEN days_since_last_use > 90 THEN 'DEPRECATE'
-            WHEN total_queries_90d > 100 AND downstream_object_count <= 3 THEN 'Wave 1'
-            WHEN total_queries_90d > 100 THEN 'Wave 2'
-            WHEN total_queries_90d > 20 THEN 'Wave 2'
-            ELSE 'Wave 3' END"""
+# Equivalent DuckDB SQL at the default settings, used by the tests to check these reports.
 
 WAVED_PREFIX = USAGE_METRICS_PREFIX + f""",
-waved AS (SELECT *, {_WAVE_CASE} AS migration_wave FROM usage_metrics)
+waved AS (SELECT *, {WAVE_CASE_SQL} AS migration_wave FROM usage_metrics)
 """
 
 HEAVY_USE_MANY_DEPENDENTS_SQL = USAGE_METRICS_PREFIX + """
@@ -328,3 +323,28 @@ SELECT summary, value FROM (
   UNION ALL SELECT 8, 'Deprecation Candidates', d::VARCHAR FROM c
 ) ORDER BY pos"""
 
+
+HIGH_RISK_OBJECTS_SQL = REPLAYED_PREFIX + """
+SELECT database_name, schema_name, model_name, object_type, risk_level, impact_level, downstream_object_count,
+       downstream_objects_list, criticality_score
+FROM replayed_scoring WHERE risk_level = 'HIGH' AND downstream_object_count >= 0
+ORDER BY downstream_object_count DESC, criticality_score DESC, database_name, schema_name, model_name, object_type"""
+
+HIGH_RISK_COUNT_SQL = REPLAYED_PREFIX + """
+SELECT (count(*) FILTER (WHERE risk_level = 'HIGH'))::BIGINT AS high_risk_models FROM replayed_scoring"""
+
+RATIONALE_PROMPTS_SQL = REPLAYED_PREFIX + """
+SELECT database_name, schema_name, model_name, object_type,
+       CASE WHEN impact_level IS NULL OR risk_level IS NULL THEN NULL ELSE
+         'Explain in one or two sentences why this object received this migration classification.' || chr(10)
+         || 'Object: ' || model_name || chr(10)
+         || 'Location: ' || database_name || '.' || schema_name || chr(10)
+         || 'Queries (90d): ' || total_queries_90d || chr(10)
+         || 'Distinct users: ' || distinct_users_90d || chr(10)
+         || 'Downstream dependencies: ' || downstream_object_count || chr(10)
+         || 'Avg execution time: ' || coalesce(avg_execution_time_ms, 0)::DECIMAL(38, 2)::VARCHAR || 'ms' || chr(10)
+         || 'Days since last use: ' || days_since_last_use || chr(10)
+         || 'Impact: ' || impact_level || chr(10)
+         || 'Risk: ' || risk_level || chr(10)
+         || 'Wave: ' || migration_wave END AS prompt
+FROM replayed_scoring WHERE total_queries_90d > 0"""

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.scoring import REPLAYED_PREFIX
+
 # Dimension -> synonyms.
 DIMENSIONS: dict[str, tuple[str, ...]] = {
     "database_name": ("db", "database"),
@@ -123,3 +125,30 @@ def key_violations(plan: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.array_sort(F.collect_set("object_type")).alias("object_types"))
         .where(F.col("rows") > 1)
     )
+
+
+# Equivalent DuckDB SQL of the fixed metric-layer questions over replayed scoring, used by the tests.
+_ALL_METRICS_SQL = """coalesce(sum(total_queries_90d), 0)::BIGINT AS query_count,
+       coalesce(sum(distinct_users_90d), 0)::BIGINT AS user_count,
+       count(model_name)::BIGINT AS model_count,
+       coalesce(sum(downstream_object_count), 0)::BIGINT AS dependency_count,
+       avg(downstream_object_count)::DOUBLE AS avg_dependencies,
+       avg(avg_execution_time_ms)::DOUBLE AS avg_execution_ms,
+       avg(criticality_score)::DOUBLE AS avg_criticality,
+       avg(days_since_last_use)::DOUBLE AS avg_days_since_use"""
+
+METRICS_BY_DIMENSION_SQL = REPLAYED_PREFIX + f"""
+SELECT migration_wave, object_type, {_ALL_METRICS_SQL}
+FROM replayed_scoring GROUP BY 1, 2"""
+
+METRICS_TOTAL_SQL = REPLAYED_PREFIX + f"""
+SELECT {_ALL_METRICS_SQL} FROM replayed_scoring"""
+
+METRICS_BY_SYNONYM_SQL = REPLAYED_PREFIX + """
+SELECT migration_wave, coalesce(sum(total_queries_90d), 0)::BIGINT AS query_count,
+       avg(criticality_score)::DOUBLE AS avg_criticality
+FROM replayed_scoring GROUP BY 1"""
+
+KEY_VIOLATIONS_SQL = REPLAYED_PREFIX + """
+SELECT database_name, schema_name, model_name, count(*)::BIGINT AS rows, list_sort(list(DISTINCT object_type)) AS object_types
+FROM replayed_scoring GROUP BY 1, 2, 3 HAVING count(*) > 1"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import READ_DOMAINS
+from ..operators.access import ACCESS_ROWS_CTE
 from ..sources.readers import distinct_by_query_id
 
 # One identifier of a three-part name: letters, digits, underscore or dollar.
@@ -93,3 +94,51 @@ def usage_detail_lists(rows: DataFrame, edges: DataFrame) -> DataFrame:
     )
     return users.unionByName(dependents)
 
+
+
+# ---------------------------------------------------------------------------
+# Equivalent DuckDB SQL, used by the tests.
+
+_NAMES_FROM_TEXT_CTE = f"""
+text_queries AS (
+    SELECT DISTINCT query_id, start_time, user_name, query_text FROM query_log WHERE query_text IS NOT NULL
+),
+text_names AS (
+    SELECT query_id, start_time, user_name, regexp_extract_all(query_text, '{NAME_AFTER_FROM_OR_JOIN}', 1) AS l
+    FROM text_queries
+),
+text_access AS (
+    SELECT query_id, start_time, user_name, list_filter(l, lambda x, i: list_position(l, x) = i) AS names
+    FROM text_names
+)"""
+
+ACCESS_FROM_QUERY_TEXT_SQL = "WITH " + _NAMES_FROM_TEXT_CTE + """
+SELECT query_id, start_time AS query_start_time, user_name,
+       list_transform(names, lambda x: {'objectDomain': 'Table', 'objectName': x}) AS base_objects_accessed
+FROM text_access WHERE len(names) > 0"""
+
+QUERY_TEXT_COVERAGE_SQL = "WITH " + _NAMES_FROM_TEXT_CTE + """,
+t AS (SELECT DISTINCT query_id, upper(unnest(names)) AS name FROM text_access WHERE len(names) > 0),
+a AS (SELECT DISTINCT query_id, base_objects_accessed FROM access_log),
+l AS (
+    SELECT DISTINCT a.query_id, upper(o.obj.objectName) AS name
+    FROM a, LATERAL (SELECT unnest(a.base_objects_accessed) AS obj) o
+    WHERE o.obj.objectDomain IN ('Table', 'View', 'Materialized View') AND len(string_split(o.obj.objectName, '.')) = 3
+),
+c AS (SELECT DISTINCT query_id FROM t WHERE query_id IN (SELECT query_id FROM a)),
+tp AS (SELECT * FROM t WHERE query_id IN (SELECT query_id FROM c)),
+lp AS (SELECT * FROM l WHERE query_id IN (SELECT query_id FROM c))
+SELECT (SELECT count(*) FROM c)::BIGINT AS queries,
+       (SELECT count(*) FROM tp JOIN lp USING (query_id, name))::BIGINT AS both,
+       (SELECT count(*) FROM lp WHERE NOT EXISTS
+           (SELECT 1 FROM tp WHERE tp.query_id = lp.query_id AND tp.name = lp.name))::BIGINT AS access_only,
+       (SELECT count(*) FROM tp WHERE NOT EXISTS
+           (SELECT 1 FROM lp WHERE tp.query_id = lp.query_id AND tp.name = lp.name))::BIGINT AS text_only"""
+
+USAGE_DETAIL_LISTS_SQL = "WITH " + ACCESS_ROWS_CTE + """
+SELECT DISTINCT 'user' AS kind, database_name, schema_name, model_name, object_type, user_name AS member
+FROM object_access_rows
+UNION ALL
+SELECT DISTINCT 'dependent', referenced_database, referenced_schema, referenced_object_name, NULL::VARCHAR,
+       referencing_object_name
+FROM object_edges WHERE referenced_object_name IS NOT NULL"""

@@ -81,3 +81,16 @@ def write_landed(landed: Landed, clean_path: str, quarantine_path: str) -> DataF
     landed.quarantine.write.mode("overwrite").parquet(quarantine_path)
     spark = landed.clean.sparkSession
     return spark.read.schema(landed.clean.schema).parquet(clean_path)
+
+
+# Equivalent DuckDB SQL of the clean outputs, used by the tests.
+LOAD_ACCESS_LOG_SQL = """
+SELECT DISTINCT * FROM access_log WHERE query_id IS NOT NULL AND query_start_time IS NOT NULL"""
+
+LOAD_QUERY_LOG_SQL = """
+SELECT DISTINCT * FROM query_log
+WHERE query_id IS NOT NULL AND start_time IS NOT NULL AND execution_status IS NOT NULL
+  AND (total_elapsed_time IS NULL OR total_elapsed_time >= 0)"""
+
+LOAD_DEPENDENCIES_SQL = """
+SELECT DISTINCT * FROM object_edges WHERE referenced_object_name IS NOT NULL"""
