@@ -121,10 +121,10 @@ def object_access_rows(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> Dat
     return scope_rows(rows, cfg).select(*ACCESS_ROW_COLUMNS)
 
 
-def access_rows_cte(days: int = 90, databases=None, excluded_schemas=None) -> str:
-    """Equivalent DuckDB SQL of the access rows for the default clock, used by the tests."""
-    lo = (DEFAULT_AS_OF - timedelta(days=days)).isoformat(sep=" ")
-    hi = DEFAULT_AS_OF.isoformat(sep=" ")
+def access_rows_cte(days: int = 90, databases=None, excluded_schemas=None, as_of: datetime = DEFAULT_AS_OF) -> str:
+    """Equivalent DuckDB SQL of the access rows, used by the tests."""
+    lo = (as_of - timedelta(days=days)).isoformat(sep=" ")
+    hi = as_of.isoformat(sep=" ")
     scope = ""
     if databases:
         scope += "\n      AND split_part(o.obj.objectName, '.', 1) IN (%s)" % ", ".join(f"'{d}'" for d in databases)
