@@ -61,6 +61,19 @@ def exclude_service_users(access: DataFrame, cfg: PlanConfig) -> DataFrame:
     return access.where(human_user(F.col("user_name"), cfg))
 
 
+def read_columns(access: DataFrame) -> DataFrame:
+    """The access columns the planner reads, with each element cut to its domain and name.
+
+    Taking the two fields as arrays and zipping them lets Parquet skip the
+    unused ``objectId`` field, and keeps it out of the copy-removal shuffle.
+    """
+    objs = F.arrays_zip(
+        F.col("base_objects_accessed.objectDomain").alias("objectDomain"),
+        F.col("base_objects_accessed.objectName").alias("objectName"),
+    )
+    return access.select("query_id", "query_start_time", "user_name", objs.alias("base_objects_accessed"))
+
+
 def flatten_access(access: DataFrame) -> DataFrame:
     """One row per accessed element; null and empty arrays give no row, repeats stay."""
     return access.select(
@@ -114,9 +127,7 @@ def flatten_filtered(access: DataFrame, cfg: PlanConfig) -> DataFrame:
 def object_access_rows(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
     """One row per query and read table or view within the window, without service logins."""
     windowed = exclude_service_users(filter_lookback(access, cfg), cfg)
-    deduped = distinct_by_query_id(
-        windowed.select("query_id", "query_start_time", "user_name", "base_objects_accessed")
-    )
+    deduped = distinct_by_query_id(read_columns(windowed))
     rows = split_and_filter(flatten_access(deduped), cfg)
     return scope_rows(rows, cfg).select(*ACCESS_ROW_COLUMNS)
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from ..config import PlanConfig
 from ..functions.names import IDENTITY
-from ..operators.access import ACCESS_ROWS_CTE, filter_lookback, flatten_access, is_service_user, split_and_filter
+from ..operators.access import (
+    ACCESS_ROWS_CTE,
+    filter_lookback,
+    flatten_access,
+    is_service_user,
+    read_columns,
+    split_and_filter,
+)
 from ..operators.dependencies import DOWNSTREAM_CTE
 from ..operators.scoring import WAVE_NAMES_SQL, WAVE_RANK_SQL, wave_of_rank, wave_rank
 from ..operators.usage import is_failure, query_stats
@@ -98,9 +105,7 @@ def wave_user_reach(rows: DataFrame, waved: DataFrame) -> DataFrame:
 
 def excluded_service_activity(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
     """Logins the user rule drops in the window, why, and the activity they carry."""
-    windowed = distinct_by_query_id(
-        filter_lookback(access, cfg).select("query_id", "query_start_time", "user_name", "base_objects_accessed")
-    )
+    windowed = distinct_by_query_id(read_columns(filter_lookback(access, cfg)))
     user = F.col("user_name")
     exact = user.isin(*cfg.excluded_users) if cfg.excluded_users else F.lit(False)
     reason = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import READ_DOMAINS
-from ..operators.access import ACCESS_ROWS_CTE
+from ..operators.access import ACCESS_ROWS_CTE, read_columns
 from ..sources.readers import distinct_by_query_id
 
 # One identifier of a three-part name: letters, digits, underscore or dollar.
@@ -53,7 +53,7 @@ def query_text_coverage(access: DataFrame, query_log: DataFrame) -> DataFrame:
     from_text = access_from_query_text(query_log).select(
         "query_id", F.explode(F.transform("base_objects_accessed", lambda o: F.upper(o["objectName"]))).alias("name")
     ).distinct()
-    a = distinct_by_query_id(access.select("query_id", "base_objects_accessed"))
+    a = distinct_by_query_id(read_columns(access).select("query_id", "base_objects_accessed"))
     logged_ids = a.select("query_id")
     logged = (
         a.select("query_id", F.explode("base_objects_accessed").alias("o"))
