@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import DEFAULT_AS_OF, PlanConfig
 from ..functions.names import name_part
@@ -61,17 +62,31 @@ def exclude_service_users(access: DataFrame, cfg: PlanConfig) -> DataFrame:
     return access.where(human_user(F.col("user_name"), cfg))
 
 
-def read_columns(access: DataFrame) -> DataFrame:
-    """The access columns the planner reads, with each element cut to its domain and name.
+# Accessed objects when they arrive as JSON text or as a VARIANT value (keys are case-sensitive).
+ACCESSED_OBJECTS_TYPE = "array<struct<objectDomain:string,objectName:string>>"
+
+
+def accessed_objects(access: DataFrame) -> Column:
+    """The accessed-object array as ``array<struct<objectDomain, objectName>>``.
 
-    Taking the two fields as arrays and zipping them lets Parquet skip the
-    unused ``objectId`` field, and keeps it out of the copy-removal shuffle.
+    Arrays of structs are cut to the two fields read (taking them as arrays
+    and zipping lets Parquet skip ``objectId``); JSON text is parsed and
+    VARIANT values are cast, both to that type, null when unreadable.
     """
-    objs = F.arrays_zip(
+    dtype = access.schema["base_objects_accessed"].dataType
+    if isinstance(dtype, T.StringType):
+        return F.from_json(F.col("base_objects_accessed"), ACCESSED_OBJECTS_TYPE)
+    if isinstance(dtype, T.VariantType):
+        return F.try_variant_get(F.col("base_objects_accessed"), "$", ACCESSED_OBJECTS_TYPE)
+    return F.arrays_zip(
         F.col("base_objects_accessed.objectDomain").alias("objectDomain"),
         F.col("base_objects_accessed.objectName").alias("objectName"),
     )
-    return access.select("query_id", "query_start_time", "user_name", objs.alias("base_objects_accessed"))
+
+
+def read_columns(access: DataFrame) -> DataFrame:
+    """The access columns the planner reads, with each element cut to its domain and name."""
+    return access.select("query_id", "query_start_time", "user_name", accessed_objects(access).alias("base_objects_accessed"))
 
 
 def flatten_access(access: DataFrame) -> DataFrame:
