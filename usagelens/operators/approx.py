@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import IDENTITY
+from ..session import checkpoint_root
 from .usage import per_query
 
 # Relative standard deviation of the distinct-count sketch (1%: errors beyond 5% are > 4 sigma).
@@ -51,9 +52,11 @@ def hot_objects(rows: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: a per-object count combines map-side into one small
     row per object and task, which is already cheaper than any sketch, and
-    an exact count meets every error bound of an approximate one. The total
-    is one number computed first.
+    an exact count meets every error bound of an approximate one. The
+    per-object counts are checkpointed once; the total is their sum, a
+    single number, and the threshold is applied to the stored counts.
     """
-    per_object = rows.groupBy(*IDENTITY).agg(F.count(F.lit(1)).cast("bigint").alias("reads_approx"))
-    total = rows.count()
+    checkpoint_root(rows.sparkSession)
+    per_object = rows.groupBy(*IDENTITY).agg(F.count(F.lit(1)).cast("bigint").alias("reads_approx")).checkpoint()
+    total = per_object.agg(F.sum("reads_approx")).first()[0] or 0
     return per_object.where(F.col("reads_approx") > F.lit(share * total))

@@ -290,3 +290,57 @@ FROM e
 JOIN upper_rank x ON e.a1 = x.u1 AND e.a2 = x.u2 AND e.a3 = x.u3
 JOIN upper_rank y ON e.b1 = y.u1 AND e.b2 = y.u2 AND e.b3 = y.u3
 WHERE x.r < y.r"""
+
+
+def wave_data_volume(catalog: DataFrame, waved: DataFrame) -> DataFrame:
+    """Per wave: live catalog objects and their summed bytes and rows, to size each wave's copy work.
+
+    Objects take their earliest wave by name ignoring case; never-read objects
+    are UNUSED. Views have no bytes or rows and add nothing to the sums.
+    """
+    live = _upper_names(catalog.where(F.col("deleted_at").isNull()), "database_name", "schema_name", "object_name")
+    joined = live.join(_earliest_wave_by_upper_name(waved), list(_UPPER_NAMES), "left")
+    wave = F.coalesce(wave_of_rank(F.col("_wave_rank")), F.lit("UNUSED"))
+    return joined.groupBy(wave.alias("migration_wave")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("objects"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_rows"),
+    )
+
+
+def cross_database_dependencies(edges: DataFrame) -> DataFrame:
+    """Dependencies whose two ends lie in different databases (ignoring case), per distinct pair.
+
+    Such objects must move together or be rewired when one database moves first.
+    """
+    e = edges.where(F.col("referenced_object_name").isNotNull()).select(
+        *[F.upper(c).alias(c) for c in (
+            "referenced_database", "referenced_schema", "referenced_object_name",
+            "referencing_database", "referencing_schema", "referencing_object_name",
+        )],
+        "referencing_object_domain",
+    )
+    crossing = e.where(F.col("referenced_database") != F.col("referencing_database"))
+    return crossing.groupBy(
+        "referenced_database", "referenced_schema", "referenced_object_name",
+        "referencing_database", "referencing_schema", "referencing_object_name",
+    ).agg(F.array_sort(F.collect_set("referencing_object_domain")).alias("referencing_domains"))
+
+
+WAVE_DATA_VOLUME_SQL = _RANKED + f"""
+SELECT coalesce(list_extract({WAVE_NAMES_SQL}, u.r + 1), 'UNUSED') AS migration_wave, count(*)::BIGINT AS objects,
+       coalesce(sum(c.bytes), 0)::BIGINT AS total_bytes, coalesce(sum(c.row_count), 0)::BIGINT AS total_rows
+FROM catalog_objects c
+LEFT JOIN upper_rank u
+  ON upper(c.database_name) = u.u1 AND upper(c.schema_name) = u.u2 AND upper(c.object_name) = u.u3
+WHERE c.deleted_at IS NULL
+GROUP BY 1"""
+
+CROSS_DATABASE_DEPENDENCIES_SQL = """
+SELECT upper(referenced_database) AS referenced_database, upper(referenced_schema) AS referenced_schema,
+       upper(referenced_object_name) AS referenced_object_name, upper(referencing_database) AS referencing_database,
+       upper(referencing_schema) AS referencing_schema, upper(referencing_object_name) AS referencing_object_name,
+       list_sort(list(DISTINCT referencing_object_domain)) AS referencing_domains
+FROM object_edges
+WHERE referenced_object_name IS NOT NULL AND upper(referenced_database) <> upper(referencing_database)
+GROUP BY 1, 2, 3, 4, 5, 6"""

@@ -435,3 +435,14 @@ def approx_users_by_database(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_objects(spark: SparkSession, folder: str) -> DataFrame:
     return approx.hot_objects(_rows(_t(spark, folder)))
 
+
+
+# --- sizing and coupling ----------------------------------------------------------------
+
+def wave_data_volume(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audits.wave_data_volume(t.catalog_objects, _waved(t))
+
+
+def cross_database_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.cross_database_dependencies(_t(spark, folder).object_edges)
