@@ -75,27 +75,33 @@ def load_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 # --- usage metrics ---------------------------------------------------------------
 
 def object_access_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per query and read table or view in the 90-day window, service logins excluded."""
     return acc.object_access_rows(_t(spark, folder).access_log, DEFAULT)
 
 
 def query_stats_by_object(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-object usage, latency and error statistics of the windowed accesses."""
     t = _t(spark, folder)
     return usage.query_stats_by_object(t.access_log, t.query_log, DEFAULT)
 
 
 def downstream_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct dependents of each referenced object: count, views, tables and their names."""
     return deps.downstream_metrics(_t(spark, folder).object_edges)
 
 
 def qualified_downstream_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dependents counted by full name next to the bare-name count, with where they differ."""
     return deps.qualified_downstream_counts(_t(spark, folder).object_edges)
 
 
 def dependency_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Referenced objects spelled in more than one letter case, which split their counts."""
     return deps.dependency_case_variants(_t(spark, folder).object_edges)
 
 
 def dependency_only_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects ranked by direct dependents alone, for accounts without access history."""
     return deps.dependency_only_metrics(_t(spark, folder).object_edges)
 
 
@@ -108,11 +114,13 @@ def usage_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_metrics_scoped(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage metrics for PROD_DB and ANALYTICS_DB only, without staging, temp and raw schemas."""
     cfg = DEFAULT.with_(databases=("PROD_DB", "ANALYTICS_DB"), excluded_schemas=("STAGING", "TEMP", "RAW"))
     return _metrics(_t(spark, folder), cfg)
 
 
 def usage_metrics_long_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage metrics and waves over 180 days, where long-idle objects become DEPRECATE."""
     cfg = DEFAULT.with_(days=180)
     return _waved(_t(spark, folder), cfg).select(
         *IDENTITY, "total_queries_90d", "distinct_users_90d", "days_since_last_use",
@@ -121,10 +129,12 @@ def usage_metrics_long_lookback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capped_name_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage metrics with both name lists cut to 8000 characters."""
     return _metrics(_t(spark, folder), DEFAULT.with_(max_list_chars=8000))
 
 
 def criticality_custom_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The criticality score recomputed with explicit weights (here the standard ones)."""
     rescored = met.rescore(_metrics(_t(spark, folder)), ScoreWeights())
     return rescored.select(
         *IDENTITY, "total_queries_90d", "distinct_users_90d", "downstream_object_count",
@@ -133,6 +143,7 @@ def criticality_custom_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migration_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's migration wave from the ordered rules and their thresholds."""
     waved = sc.add_wave(_metrics(_t(spark, folder)), WaveRules())
     return waved.select(
         *IDENTITY, "total_queries_90d", "downstream_object_count", "days_since_last_use",
@@ -151,19 +162,23 @@ def migration_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring with impact and risk replayed from the latest recorded classifier answers."""
     return _replayed_scoring(_t(spark, folder))
 
 
 def classifier_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The impact and risk descriptions each object would be classified on."""
     return sc.classifier_inputs(_metrics(_t(spark, folder)))
 
 
 def impact_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Business impact per object from a classifier applied to its impact description."""
     texts = sc.classifier_inputs(_metrics(_t(spark, folder))).select(*IDENTITY, "impact_text")
     return classify_text(texts, "impact_text", rule_classifier_factory, output_col="impact_level")
 
 
 def risk_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Migration risk per object from a classifier applied to its risk description."""
     texts = sc.classifier_inputs(_metrics(_t(spark, folder))).select(*IDENTITY, "risk_text")
     return classify_text(texts, "risk_text", rule_classifier_factory, output_col="risk_level")
 
@@ -175,10 +190,12 @@ def classify_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_classifier_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The first valid label of every recorded classifier answer, null when unusable."""
     return sc.parse_classifier_labels(_t(spark, folder).label_responses)
 
 
 def label_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects whose recorded answers for one task give different labels."""
     return sc.label_disagreements(_t(spark, folder).label_responses)
 
 
@@ -193,6 +210,7 @@ def migration_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rationale_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The explanation request per plan object, null when a label is missing."""
     return pl.rationale_prompts(_replayed_scoring(_t(spark, folder)))
 
 
@@ -204,6 +222,7 @@ def migration_rationale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and republish metrics, scoring view and plan; return the nine-line summary."""
     t = _t(spark, folder)
     target = Target(run_folder(spark, "refresh_plan"))
     return pl.refresh_plan(
@@ -213,103 +232,127 @@ def refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole published plan by criticality, with wave and rationale."""
     return rp.ranked_plan(_replayed_plan(spark, _t(spark, folder), "ranked_plan"))
 
 
 def top_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most critical plan objects with wave and rationale."""
     return rp.top_priority(_replayed_plan(spark, _t(spark, folder), "top_priority"))
 
 
 def plan_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine-line deployment summary of the plan's wave counts."""
     return rp.plan_summary(_waved(_t(spark, folder)))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the metrics and plan snapshots."""
     metrics = _metrics(_t(spark, folder))
     return rp.table_row_counts(metrics, metrics)
 
 
 def wave_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: all objects and the count in each wave."""
     return rp.wave_counts(_waved(_t(spark, folder)))
 
 
 def wave_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Object count per wave that occurs."""
     return rp.wave_distribution(_waved(_t(spark, folder)))
 
 
 def wave_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Object count and summed queries per wave."""
     return rp.wave_summary(_waved(_t(spark, folder)))
 
 
 # --- reports ---------------------------------------------------------------------
 
 def top_critical_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Which objects matter most: the ten highest criticality scores with their wave."""
     return rp.top_critical_objects(_waved(_t(spark, folder)))
 
 
 def heavy_use_many_dependents(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavily used objects with many dependents, by criticality."""
     return rp.heavy_use_many_dependents(_metrics(_t(spark, folder)))
 
 
 def stale_with_dependents(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects idle for over sixty days that still have dependents."""
     return rp.stale_with_dependents(_metrics(_t(spark, folder)))
 
 
 def user_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects shared by several users, by how many people a move touches."""
     return rp.user_impact(_metrics(_t(spark, folder)))
 
 
 def performance_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequently used objects whose queries are slow on average."""
     return rp.performance_hotspots(_metrics(_t(spark, folder)))
 
 
 def top_downstream_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty objects with the most direct dependents."""
     return rp.top_downstream_impact(_metrics(_t(spark, folder)))
 
 
 def migrate_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The Wave 1 objects by criticality."""
     return rp.migrate_first(_waved(_t(spark, folder)))
 
 
 def wave_query_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed query count of the Wave 1 objects."""
     return rp.wave_query_total(_waved(_t(spark, folder)))
 
 
 def critical_in_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The PROD_DB objects by criticality."""
     return rp.critical_in_database(_waved(_t(spark, folder)))
 
 
 def most_used_in_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The ANALYTICS-schema objects by query count."""
     return rp.most_used_in_schema(_metrics(_t(spark, folder)))
 
 
 def many_dependents(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects with more than five direct dependents."""
     return rp.many_dependents(_metrics(_t(spark, folder)))
 
 
 def high_risk_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects labelled high risk, with their dependency details."""
     return rp.high_risk_objects(_replayed_scoring(_t(spark, folder)))
 
 
 def high_risk_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of objects labelled high risk."""
     return rp.high_risk_count(_replayed_scoring(_t(spark, folder)))
 
 
 # --- metric layer ---------------------------------------------------------------------
 
 def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric-layer answer: all eight metrics by wave and object type."""
     return semantic.query_metrics(_replayed_scoring(_t(spark, folder)), ["migration_wave", "object_type"])
 
 
 def metrics_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric-layer answer: all eight metrics over the whole plan, one row."""
     return semantic.query_metrics(_replayed_scoring(_t(spark, folder)))
 
 
 def metrics_by_synonym(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric-layer answer named by synonyms: usage and score per phase."""
     return semantic.query_metrics(_replayed_scoring(_t(spark, folder)), ["Phase"], ["Usage", "score"])
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan rows breaking the database, schema and name key."""
     return semantic.key_violations(_replayed_scoring(_t(spark, folder)))
 
 
@@ -320,45 +363,54 @@ def _rows(t: TelemetryTables, cfg: PlanConfig = DEFAULT) -> DataFrame:
 
 
 def access_without_query_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per object, access rows without a query-log row (latency and errors unknown)."""
     t = _t(spark, folder)
     return audits.access_without_query_stats(_rows(t), t.query_log)
 
 
 def unread_objects_with_dependents(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects others are built on that nobody read in the window."""
     t = _t(spark, folder)
     return audits.unread_objects_with_dependents(deps.downstream_metrics(t.object_edges), _rows(t))
 
 
 def never_read_catalog_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Live catalog objects nobody read in the window."""
     t = _t(spark, folder)
     return audits.never_read_catalog_objects(t.catalog_objects, _rows(t))
 
 
 def users_by_wave(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and wave, the distinct objects the user read."""
     t = _t(spark, folder)
     return audits.users_by_wave(_rows(t), _waved(t))
 
 
 def wave_user_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wave, the distinct users it affects and its objects."""
     t = _t(spark, folder)
     return audits.wave_user_reach(_rows(t), _waved(t))
 
 
 def excluded_service_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins the service filter drops in the window, why, and their activity."""
     return audits.excluded_service_activity(_t(spark, folder).access_log, DEFAULT)
 
 
 def errors_by_object_and_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed queries per object and error code."""
     t = _t(spark, folder)
     return audits.errors_by_object_and_code(_rows(t), t.query_log)
 
 
 def waves_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """How live catalog objects split across owning roles and waves."""
     t = _t(spark, folder)
     return audits.waves_by_owner(t.catalog_objects, _waved(t))
 
 
 def wave_dependency_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dependencies whose dependent object is scheduled before what it is built on."""
     t = _t(spark, folder)
     return audits.wave_dependency_conflicts(t.object_edges, _waved(t))
 
@@ -366,10 +418,12 @@ def wave_dependency_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # --- variants -----------------------------------------------------------------------------
 
 def access_from_query_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in access records from three-part names after FROM or JOIN in query text."""
     return variants.access_from_query_text(_t(spark, folder).query_log)
 
 
 def query_text_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How well names parsed from query text reproduce the logged accesses."""
     t = _t(spark, folder)
     return variants.query_text_coverage(t.access_log, t.query_log)
 
@@ -394,6 +448,7 @@ def weekly_snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wave_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects whose wave changed between 2025-12-01 and 2026-01-01."""
     t = _t(spark, folder)
     return backfill.wave_changes(t.access_log, t.query_log, t.object_edges)
 
@@ -401,22 +456,27 @@ def wave_changes(spark: SparkSession, folder: str) -> DataFrame:
 # --- graph --------------------------------------------------------------------------------
 
 def transitive_downstream(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct and transitive dependent counts per object id."""
     return graph.transitive_downstream(_t(spark, folder).object_edges)
 
 
 def dependency_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Migration level per object id: after everything it is built on; null on or behind a cycle."""
     return graph.dependency_levels(_t(spark, folder).object_edges)
 
 
 def dependency_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Object ids caught in dependency cycles, with their group and its size."""
     return graph.dependency_cycles(_t(spark, folder).object_edges)
 
 
 def dependency_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of object ids, ignoring edge direction."""
     return graph.dependency_components(_t(spark, folder).object_edges)
 
 
 def dependency_only_plan_order(spark: SparkSession, folder: str) -> DataFrame:
+    """A migration batch per live catalog object from its dependency level."""
     t = _t(spark, folder)
     return graph.dependency_only_plan_order(t.object_edges, t.catalog_objects)
 
@@ -424,15 +484,18 @@ def dependency_only_plan_order(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate ------------------------------------------------------------------------------
 
 def approx_usage_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage statistics with approximate distinct users and approximate p95 latency."""
     t = _t(spark, folder)
     return approx.approx_usage_metrics(usage.join_query_stats(_rows(t), t.query_log))
 
 
 def approx_users_by_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Access rows and approximate distinct users per database."""
     return approx.approx_users_by_database(_rows(_t(spark, folder)))
 
 
 def approx_hot_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects holding more than one percent of all reads, with their read counts."""
     return approx.hot_objects(_rows(_t(spark, folder)))
 
 
@@ -440,9 +503,11 @@ def approx_hot_objects(spark: SparkSession, folder: str) -> DataFrame:
 # --- sizing and coupling ----------------------------------------------------------------
 
 def wave_data_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wave, live catalog objects and their summed bytes and rows."""
     t = _t(spark, folder)
     return audits.wave_data_volume(t.catalog_objects, _waved(t))
 
 
 def cross_database_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Dependencies whose two ends lie in different databases."""
     return audits.cross_database_dependencies(_t(spark, folder).object_edges)
