@@ -52,26 +52,35 @@ def _empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def reachable_pairs(arc_df: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Distinct pairs (src, dst) with a path of one or more arcs from src to dst."""
+    """Distinct pairs (src, dst) with a path of one or more arcs from src to dst.
+
+    The closure is kept as the checkpointed pairs found in each round, so
+    every pair is written once; a round extends only the previous round's
+    pairs and keeps those not found before.
+    """
     a = arc_df.select("src", "dst")
     # Fresh column names on the extending side keep the self-join unambiguous.
     step_arcs = a.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
-    closure = _cut(a)
-    frontier = closure
-    for r in range(1, max_rounds + 1):
+    parts = [_cut(a)]
+    for _ in range(max_rounds):
         step = (
-            frontier.join(step_arcs, F.col("dst") == F.col("_via"))
+            parts[-1].join(step_arcs, F.col("dst") == F.col("_via"))
             .select("src", F.col("_to").alias("dst"))
             .distinct()
         )
-        new = step.join(closure, ["src", "dst"], "left_anti")
-        new = _cut(new)
+        new = _cut(step.join(_union(parts), ["src", "dst"], "left_anti"))
         if _empty(new):
             break
-        closure = _cut(closure.unionByName(new))
-        frontier = new
-    return closure
+        parts.append(new)
+    return _union(parts)
 
 
 def transitive_downstream(edges: DataFrame) -> DataFrame:
@@ -94,15 +103,11 @@ def dependency_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     a = _cut(arcs(edges))
     indegree = a.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("_preds"))
     all_nodes = nodes(a)
-    levels = _cut(
-        all_nodes.join(indegree, "node", "left_anti").select("node", F.lit(0).alias("level"))
-    )
-    frontier = levels
-    for r in range(1, max_rounds + 1):
-        # Nodes fed by the last frontier; they qualify once all their predecessors have a level.
-        touched = (
-            frontier.join(a, frontier["node"] == a["src"]).select(F.col("dst").alias("node")).distinct()
-        )
+    parts = [_cut(all_nodes.join(indegree, "node", "left_anti").select("node", F.lit(0).alias("level")))]
+    for _ in range(max_rounds):
+        levels = _union(parts)
+        # Nodes fed by the last round; they qualify once all their predecessors have a level.
+        touched = parts[-1].join(a, parts[-1]["node"] == a["src"]).select(F.col("dst").alias("node")).distinct()
         candidates = touched.join(levels, "node", "left_anti")
         done = (
             candidates.join(a, candidates["node"] == a["dst"])
@@ -115,8 +120,8 @@ def dependency_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         done = _cut(done)
         if _empty(done):
             break
-        levels = _cut(levels.unionByName(done))
-        frontier = done
+        parts.append(done)
+    levels = _union(parts)
     return all_nodes.join(levels, "node", "left").select(
         F.col("node").alias("object_id"), F.col("level").cast("int").alias("level")
     )
