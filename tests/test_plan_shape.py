@@ -14,6 +14,8 @@ def plan_text(df) -> str:
 
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
+    # Other test modules cache the same plans; a cached relation would replace the plan under test.
+    spark.catalog.clearCache()
     return TelemetryTables(spark, f"{data_root}/sf0.01")
 
 
