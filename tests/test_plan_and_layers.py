@@ -1,6 +1,7 @@
 """Plan publishing, the metric layer, approximate statistics and list capping."""
 
 import sys
+from datetime import datetime
 
 import pytest
 from pyspark import cloudpickle
@@ -12,7 +13,8 @@ from usagelens.operators import approx, scoring, usage
 from usagelens.operators.classify import rule_classifier_factory
 from usagelens.operators.access import object_access_rows
 from usagelens.operators.metrics import cap_lists, usage_metrics
-from usagelens.plans import plan, reports, semantic
+from usagelens.plans import audits, plan, reports, semantic
+from usagelens.sources import schemas
 from usagelens.sources.readers import TelemetryTables
 
 from oracle import normalise
@@ -151,3 +153,31 @@ def test_hot_objects_thresholds(spark, tables):
 def test_top_k_reports_limit(metrics):
     assert reports.top_downstream_impact(metrics).count() <= 20
     assert reports.top_critical_objects(scoring.add_wave(metrics)).count() == min(10, metrics.count())
+
+
+def test_owner_workload_counts_case_variants_once(spark):
+    waved = spark.createDataFrame(
+        [
+            ("DB", "S", "ORDERS", "Table", 150, 2, "Wave 1"),
+            ("db", "s", "orders", "Table", 30, 2, "Wave 2"),
+            ("DB", "S", "OLD", "Table", 5, 9, "DEPRECATE"),
+            ("DB", "S", "CUSTOMERS", "View", 25, 4, "Wave 2"),
+        ],
+        "database_name string, schema_name string, model_name string, object_type string,"
+        " total_queries_90d long, downstream_object_count long, migration_wave string",
+    )
+    gone = datetime(2025, 6, 1)
+    catalog = spark.createDataFrame(
+        [
+            (1, "DB", "S", "Orders", "TABLE", "LOADER", None, None, None, 10, 100, None),
+            (2, "DB", "S", "OLD", "TABLE", "LOADER", None, None, None, 1, 1, None),
+            (3, "DB", "S", "CUSTOMERS", "VIEW", "ANALYST", None, None, None, None, None, None),
+            (4, "DB", "S", "CUSTOMERS", "VIEW", "ANALYST", None, None, gone, None, None, None),
+            (5, "DB", "S", "NEVER_READ", "TABLE", "ANALYST", None, None, None, 1, 1, None),
+            (6, "DB", "S", "ORDERS_COPY", "TABLE", None, None, None, None, 1, 1, None),
+        ],
+        schemas.CATALOG_OBJECTS,
+    )
+    got = {r.owner_role: tuple(r)[1:] for r in audits.owner_workload(catalog, waved).collect()}
+    # ORDERS: two spellings, earliest wave 1, queries 150 + 30, dependents counted once.
+    assert got == {"LOADER": (1, 180, 2), "ANALYST": (1, 25, 4)}

@@ -308,6 +308,27 @@ def wave_data_volume(catalog: DataFrame, waved: DataFrame) -> DataFrame:
     )
 
 
+def owner_workload(catalog: DataFrame, waved: DataFrame) -> DataFrame:
+    """Per owning role: live catalog objects to migrate (Waves 1-3), their summed queries and dependents.
+
+    Names match ignoring case. Case variants of one name take their earliest wave and sum
+    their queries; their dependent counts are equal (dependencies match ignoring case), so
+    one is taken. Objects to deprecate and objects never read carry no migration work.
+    """
+    per_name = _upper_names(waved, "database_name", "schema_name", "model_name").groupBy(*_UPPER_NAMES).agg(
+        F.min(wave_rank()).alias("_wave_rank"),
+        F.sum("total_queries_90d").alias("_queries"),
+        F.max("downstream_object_count").alias("_dependents"),
+    )
+    to_move = per_name.where(F.col("_wave_rank") < 3)
+    live = _upper_names(catalog.where(F.col("deleted_at").isNull()), "database_name", "schema_name", "object_name")
+    return live.join(to_move, list(_UPPER_NAMES)).groupBy("owner_role").agg(
+        F.count(F.lit(1)).cast("bigint").alias("objects_to_migrate"),
+        F.sum("_queries").cast("bigint").alias("total_queries_90d"),
+        F.sum("_dependents").cast("bigint").alias("total_dependents"),
+    )
+
+
 def cross_database_dependencies(edges: DataFrame) -> DataFrame:
     """Dependencies whose two ends lie in different databases (ignoring case), per distinct pair.
 
@@ -336,6 +357,19 @@ LEFT JOIN upper_rank u
 WHERE c.deleted_at IS NULL
 GROUP BY 1"""
 
+OWNER_WORKLOAD_SQL = WAVED_PREFIX + f""",
+per_name AS (
+    SELECT upper(database_name) AS u1, upper(schema_name) AS u2, upper(model_name) AS u3,
+           min({WAVE_RANK_SQL}) AS r, sum(total_queries_90d) AS q, max(downstream_object_count) AS d
+    FROM waved GROUP BY 1, 2, 3
+)
+SELECT c.owner_role, count(*)::BIGINT AS objects_to_migrate, sum(p.q)::BIGINT AS total_queries_90d,
+       sum(p.d)::BIGINT AS total_dependents
+FROM catalog_objects c
+JOIN per_name p ON upper(c.database_name) = p.u1 AND upper(c.schema_name) = p.u2 AND upper(c.object_name) = p.u3
+WHERE c.deleted_at IS NULL AND p.r < 3
+GROUP BY 1"""
+
 CROSS_DATABASE_DEPENDENCIES_SQL = """
 SELECT upper(referenced_database) AS referenced_database, upper(referenced_schema) AS referenced_schema,
        upper(referenced_object_name) AS referenced_object_name, upper(referencing_database) AS referencing_database,

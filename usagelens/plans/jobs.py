@@ -508,6 +508,12 @@ def wave_data_volume(spark: SparkSession, folder: str) -> DataFrame:
     return audits.wave_data_volume(t.catalog_objects, _waved(t))
 
 
+def owner_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owning role, the live objects to migrate with their summed queries and dependents."""
+    t = _t(spark, folder)
+    return audits.owner_workload(t.catalog_objects, _waved(t))
+
+
 def cross_database_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """Dependencies whose two ends lie in different databases."""
     return audits.cross_database_dependencies(_t(spark, folder).object_edges)
