@@ -103,3 +103,28 @@ def test_ingestion_lag_equal_batch(spark, tables, scratch_dir):
         F.floor(F.max(lag) / 60e6).cast("bigint").alias("max_lag_minutes"),
     )
     assert normalise(spark.read.parquet(out).collect()) == normalise(want.collect())
+
+
+def test_compacted_hourly_reads_equal_full_changelog(spark, tables, scratch_dir):
+    src, out, ck, compacted = (f"{scratch_dir}/{d}" for d in ("src", "out", "ck", "compacted"))
+
+    def job():
+        stream.hourly_object_reads(spark, src, out, ck, max_files_per_trigger=1)
+
+    first, second = arrive_in_two_drops(tables.access_log, src, "ingested_at")
+    assert stream.latest_compaction(spark, compacted) is None
+    first()
+    job()
+    upto = stream.compact_hourly_object_reads(spark, out, compacted)
+    assert stream.latest_compaction(spark, compacted) == upto
+    second()
+    job()
+    full = stream.read_hourly_object_reads(spark, out)
+    # The snapshot plus the batches after it give the totals of the whole changelog.
+    assert normalise(stream.read_hourly_object_reads(spark, out, compacted_dir=compacted).collect()) == normalise(full.collect())
+    final = stream.read_hourly_object_reads(spark, out, only_final=True)
+    final_compacted = stream.read_hourly_object_reads(spark, out, only_final=True, compacted_dir=compacted)
+    assert normalise(final_compacted.collect()) == normalise(final.collect())
+    # Compacting again folds the rest in; the result is unchanged.
+    assert stream.compact_hourly_object_reads(spark, out, compacted) > upto
+    assert normalise(stream.read_hourly_object_reads(spark, out, compacted_dir=compacted).collect()) == normalise(full.collect())

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -292,13 +293,69 @@ def hourly_object_reads(
     return run_available(query)
 
 
-def read_hourly_object_reads(spark: SparkSession, table_dir: str, only_final: bool = False) -> DataFrame:
-    """Current totals per object and hour: the latest changelog value of each group."""
-    log = spark.read.parquet(table_dir)
+def _latest_hourly_values(log: DataFrame) -> DataFrame:
+    """The latest changelog value of each (object, hour) group, and the latest ingestion time it saw."""
     latest = log.groupBy(*IDENTITY, "hour_start").agg(
-        F.max_by(F.struct("queries", "late_queries"), F.col("batch_id")).alias("_v")
+        F.max_by(F.struct("queries", "late_queries"), F.col("batch_id")).alias("_v"),
+        F.max("_reached").alias("_reached"),
+    )
+    return latest.select(
+        *IDENTITY, "hour_start", F.col("_v.queries").alias("queries"),
+        F.col("_v.late_queries").alias("late_queries"), "_reached",
     )
-    out = latest.select(*IDENTITY, "hour_start", F.col("_v.queries").alias("queries"), F.col("_v.late_queries").alias("late_queries"))
+
+
+def _hourly_log(spark: SparkSession, table_dir: str, compacted_dir: str | None) -> DataFrame:
+    """The changelog, with batches already folded into the latest compacted snapshot replaced by it."""
+    log = spark.read.parquet(table_dir)
+    if compacted_dir is None:
+        return log
+    upto = latest_compaction(spark, compacted_dir)
+    if upto is None:
+        return log
+    snapshot = spark.read.parquet(f"{compacted_dir}/upto={upto}").withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+    return snapshot.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def latest_compaction(spark: SparkSession, compacted_dir: str) -> int | None:
+    """The last changelog batch folded into a snapshot under ``compacted_dir``, or None if there is none."""
+    try:
+        snapshots = spark.read.parquet(compacted_dir)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return snapshots.agg(F.max("upto")).first()[0]
+
+
+def compact_hourly_object_reads(spark: SparkSession, table_dir: str, compacted_dir: str) -> int:
+    """Fold the hourly changelog into one latest-value snapshot; returns the last batch id folded in.
+
+    The snapshot is written under ``compacted_dir/upto=<batch id>``. Readers given
+    ``compacted_dir`` read that snapshot plus only the newer changelog batches
+    (pruned by the ``batch_id`` partition), so reading current totals no longer
+    grows with the whole history. The changelog itself is left in place; batches
+    up to the returned id may be removed by the owner's retention policy.
+    """
+    log = _hourly_log(spark, table_dir, compacted_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        raise ValueError(f"no changelog batches under {table_dir}")
+    current = _latest_hourly_values(log).repartition(*IDENTITY)
+    current.write.mode("overwrite").parquet(f"{compacted_dir}/upto={upto}")
+    return int(upto)
+
+
+def read_hourly_object_reads(
+    spark: SparkSession, table_dir: str, only_final: bool = False, compacted_dir: str | None = None
+) -> DataFrame:
+    """Current totals per object and hour: the latest changelog value of each group.
+
+    With ``compacted_dir``, the latest snapshot written by
+    ``compact_hourly_object_reads`` replaces the batches it folded in.
+    """
+    log = _hourly_log(spark, table_dir, compacted_dir)
+    out = _latest_hourly_values(log).drop("_reached")
     if only_final:
         reached = log.agg(F.max("_reached")).first()[0]
         deadline = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS + 1))
