@@ -1,5 +1,6 @@
 """Usage metrics on hand-computed cases: filters, joins, rounding and the wave rules."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,8 @@ from usagelens.operators.access import object_access_rows
 from usagelens.operators.dependencies import downstream_metrics, qualified_downstream_counts
 from usagelens.operators.metrics import USAGE_METRICS_COLUMNS, criticality_score, usage_metrics
 from usagelens.operators.scoring import migration_wave
+from usagelens.plans.variants import query_text_coverage
+from usagelens.sources import schemas
 
 from fixtures import CFG, edge_case_access, edge_case_edges, edge_case_queries
 
@@ -105,3 +108,37 @@ def test_long_lookback_reaches_deprecate(spark):
     waves = {r.model_name: r.w for r in rows.select("model_name", migration_wave().alias("w")).collect()}
     # OLD is idle exactly 90 days (not more); ANCIENT is idle 122 days.
     assert waves["OLD"] == "Wave 3" and waves["ANCIENT"] == "DEPRECATE" and waves["EDGE"] == "Wave 3"
+
+
+def test_query_text_coverage_hand_computed(spark):
+    def obj(domain, name):
+        return {"objectDomain": domain, "objectName": name, "objectId": None}
+
+    t = datetime(2025, 12, 1)
+    access = spark.createDataFrame(
+        [
+            # a: logged ORDERS and CUSTOMERS; its text names orders (lower case) and ITEMS.
+            ("a", t, "U", [obj("Table", "DB.S.ORDERS"), obj("View", "DB.S.CUSTOMERS")], t),
+            ("a", t, "U", [obj("Table", "DB.S.ORDERS"), obj("View", "DB.S.CUSTOMERS")], t),
+            # b: logged, but with no usable three-part name; its text names DB.S.X.
+            ("b", t, "U", [obj("Stage", "DB.S.X"), obj("Table", "X")], t),
+            # c: logged with an empty list; its text names nothing.
+            ("c", t, "U", [], t),
+        ],
+        schemas.ACCESS_LOG,
+    )
+    text = {
+        "a": "select * from db.s.orders o join DB.S.ITEMS i on 1=1 join db.s.orders p on 1=1",
+        "b": "SELECT 1 FROM DB.S.X",
+        "c": "SELECT 1",
+        "d": "SELECT * FROM DB.S.ORDERS",  # named, but never logged
+    }
+    fields = schemas.QUERY_LOG.fieldNames()
+    queries = spark.createDataFrame(
+        [tuple({"query_id": q, "query_text": txt, "user_name": "U", "start_time": t}.get(f) for f in fields)
+         for q, txt in text.items()],
+        schemas.QUERY_LOG,
+    )
+    row = query_text_coverage(access, queries).first()
+    # Compared: a and b. Pairs of a: ORDERS both, ITEMS text only, CUSTOMERS access only; b: X text only.
+    assert tuple(row) == (2, 1, 1, 2)

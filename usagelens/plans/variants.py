@@ -49,31 +49,51 @@ def access_from_query_text(query_log: DataFrame) -> DataFrame:
 
 
 def query_text_coverage(access: DataFrame, query_log: DataFrame) -> DataFrame:
-    """How well names parsed from text reproduce the logged accesses, as pair counts."""
-    from_text = access_from_query_text(query_log).select(
-        "query_id", F.explode(F.transform("base_objects_accessed", lambda o: F.upper(o["objectName"]))).alias("name")
-    ).distinct()
+    """How well names parsed from text reproduce the logged accesses, as pair counts.
+
+    A query is compared when its text names at least one three-part table and
+    it appears in the access log. Each log is de-duplicated once on query_id;
+    the (query, name) pairs of both sides are tagged, unioned and folded by aggregations keyed on query_id, so the regex runs
+    once per query text and no pair-level join is needed.
+    """
+    texts = distinct_by_query_id(
+        query_log.where(F.col("query_text").isNotNull()).select("query_id", "start_time", "user_name", "query_text")
+    )
+    text_pairs = texts.select(
+        "query_id", F.explode(names_in_text()).alias("name"), F.lit(_FROM_TEXT).alias("_src")
+    ).select("query_id", F.upper("name").alias("name"), "_src")
     a = distinct_by_query_id(read_columns(access).select("query_id", "base_objects_accessed"))
-    logged_ids = a.select("query_id")
-    logged = (
-        a.select("query_id", F.explode("base_objects_accessed").alias("o"))
-        .where(F.col("o.objectDomain").isin(*READ_DOMAINS) & (F.size(F.split(F.col("o.objectName"), r"\.")) == 3))
-        .select("query_id", F.upper("o.objectName").alias("name"))
-        .distinct()
+    # Every logged query gives at least one row, so queries without a usable name still count as logged.
+    o = F.col("o")
+    usable = o.isNotNull() & o["objectDomain"].isin(*READ_DOMAINS) & (F.size(F.split(o["objectName"], r"\.")) == 3)
+    logged = a.select("query_id", F.explode_outer("base_objects_accessed").alias("o")).select(
+        "query_id",
+        F.when(usable, F.upper(o["objectName"])).alias("name"),
+        F.when(usable, F.lit(_LOGGED | _IN_ACCESS)).otherwise(F.lit(_IN_ACCESS)).alias("_src"),
+    )
+    pairs = text_pairs.unionByName(logged).groupBy("query_id", "name").agg(F.bit_or("_src").alias("_m"))
+    side = F.col("_m").bitwiseAND(F.lit(_FROM_TEXT | _LOGGED))
+    named = F.col("name").isNotNull()
+    per_query = pairs.groupBy("query_id").agg(
+        F.bool_or(named & (side.bitwiseAND(F.lit(_FROM_TEXT)) > 0)).alias("_has_text"),
+        F.bool_or(F.col("_m").bitwiseAND(F.lit(_IN_ACCESS)) > 0).alias("_in_access"),
+        F.count_if(named & (side == (_FROM_TEXT | _LOGGED))).alias("_both"),
+        F.count_if(named & (side == _LOGGED)).alias("_access_only"),
+        F.count_if(named & (side == _FROM_TEXT)).alias("_text_only"),
     )
-    compared = from_text.select("query_id").distinct().join(logged_ids, "query_id")
-    text_pairs = from_text.join(compared, "query_id").withColumn("_t", F.lit(True))
-    log_pairs = logged.join(compared, "query_id").withColumn("_l", F.lit(True))
-    pairs = text_pairs.join(log_pairs, ["query_id", "name"], "full")
-    # Every compared query has at least one name from its text, so it appears among the pairs.
-    return pairs.agg(
-        F.count_distinct("query_id").cast("bigint").alias("queries"),
-        F.count_if(F.col("_t").isNotNull() & F.col("_l").isNotNull()).cast("bigint").alias("both"),
-        F.count_if(F.col("_t").isNull()).cast("bigint").alias("access_only"),
-        F.count_if(F.col("_l").isNull()).cast("bigint").alias("text_only"),
+    compared = per_query.where(F.col("_has_text") & F.col("_in_access"))
+    return compared.agg(
+        F.count(F.lit(1)).cast("bigint").alias("queries"),
+        F.coalesce(F.sum("_both"), F.lit(0)).cast("bigint").alias("both"),
+        F.coalesce(F.sum("_access_only"), F.lit(0)).cast("bigint").alias("access_only"),
+        F.coalesce(F.sum("_text_only"), F.lit(0)).cast("bigint").alias("text_only"),
     )
 
 
+# Source tags of the coverage pairs, combined with a bitwise OR per (query, name).
+_FROM_TEXT, _LOGGED, _IN_ACCESS = 1, 2, 4
+
+
 def usage_detail_lists(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per object and member: distinct users of each object and distinct dependents."""
     users = rows.select(
