@@ -32,12 +32,14 @@ def access_from_query_text(query_log: DataFrame) -> DataFrame:
     q = distinct_by_query_id(
         query_log.where(F.col("query_text").isNotNull()).select("query_id", "start_time", "user_name", "query_text")
     )
-    found = q.select(
+    # The text names a table exactly when the pattern matches; testing that first stops at the first
+    # match, where a filter on the extracted list would be pushed below it and extract every name twice.
+    found = q.where(F.col("query_text").rlike(NAME_AFTER_FROM_OR_JOIN)).select(
         "query_id",
         F.col("start_time").alias("query_start_time"),
         "user_name",
         names_in_text().alias("_names"),
-    ).where(F.size("_names") > 0)
+    )
     return found.select(
         "query_id",
         "query_start_time",
