@@ -102,15 +102,21 @@ def land_access_rows(
     cfg: PlanConfig = PlanConfig(),
     max_files_per_trigger: int | None = None,
     dedup_horizon: str | None = None,
+    files_per_date: int = 4,
 ) -> StreamingQuery:
     """Flatten new access files into a start-date partitioned Parquet table, once per query id.
 
     The rows are those of the access-row step without its time window; the
     file sink's commit log makes each batch's files visible exactly once.
+    Each batch writes at most ``files_per_date`` files per start date: rows
+    are spread over that many writers per date by a hash of the query id,
+    so a busy day still uses several tasks, and the file count does not grow
+    with the number of shuffle partitions.
     """
     stream = drop_redelivered(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), dedup_horizon)
     rows = scope_rows(split_and_filter(flatten_access(exclude_service_users(stream, cfg)), cfg), cfg)
     rows = rows.withColumn("start_date", F.to_date("query_start_time"))
+    rows = rows.repartition("start_date", F.pmod(F.xxhash64("query_id"), F.lit(files_per_date)))
     query = (
         rows.writeStream.format("parquet")
         .option("path", table_dir)
