@@ -1,7 +1,7 @@
 """Plan publishing, the metric layer, approximate statistics and list capping."""
 
 import sys
-from datetime import datetime
+from datetime import date, datetime, time
 
 import pytest
 from pyspark import cloudpickle
@@ -14,6 +14,7 @@ from usagelens.operators.classify import rule_classifier_factory
 from usagelens.operators.access import object_access_rows
 from usagelens.operators.metrics import cap_lists, usage_metrics
 from usagelens.plans import audits, plan, reports, semantic
+from usagelens.plans.backfill import mondays, usage_snapshots
 from usagelens.sources import schemas
 from usagelens.sources.readers import TelemetryTables
 
@@ -181,3 +182,14 @@ def test_owner_workload_counts_case_variants_once(spark):
     got = {r.owner_role: tuple(r)[1:] for r in audits.owner_workload(catalog, waved).collect()}
     # ORDERS: two spellings, earliest wave 1, queries 150 + 30, dependents counted once.
     assert got == {"LOADER": (1, 180, 2), "ANALYST": (1, 25, 4)}
+
+
+def test_snapshot_calendar_join_paths_agree(tables):
+    as_ofs = [datetime.combine(d, time(6, 0)) for d in mondays(date(2025, 10, 6), date(2025, 12, 29))]
+    args = (tables.access_log, tables.query_log, tables.object_edges, as_ofs)
+    broadcast = usage_snapshots(*args)
+    joined = usage_snapshots(*args, broadcast_dates=0)
+    assert "BroadcastNestedLoopJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    rows = normalise(broadcast.collect())
+    assert len(rows) > 0
+    assert normalise(joined.collect()) == rows

@@ -60,14 +60,24 @@ def _bucket(ts, day_start: time):
     return F.datediff(day, F.lit(date(1970, 1, 1))), shifted == day.cast("timestamp_ntz")
 
 
+# Largest number of snapshot dates whose calendar is broadcast.
+BROADCAST_DATES = 10_000
+
+
 def usage_snapshots(
     access: DataFrame,
     query_log: DataFrame,
     edges: DataFrame,
     as_ofs: list[datetime],
     cfg: PlanConfig = PlanConfig(),
+    broadcast_dates: int = BROADCAST_DATES,
 ) -> DataFrame:
-    """Usage metrics and waves at each ``as_of`` (all at one time of day), with an ``as_of`` column."""
+    """Usage metrics and waves at each ``as_of`` (all at one time of day), with an ``as_of`` column.
+
+    Up to ``broadcast_dates`` requested dates, the calendar is broadcast to the
+    per-day partial aggregates; beyond it, the partials are equi-joined with it
+    on the window ends each day can fall into.
+    """
     if not as_ofs:
         raise ValueError("no snapshot dates")
     day_start = as_ofs[0].time()
@@ -93,14 +103,20 @@ def usage_snapshots(
     )
 
     epoch = date(1970, 1, 1)
+    dates = sorted(set(as_ofs))
     calendar = partials.sparkSession.createDataFrame(
-        [(a, (a.date() - epoch).days) for a in sorted(set(as_ofs))], "as_of timestamp_ntz, end_bucket int"
+        [(a, (a.date() - epoch).days) for a in dates], "as_of timestamp_ntz, end_bucket int"
     )
-    # The calendar has one row per requested date, so broadcasting it is bounded by the request.
     in_window = (
         (F.col("bucket") >= F.col("end_bucket") - F.lit(cfg.days)) & (F.col("bucket") < F.col("end_bucket"))
     ) | ((F.col("bucket") == F.col("end_bucket")) & F.col("at_start"))
-    windows = partials.join(F.broadcast(calendar), in_window)
+    if len(dates) <= broadcast_dates:
+        # One row per requested date, counted above, so the broadcast side is bounded.
+        windows = partials.join(F.broadcast(calendar), in_window)
+    else:
+        # A day's bucket can only meet windows ending on it or in the cfg.days days after it.
+        ends = partials.withColumn("end_bucket", F.explode(F.sequence("bucket", F.col("bucket") + F.lit(cfg.days))))
+        windows = ends.join(calendar, "end_bucket").where(in_window)
 
     stats = windows.groupBy("as_of", *IDENTITY).agg(
         F.sum("_queries").cast("bigint").alias("total_queries_90d"),
