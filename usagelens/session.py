@@ -2,15 +2,15 @@
 
 Intermediate tables and stream checkpoints go to the folder the cluster names
 in ``spark.checkpoint.dir``. On a cluster that folder must be shared storage;
-only a local-mode session without the setting gets a fresh local folder.
+a session without the setting uses a new folder below its warehouse, which
+executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; AQE re-plans joins and coalesces partitions.
 RECOMMENDED_CONF = {
@@ -25,25 +25,29 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory). A
-    local-mode session without one gets a new folder, which is also set as the
-    context's checkpoint directory; a cluster session without one is an error.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
+    Where neither is set, a new folder under ``spark.sql.warehouse.dir`` becomes
+    the context's checkpoint directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="usagelens-ckpt-")
-        sc.setCheckpointDir(local)
-        return local
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage such as an object-store prefix"
-    )
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(named or f"{warehouse}/_checkpoints/{uuid.uuid4().hex}")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/usagelens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a new shared folder and read back.
+
+    Later steps reread the files instead of computing ``df`` again, also after
+    an executor is lost.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
