@@ -12,8 +12,10 @@ from collections.abc import Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered by each Python worker, about 200 bytes each.
-KEPT_WORDS = 700_000
+# Words remembered by each Python worker, about 200 bytes each. When there are more, only words of
+# few ids stay, which are the frequent ones.
+KEPT_WORDS = 350_000
+FREQUENT_IDS = 3
 ID_BYTES = 4
 
 _encoders: dict[int, ByteBpe] = {}
@@ -43,7 +45,8 @@ class ByteBpe:
         texts = list(texts)
         split = [text.split(" ") for text in texts]
         if len(self._known) > KEPT_WORDS:
-            self._known.clear()
+            short = {word: ids for word, ids in self._known.items() if len(ids or b"") <= FREQUENT_IDS * ID_BYTES}
+            self._known = short if len(short) < KEPT_WORDS // 2 else {}
         self._learn(set().union(*(words[1:] for words in split)).difference(self._known))
         known, out = self._known, []
         for text, words, first in zip(texts, split, self._whole([words[0] for words in split])):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
