@@ -8,13 +8,28 @@ import decimal
 
 import duckdb
 
+from usagelens.plans import jobs
+
 TABLES = ("access_log", "query_log", "object_edges", "catalog_objects", "label_responses")
 
 
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+_stored: dict[str, dict] = {}
+
+
+def stored_tables(spark, folder: str) -> dict:
+    """Results that other queries build on; each has tests of its own."""
+    if folder not in _stored:
+        found = {"access_rows": jobs.object_access_rows, "downstream_metrics": jobs.downstream_metrics, "usage_metrics": jobs.usage_metrics}
+        _stored[folder] = {f"stored_{name}": job(spark, folder).toArrow() for name, job in found.items()}
+    return _stored[folder]
+
+
+def duck_rows(sql: str, folder: str, spark) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, rows in stored_tables(spark, folder).items():
+        con.register(name, rows)
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 
@@ -39,7 +54,7 @@ def normalise(rows) -> collections.Counter:
 
 def assert_same(df, sql: str, folder: str, ordered: bool = False) -> int:
     """The DataFrame and the SQL return the same columns and the same rows (as multisets)."""
-    cols, expected = duck_rows(sql, folder)
+    cols, expected = duck_rows(sql, folder, df.sparkSession)
     got = [tuple(r) for r in df.collect()]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     a, b = normalise(got), normalise(expected)

@@ -111,3 +111,9 @@ def test_plan_order_covers_live_catalog(spark, sf001):
 @pytest.mark.parametrize("arcs", [[(1, 2)], [(1, 1)], [(1, 2), (2, 1)]])
 def test_tiny_graphs(spark, arcs):
     check(spark, edges_df(spark, arcs), arcs)
+
+
+def test_long_chain_and_cycle(spark):
+    chain = [(i, i + 1) for i in range(7)]
+    cycle = [(100 + i, 100 + (i + 1) % 7) for i in range(7)]
+    check(spark, edges_df(spark, chain + cycle), chain + cycle)

@@ -25,6 +25,12 @@ from usagelens.operators.classify import classify_text
         (None, None),
         ('{"Labels":["HIGH"]}', None),
         ('{"labels":[null,"HIGH"]}', None),
+        ("{'labels':['HIGH']}", None),
+        ('{"labels":["HIGH"]} because', None),
+        ('{"labels":["HIGH"]}}', None),
+        ('{"labels":["HIGH"]},"x":{"y":1}', None),
+        ('["HIGH"]', None),
+        ("", None),
     ],
 )
 def test_first_label(spark, response, label):
@@ -56,3 +62,14 @@ def test_classifier_path_handles_nulls_and_bad_answers(spark):
     assert got["a"][1] == "HIGH" and got["d"][1] == "LOW"
     assert got["b"][1] is None and got["c"][1] is None
     assert got[None] == (None, None)
+
+
+def test_calls_are_shared_between_tasks(spark):
+    def by_task():
+        from pyspark import TaskContext
+
+        return lambda texts, labels: [str(TaskContext.get().partitionId()) for _ in texts]
+
+    df = spark.range(200).selectExpr("cast(id as string) as t").coalesce(1)
+    answers = {r.response for r in classify_text(df, "t", by_task, response_col="response", tasks=6).collect()}
+    assert len(answers) > 1

@@ -14,7 +14,7 @@ from usagelens.operators.classify import rule_classifier_factory
 from usagelens.operators.access import object_access_rows
 from usagelens.operators.metrics import cap_lists, usage_metrics
 from usagelens.plans import audits, plan, reports, semantic
-from usagelens.plans.backfill import mondays, usage_snapshots
+from usagelens.plans.backfill import SNAPSHOT_COLUMNS, mondays, usage_snapshots
 from usagelens.sources import schemas
 from usagelens.sources.readers import TelemetryTables
 
@@ -184,12 +184,12 @@ def test_owner_workload_counts_case_variants_once(spark):
     assert got == {"LOADER": (1, 180, 2), "ANALYST": (1, 25, 4)}
 
 
-def test_snapshot_calendar_join_paths_agree(tables):
-    as_ofs = [datetime.combine(d, time(6, 0)) for d in mondays(date(2025, 10, 6), date(2025, 12, 29))]
-    args = (tables.access_log, tables.query_log, tables.object_edges, as_ofs)
-    broadcast = usage_snapshots(*args)
-    joined = usage_snapshots(*args, broadcast_dates=0)
-    assert "BroadcastNestedLoopJoin" not in joined._jdf.queryExecution().executedPlan().toString()
-    rows = normalise(broadcast.collect())
-    assert len(rows) > 0
-    assert normalise(joined.collect()) == rows
+def test_snapshots_equal_metrics_at_each_date(tables):
+    as_ofs = [datetime.combine(d, time(6, 0)) for d in mondays(date(2025, 12, 15), date(2025, 12, 29))]
+    args = (tables.access_log, tables.query_log, tables.object_edges)
+    snapshots = usage_snapshots(*args, as_ofs)
+    assert "NestedLoopJoin" not in snapshots._jdf.queryExecution().executedPlan().toString()
+    rows = snapshots.collect()
+    for as_of in as_ofs:
+        then = scoring.add_wave(usage_metrics(*args, PlanConfig(as_of=as_of))).select(*SNAPSHOT_COLUMNS[1:])
+        assert normalise([tuple(r)[1:] for r in rows if r.as_of == as_of]) == normalise(then.collect())

@@ -1,5 +1,7 @@
 """Streaming jobs: two arrivals with a stop and restart equal the batch answer."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from usagelens.config import PlanConfig
 from usagelens.functions.names import IDENTITY
 from usagelens.operators.access import flatten_filtered
 from usagelens.operators.metrics import usage_metrics, usage_metrics_from_rows
+from usagelens.sources import schemas
 from usagelens.sources.readers import TelemetryTables, distinct_by_query_id
 from usagelens.streaming import jobs as stream
 
+from fixtures import obj
 from oracle import normalise
 
 
@@ -64,7 +68,7 @@ def test_hourly_reads_equal_batch(spark, tables, scratch_dir):
     got = stream.read_hourly_object_reads(spark, out)
     deduped = distinct_by_query_id(tables.access_log)
     rows = flatten_filtered(deduped, PlanConfig()).join(deduped.select("query_id", "ingested_at"), "query_id")
-    hour = F.date_trunc("hour", "query_start_time")
+    hour = F.date_trunc("hour", "query_start_time").cast("timestamp_ntz")
     on_time = F.col("ingested_at") <= hour + F.expr("INTERVAL 4 HOURS")
     want = rows.groupBy(*IDENTITY, hour.alias("hour_start")).agg(
         F.count_distinct(F.when(on_time, F.col("query_id"))).alias("queries"),
@@ -73,6 +77,25 @@ def test_hourly_reads_equal_batch(spark, tables, scratch_dir):
     assert normalise(got.collect()) == normalise(want.collect())
     final = stream.read_hourly_object_reads(spark, out, only_final=True)
     assert 0 < final.count() <= got.count()
+    assert normalise(stream.read_final_hours(spark, out).collect()) == normalise(final.collect())
+
+
+def test_hours_ignore_the_session_time_zone(spark, scratch_dir):
+    start = datetime(2025, 3, 30, 2, 30)  # an hour that clocks in Berlin skip
+    rows = [("q1", start, "ANN", [obj("D.S.T")], start), ("late", datetime(2024, 1, 1), "BOB", [obj("D.S.T")], start)]
+    spark.createDataFrame(rows, schemas.ACCESS_LOG).write.parquet(f"{scratch_dir}/src/a")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        stream.hourly_object_reads(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+        got = stream.read_hourly_object_reads(spark, f"{scratch_dir}/out")
+        assert dict(got.dtypes)["hour_start"] == "timestamp_ntz"
+        # A first delivery counts however late its file arrives.
+        assert {(r.hour_start, r.queries, r.late_queries) for r in got.collect()} == {
+            (datetime(2025, 3, 30, 2), 1, 0), (datetime(2024, 1, 1), 0, 1)
+        }
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_query_log_landing_keeps_one_row_per_query(spark, tables, scratch_dir):
@@ -89,7 +112,7 @@ def test_failed_queries_equal_batch(spark, tables, scratch_dir):
     want = q.groupBy("warehouse_name", "error_code").agg(
         F.count("*").alias("failed"), F.count_distinct("user_name").alias("users"), F.max("start_time").alias("last_failure")
     )
-    assert normalise(spark.read.parquet(out).collect()) == normalise(want.collect())
+    assert normalise(stream.read_failed_queries(spark, out).collect()) == normalise(want.collect())
 
 
 def test_ingestion_lag_equal_batch(spark, tables, scratch_dir):

@@ -14,14 +14,21 @@ from pyspark.sql import types as T
 
 from ..config import LEVELS
 
-_ANSWER = T.StructType([T.StructField("labels", T.ArrayType(T.StringType()))])
+# The answer is read as one member of an object with a known last member, which is only
+# reached if the answer is a whole JSON object with nothing after it.
+_WRAPPED = T.StructType([
+    T.StructField("answer", T.StructType([T.StructField("labels", T.ArrayType(T.StringType()))])),
+    T.StructField("end", T.IntegerType()),
+])
 
 
 def first_label(response: Column, allowed: tuple[str, ...] = LEVELS) -> Column:
     """First label of a JSON answer, or null when it is missing or not allowed."""
-    parsed = F.from_json(response, _ANSWER, {"mode": "PERMISSIVE"})
-    label = F.get(parsed["labels"], 0)
-    return F.when(label.isin(*allowed), label)
+    wrapped = F.concat(F.lit('{"answer":'), response, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, _WRAPPED, {"allowSingleQuotes": "false"})
+    label = F.get(parsed["answer"]["labels"], 0)
+    whole = (parsed["end"] == 1) & (F.size(F.json_object_keys(wrapped)) == 2)
+    return F.when(whole & label.isin(*allowed), label)
 
 
 def label_answer(label: str) -> str:

@@ -147,35 +147,5 @@ def object_access_rows(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> Dat
     return scope_rows(rows, cfg).select(*ACCESS_ROW_COLUMNS)
 
 
-def access_rows_cte(days: int = 90, databases=None, excluded_schemas=None, as_of: datetime = DEFAULT_AS_OF) -> str:
-    """Equivalent DuckDB SQL of the access rows, used by the tests."""
-    lo = (as_of - timedelta(days=days)).isoformat(sep=" ")
-    hi = as_of.isoformat(sep=" ")
-    scope = ""
-    if databases:
-        scope += "\n      AND split_part(o.obj.objectName, '.', 1) IN (%s)" % ", ".join(f"'{d}'" for d in databases)
-    if excluded_schemas:
-        scope += "\n      AND split_part(o.obj.objectName, '.', 2) NOT IN (%s)" % ", ".join(f"'{x}'" for x in excluded_schemas)
-    return f"""
-object_access_rows AS (
-    SELECT a.query_id, a.query_start_time, a.user_name,
-           split_part(o.obj.objectName, '.', 1) AS database_name,
-           split_part(o.obj.objectName, '.', 2) AS schema_name,
-           split_part(o.obj.objectName, '.', 3) AS model_name,
-           o.obj.objectDomain AS object_type
-    FROM (SELECT DISTINCT query_id, query_start_time, user_name, base_objects_accessed
-          FROM access_log
-          WHERE query_start_time BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'
-            AND user_name IS NOT NULL
-            AND user_name NOT IN ('SYSTEM')
-            AND user_name NOT LIKE '%_SERVICE'
-            AND user_name NOT LIKE 'SYS_%') a,
-         LATERAL (SELECT unnest(a.base_objects_accessed) AS obj) o
-    WHERE o.obj.objectDomain IN ('Table', 'View', 'Materialized View')
-      AND split_part(o.obj.objectName, '.', 3) <> ''{scope}
-)"""
-
-
-ACCESS_ROWS_CTE = access_rows_cte()
-
-OBJECT_ACCESS_ROWS_SQL = "WITH " + ACCESS_ROWS_CTE + "\nSELECT * FROM object_access_rows"
+# DuckDB SQL used by the tests. ``stored_access_rows`` is the table that object_access_rows returns.
+ACCESS_ROWS_CTE = "object_access_rows AS (SELECT * FROM stored_access_rows)"

@@ -1,27 +1,32 @@
 """Cheaper statistics for hot objects.
 
 Exact distinct users and exact percentiles keep every distinct value of a
-group in one task. These variants keep fixed-size sketches instead: a
-HyperLogLog++ register set for distinct users and a quantile summary for the
+group in one task. These variants keep sketches of bounded size instead: a
+HyperLogLog sketch for distinct users and a quantile summary for the
 95th percentile, both merged map-side, so a group's final merge is small no
 matter how many rows it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import IDENTITY
 from ..session import checkpoint_root
 from .usage import per_query
 
-# Relative standard deviation of the distinct-count sketch (1%: errors beyond 5% are > 4 sigma).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2**12 registers: its relative standard deviation is 1.6%, so errors
+# beyond 5% are more than three deviations. It stays small for objects with few users.
+SKETCH_BITS = 12
 # Rank accuracy of the percentile summary: rank error at most n / accuracy (0.1% of the group).
 PERCENTILE_ACCURACY = 1_000
 
 
+def _distinct_users() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_name", F.lit(SKETCH_BITS))).cast("bigint")
+
+
 def approx_usage_metrics(joined: DataFrame) -> DataFrame:
     """Per object: exact query count, approximate distinct users and approximate p95 latency.
 
@@ -34,7 +39,7 @@ def approx_usage_metrics(joined: DataFrame) -> DataFrame:
     firsts = F.col("_k") == 1
     return values.groupBy(*IDENTITY).agg(
         F.count_if(firsts).cast("bigint").alias("total_queries_90d"),
-        F.approx_count_distinct("user_name", DISTINCT_RSD).cast("bigint").alias("distinct_users_approx"),
+        _distinct_users().alias("distinct_users_approx"),
         F.percentile_approx("total_elapsed_time", 0.95, PERCENTILE_ACCURACY).cast("double").alias("p95_approx"),
     )
 
@@ -43,7 +48,7 @@ def approx_users_by_database(rows: DataFrame) -> DataFrame:
     """Per database: exact access rows and approximate distinct users."""
     return rows.groupBy("database_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("accesses"),
-        F.approx_count_distinct("user_name", DISTINCT_RSD).cast("bigint").alias("users_approx"),
+        _distinct_users().alias("users_approx"),
     )
 
 

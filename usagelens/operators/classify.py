@@ -6,7 +6,9 @@ answering in the label-service JSON form, and
 ``generator_factory() -> fn(prompts: list[str]) -> list[str]``.
 Both run inside iterator pandas UDFs (Arrow batches), marked
 non-deterministic so Spark never re-evaluates them inside one plan; null
-inputs are never sent. Concurrency is bounded by the partition count.
+inputs are never sent. The rows are first dealt to a given number of tasks by
+their text, since adaptive execution would merge a small table into one task,
+and the calls decide the run time.
 """
 
 from __future__ import annotations
@@ -72,8 +74,13 @@ def classify_text(
     labels: tuple[str, ...] = LEVELS,
     output_col: str = "label",
     response_col: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Label ``text_col`` with a classifier; the first allowed label of its answer, else null."""
+    """Label ``text_col`` with a classifier; the first allowed label of its answer, else null.
+
+    ``tasks`` is how many tasks share the calls (default: ``spark.sql.shuffle.partitions``).
+    """
+    df = _spread(df, text_col, tasks)
     answer = classifier_udf(factory, labels)(F.col(text_col))
     if response_col:
         df = df.withColumn(response_col, answer)
@@ -81,9 +88,15 @@ def classify_text(
     return df.withColumn(output_col, first_label(answer, labels))
 
 
-def generate_text(df: DataFrame, prompt_col: str, factory: GeneratorFactory, output_col: str) -> DataFrame:
-    """Add the generator's text for each non-null prompt."""
-    return df.withColumn(output_col, generator_udf(factory)(F.col(prompt_col)))
+def _spread(df: DataFrame, text_col: str, tasks: int | None) -> DataFrame:
+    return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_col)
+
+
+def generate_text(
+    df: DataFrame, prompt_col: str, factory: GeneratorFactory, output_col: str, tasks: int | None = None
+) -> DataFrame:
+    """Add the generator's text for each non-null prompt; ``tasks`` as in :func:`classify_text`."""
+    return _spread(df, prompt_col, tasks).withColumn(output_col, generator_udf(factory)(F.col(prompt_col)))
 
 
 # ---------------------------------------------------------------------------

@@ -60,17 +60,10 @@ def downstream_metrics(edges: DataFrame) -> DataFrame:
 
 def qualified_downstream_counts(edges: DataFrame) -> DataFrame:
     """Dependents counted by full ``db.schema.name`` next to the bare-name count."""
-    # A full name contains its bare name, so distinct full names are summed
-    # over bare names: two plain aggregations and no row expansion.
     full = qualified(F.col("referencing_database"), F.col("referencing_schema"), F.col("referencing_object_name"))
-    per_bare = (
-        valid_edges(edges)
-        .groupBy(*REFERENCED, F.col("referencing_object_name").alias("_bare"))
-        .agg(F.count_distinct(full).alias("_full_names"))
-    )
-    counts = per_bare.groupBy(*REFERENCED).agg(
-        F.coalesce(F.sum("_full_names"), F.lit(0)).alias("qualified_count"),
-        F.count("_bare").alias("bare_count"),
+    # Names may hold dots, so two dependents can share a full name without sharing the bare one.
+    counts = valid_edges(edges).groupBy(*REFERENCED).agg(
+        F.count_distinct(full).alias("qualified_count"), F.count_distinct("referencing_object_name").alias("bare_count")
     )
     return counts.select(
         *_as_group(counts),
@@ -108,24 +101,8 @@ def dependency_only_metrics(edges: DataFrame, dependents_weight: int = 20) -> Da
     ).where(F.col("downstream_object_count") > 0)
 
 
-# Equivalent DuckDB SQL, used by the tests to check the dependency groups.
-DOWNSTREAM_CTE = """
-downstream_metrics AS (
-    SELECT referenced_database AS database_name, referenced_schema AS schema_name,
-           referenced_object_name AS object_name,
-           count(DISTINCT referencing_object_name)::BIGINT AS downstream_object_count,
-           count(DISTINCT CASE WHEN referencing_object_domain = 'VIEW' THEN referencing_object_name END)::BIGINT
-               AS downstream_view_count,
-           count(DISTINCT CASE WHEN referencing_object_domain = 'TABLE' THEN referencing_object_name END)::BIGINT
-               AS downstream_table_count,
-           string_agg(DISTINCT referencing_object_name, ', ' ORDER BY referencing_object_name)
-               AS downstream_objects_list
-    FROM object_edges
-    WHERE referenced_object_name IS NOT NULL
-    GROUP BY 1, 2, 3
-)"""
-
-DOWNSTREAM_METRICS_SQL = "WITH " + DOWNSTREAM_CTE + "\nSELECT * FROM downstream_metrics"
+# DuckDB SQL used by the tests. ``stored_downstream_metrics`` is the table that downstream_metrics returns.
+DOWNSTREAM_CTE = "downstream_metrics AS (SELECT * FROM stored_downstream_metrics)"
 
 QUALIFIED_DOWNSTREAM_COUNTS_SQL = """
 SELECT referenced_database AS database_name, referenced_schema AS schema_name,

@@ -13,7 +13,9 @@ finds nothing new.
   before it; nodes on or behind a cycle never qualify.
 * reachability: semi-naive transitive closure on distinct (source, target)
   pairs; only pairs found in the previous round are extended.
-* components: label propagation of the smallest id over undirected arcs.
+* cycles: the smallest id is propagated forwards; the nodes with an id that
+  can also reach it form its cycle group. No pairs are built.
+* components: see :mod:`.components`.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .components import connected_components
+
 
 def arcs(edges: DataFrame) -> DataFrame:
     """Distinct arcs ``src -> dst`` (referenced id to referencing id) of valid edges."""
@@ -59,7 +63,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def reachable_pairs(arc_df: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable_pairs(arc_df: DataFrame) -> DataFrame:
     """Distinct pairs (src, dst) with a path of one or more arcs from src to dst.
 
     The closure is kept as the checkpointed pairs found in each round, so
@@ -70,7 +74,7 @@ def reachable_pairs(arc_df: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     # Fresh column names on the extending side keep the self-join unambiguous.
     step_arcs = a.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
     parts = [_cut(a)]
-    for _ in range(max_rounds):
+    while True:
         step = (
             parts[-1].join(step_arcs, F.col("dst") == F.col("_via"))
             .select("src", F.col("_to").alias("dst"))
@@ -98,13 +102,13 @@ def transitive_downstream(edges: DataFrame) -> DataFrame:
     )
 
 
-def dependency_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def dependency_levels(edges: DataFrame) -> DataFrame:
     """Per node: 0 when built on nothing, else 1 + the largest level before it; null on or behind a cycle."""
     a = _cut(arcs(edges))
     indegree = a.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("_preds"))
     all_nodes = nodes(a)
     parts = [_cut(all_nodes.join(indegree, "node", "left_anti").select("node", F.lit(0).alias("level")))]
-    for _ in range(max_rounds):
+    while True:
         levels = _union(parts)
         # Nodes fed by the last round; they qualify once all their predecessors have a level.
         touched = parts[-1].join(a, parts[-1]["node"] == a["src"]).select(F.col("dst").alias("node")).distinct()
@@ -147,39 +151,61 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
         .join(core.select(F.col("node").alias("dst")), "dst")
         .select("src", "dst")
     )
-    pairs = reachable_pairs(core_arcs)
-    mutual = pairs.alias("p").join(
-        pairs.alias("q"), (F.col("p.src") == F.col("q.dst")) & (F.col("p.dst") == F.col("q.src"))
-    ).select(F.col("p.src").alias("object_id"), F.col("p.dst").alias("member"))
-    # A node of a cycle group reaches itself, so its member set includes it.
-    return mutual.groupBy("object_id").agg(
-        F.min("member").cast("bigint").alias("cycle_id"),
-        F.count_distinct("member").cast("bigint").alias("group_size"),
-    )
+    groups = _cycle_groups(_cut(core_arcs))
+    sizes = groups.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    return groups.join(sizes, "cycle_id").select("object_id", F.col("cycle_id").cast("bigint").alias("cycle_id"), "group_size")
+
+
+def _cycle_groups(arc_df: DataFrame) -> DataFrame:
+    """Each node on a cycle with the smallest id of its group of mutually reachable nodes."""
+    parts = [nodes(arc_df.where("src = dst")).select(F.col("node").alias("object_id"), F.col("node").alias("cycle_id"))]
+    while not _empty(arc_df):
+        colours = _smallest_before(arc_df)
+        inside = (
+            arc_df.join(colours.select(F.col("node").alias("src"), "colour"), "src")
+            .join(colours.select(F.col("node").alias("dst"), F.col("colour").alias("_other")), "dst")
+            .where(F.col("colour") == F.col("_other"))
+        )
+        inside = _cut(inside.select("src", "dst", "colour"))
+        # Back from each colour's own node, along arcs of that colour.
+        found = _cut(colours.where("node = colour").select("node", "colour"))
+        reached = [found]
+        while not _empty(found):
+            back = inside.join(found.select(F.col("node").alias("dst")), "dst").select(F.col("src").alias("node"), "colour").distinct()
+            found = _cut(back.join(_union(reached).select("node"), "node", "left_anti"))
+            reached.append(found)
+        group = _cut(_union(reached))
+        shared = group.groupBy("colour").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("colour")
+        parts.append(group.join(shared, "colour").select(F.col("node").alias("object_id"), F.col("colour").alias("cycle_id")))
+        done = group.select("node")
+        arc_df = _cut(
+            arc_df.join(done.withColumnRenamed("node", "src"), "src", "left_anti")
+            .join(done.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst")
+        )
+    return _union(parts).groupBy("object_id").agg(F.min("cycle_id").alias("cycle_id"))
+
 
+def _smallest_before(arc_df: DataFrame) -> DataFrame:
+    """Per node, the smallest id that reaches it, itself included."""
+    colours = _cut(nodes(arc_df).select("node", F.col("node").alias("colour")))
+    changed = colours
+    while not _empty(changed):
+        offered = arc_df.join(changed.select(F.col("node").alias("src"), "colour"), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.min("colour").alias("_offered"))
+        updated = colours.join(offered, "node", "left")
+        colours = _cut(updated.select("node", F.least("colour", "_offered").alias("colour"), (F.col("_offered") < F.col("colour")).alias("_new")))
+        changed = colours.where("_new").select("node", "colour")
+        colours = colours.select("node", "colour")
+    return colours
 
-def dependency_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+
+def dependency_components(edges: DataFrame) -> DataFrame:
     """Per node: the smallest id connected to it ignoring direction, and the component size."""
-    a = arcs(edges)
-    und = _cut(a.unionByName(a.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _cut(nodes(a).select("node", F.col("node").alias("label")))
-    for r in range(1, max_rounds + 1):
-        proposed = (
-            labels.join(und, labels["node"] == und["src"])
-            .select(F.col("dst").alias("node"), F.col("label"))
-            .unionByName(labels)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        proposed = _cut(proposed)
-        changed = proposed.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old"))
-        if _empty(changed):
-            labels = proposed
-            break
-        labels = proposed
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("object_id"), F.col("label").alias("component_id"), "component_size"
+    groups = connected_components(arcs(edges), "dependency-components")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("object_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 

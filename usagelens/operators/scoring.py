@@ -15,9 +15,8 @@ from ..config import DEPRECATE, LEVELS, WAVE_1, WAVE_2, WAVE_3, WAVE_ORDER, Wave
 from ..functions.labels import first_label
 from ..functions.names import IDENTITY
 from ..functions.text import impact_text, risk_text
-from .access import access_rows_cte
 from .classify import ClassifierFactory, classify_text, rule_impact_level, rule_risk_level
-from .metrics import USAGE_METRICS_PREFIX, usage_metrics_prefix
+from .metrics import USAGE_METRICS_PREFIX
 
 SCORING_COLUMNS = (
     "database_name",
@@ -228,8 +227,3 @@ MIGRATION_WAVES_SQL = USAGE_METRICS_PREFIX + f"""
 SELECT database_name, schema_name, model_name, object_type, total_queries_90d, downstream_object_count,
        days_since_last_use, {WAVE_CASE_SQL} AS migration_wave
 FROM usage_metrics"""
-
-USAGE_METRICS_LONG_LOOKBACK_SQL = usage_metrics_prefix(access_rows_cte(180)) + f"""
-SELECT database_name, schema_name, model_name, object_type, total_queries_90d, distinct_users_90d,
-       days_since_last_use, downstream_object_count, error_rate, criticality_score, {WAVE_CASE_SQL} AS migration_wave
-FROM usage_metrics"""

@@ -17,7 +17,7 @@ from ..config import PlanConfig
 from ..functions.exact import round_ratio
 from ..functions.names import IDENTITY
 from ..sources.readers import distinct_by_query_id
-from .access import ACCESS_ROWS_CTE, object_access_rows
+from .access import object_access_rows
 
 QUERY_STAT_COLUMNS = (
     "query_id",
@@ -130,37 +130,3 @@ def query_stats_by_object(
 ) -> DataFrame:
     """Per-object usage, latency and error statistics over the window."""
     return aggregate_usage(join_query_stats(object_access_rows(access, cfg), query_log))
-
-
-# Equivalent DuckDB SQL, used by the tests to check per-object statistics at the default settings.
-# Means and rates use the same exact half-away-from-zero rounding as the job.
-QUERY_STATS_CTE = """
-query_stats AS (
-    SELECT DISTINCT query_id, total_elapsed_time, bytes_scanned, rows_produced, execution_status
-    FROM query_log
-),
-query_stats_by_object AS (
-    SELECT r.database_name, r.schema_name, r.model_name, r.object_type,
-           count(DISTINCT r.query_id)::BIGINT AS total_queries_90d,
-           count(DISTINCT r.user_name)::BIGINT AS distinct_users_90d,
-           string_agg(DISTINCT r.user_name, ', ' ORDER BY r.user_name) AS users_list,
-           max(r.query_start_time) AS last_used_at,
-           CASE WHEN count(q.total_elapsed_time) = 0 THEN NULL ELSE
-             ((2 * sum(q.total_elapsed_time)::HUGEINT * 100 + count(q.total_elapsed_time))
-               // (2 * count(q.total_elapsed_time)))::DOUBLE / 100 END AS avg_execution_time_ms,
-           round(quantile_cont(q.total_elapsed_time, 0.95), 2)::DOUBLE AS p95_execution_time_ms,
-           CASE WHEN count(q.bytes_scanned) = 0 THEN NULL ELSE
-             ((2 * sum(q.bytes_scanned)::HUGEINT + count(q.bytes_scanned))
-               // (2 * count(q.bytes_scanned)))::BIGINT END AS avg_bytes_scanned,
-           CASE WHEN count(q.rows_produced) = 0 THEN NULL ELSE
-             ((2 * sum(q.rows_produced)::HUGEINT + count(q.rows_produced))
-               // (2 * count(q.rows_produced)))::BIGINT END AS avg_rows_returned,
-           ((2 * (count(*) FILTER (WHERE q.execution_status IS NOT NULL AND q.execution_status <> 'SUCCESS'))::HUGEINT
-               * 10000 + count(*)) // (2 * count(*)))::DOUBLE / 10000 AS error_rate
-    FROM object_access_rows r LEFT JOIN query_stats q ON r.query_id = q.query_id
-    GROUP BY 1, 2, 3, 4
-)"""
-
-QUERY_STATS_BY_OBJECT_SQL = (
-    "WITH " + ACCESS_ROWS_CTE + "," + QUERY_STATS_CTE + "\nSELECT * FROM query_stats_by_object"
-)

@@ -45,7 +45,7 @@ def read_name_set(rows: DataFrame) -> DataFrame:
 
 def access_without_query_stats(rows: DataFrame, query_log: DataFrame) -> DataFrame:
     """Per object with unmatched rows: all rows, rows without a query-log row, and their distinct queries."""
-    ids = query_stats(query_log).select("query_id", F.lit(True).alias("_matched"))
+    ids = query_log.select("query_id").distinct().withColumn("_matched", F.lit(True))
     joined = rows.join(ids, "query_id", "left")
     unmatched = F.col("_matched").isNull()
     return (

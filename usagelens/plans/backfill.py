@@ -2,11 +2,12 @@
 
 Rebuilding each weekly snapshot separately would scan the logs once per
 week. Instead the access rows of the whole span are joined to the query log
-once and reduced to partial aggregates per object and day bucket. A query
-starts at one instant, so it falls in exactly one bucket and distinct query
-counts add up across buckets; user sets are unioned; failures and rows add.
-Each snapshot then combines the buckets of its own window through a join
-with the small calendar of snapshot dates.
+once and reduced to partial aggregates per object, day bucket and user. A
+query starts at one instant, so it falls in exactly one bucket and distinct
+query counts add up across buckets, as do failures and rows. A calendar lists
+the buckets of each snapshot's window; the partials are joined to it on the
+bucket, combined per snapshot, object and user, and then per snapshot and
+object, which counts the users without collecting them.
 
 Buckets start at the snapshots' time of day, so every window boundary is a
 bucket boundary. Windows include both ends, so a row exactly at a window's
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from ..config import PlanConfig
 from ..functions.exact import round_ratio
 from ..functions.names import IDENTITY
-from ..operators.access import access_rows_cte, object_access_rows
-from ..operators.dependencies import DOWNSTREAM_CTE, downstream_metrics
+from ..operators.access import object_access_rows
+from ..operators.dependencies import downstream_metrics
 from ..operators.metrics import criticality_score, join_dependencies
-from ..operators.scoring import WAVE_CASE_SQL, WAVE_NAMES_SQL, WAVE_RANK_SQL, migration_wave, wave_of_rank, wave_rank
+from ..operators.scoring import migration_wave, wave_of_rank, wave_rank
 from ..operators.usage import is_failure, join_query_stats, per_query
 
 SNAPSHOT_COLUMNS = (
@@ -60,24 +61,14 @@ def _bucket(ts, day_start: time):
     return F.datediff(day, F.lit(date(1970, 1, 1))), shifted == day.cast("timestamp_ntz")
 
 
-# Largest number of snapshot dates whose calendar is broadcast.
-BROADCAST_DATES = 10_000
-
-
 def usage_snapshots(
     access: DataFrame,
     query_log: DataFrame,
     edges: DataFrame,
     as_ofs: list[datetime],
     cfg: PlanConfig = PlanConfig(),
-    broadcast_dates: int = BROADCAST_DATES,
 ) -> DataFrame:
-    """Usage metrics and waves at each ``as_of`` (all at one time of day), with an ``as_of`` column.
-
-    Up to ``broadcast_dates`` requested dates, the calendar is broadcast to the
-    per-day partial aggregates; beyond it, the partials are equi-joined with it
-    on the window ends each day can fall into.
-    """
+    """Usage metrics and waves at each ``as_of`` (all at one time of day), with an ``as_of`` column."""
     if not as_ofs:
         raise ValueError("no snapshot dates")
     day_start = as_ofs[0].time()
@@ -92,10 +83,9 @@ def usage_snapshots(
     partials = (
         per_query(joined)
         .withColumns({"bucket": bucket, "at_start": at_start})
-        .groupBy(*IDENTITY, "bucket", "at_start")
+        .groupBy(*IDENTITY, "bucket", "at_start", "user_name")
         .agg(
             F.count(F.lit(1)).alias("_queries"),
-            F.collect_set("user_name").alias("_users"),
             F.max("query_start_time").alias("_last"),
             F.sum(F.when(is_failure(), n).otherwise(F.lit(0))).alias("_failures"),
             F.sum(n).alias("_rows"),
@@ -103,24 +93,20 @@ def usage_snapshots(
     )
 
     epoch = date(1970, 1, 1)
-    dates = sorted(set(as_ofs))
-    calendar = partials.sparkSession.createDataFrame(
-        [(a, (a.date() - epoch).days) for a in dates], "as_of timestamp_ntz, end_bucket int"
+    ends = partials.sparkSession.createDataFrame(
+        [(a, (a.date() - epoch).days) for a in sorted(set(as_ofs))], "as_of timestamp_ntz, end_bucket int"
+    )
+    days = F.explode(F.sequence(F.col("end_bucket") - F.lit(cfg.days), F.col("end_bucket"))).alias("day")
+    windows = partials.join(ends.select("as_of", "end_bucket", days), F.col("bucket") == F.col("day")).where(
+        (F.col("bucket") < F.col("end_bucket")) | F.col("at_start")
     )
-    in_window = (
-        (F.col("bucket") >= F.col("end_bucket") - F.lit(cfg.days)) & (F.col("bucket") < F.col("end_bucket"))
-    ) | ((F.col("bucket") == F.col("end_bucket")) & F.col("at_start"))
-    if len(dates) <= broadcast_dates:
-        # One row per requested date, counted above, so the broadcast side is bounded.
-        windows = partials.join(F.broadcast(calendar), in_window)
-    else:
-        # A day's bucket can only meet windows ending on it or in the cfg.days days after it.
-        ends = partials.withColumn("end_bucket", F.explode(F.sequence("bucket", F.col("bucket") + F.lit(cfg.days))))
-        windows = ends.join(calendar, "end_bucket").where(in_window)
-
-    stats = windows.groupBy("as_of", *IDENTITY).agg(
+    sums = ("_queries", "_failures", "_rows")
+    per_user = windows.groupBy("as_of", *IDENTITY, "user_name").agg(
+        *(F.sum(c).alias(c) for c in sums), F.max("_last").alias("_last")
+    )
+    stats = per_user.groupBy("as_of", *IDENTITY).agg(
         F.sum("_queries").cast("bigint").alias("total_queries_90d"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_users")))).cast("bigint").alias("distinct_users_90d"),
+        F.count("user_name").cast("bigint").alias("distinct_users_90d"),
         F.max("_last").alias("last_used_at"),
         round_ratio(F.sum("_failures"), F.sum("_rows"), 4).cast("double").alias("error_rate"),
     )
@@ -175,61 +161,3 @@ def wave_changes(
     return per_object.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
         *IDENTITY, wave_of_rank(F.col("_old")).alias("old_wave"), wave_of_rank(F.col("_new")).alias("new_wave")
     )
-
-
-# ---------------------------------------------------------------------------
-# Equivalent DuckDB SQL at the default settings, used by the tests. It joins
-# every access row to every snapshot whose window holds it, the direct way.
-
-def snapshots_sql(as_ofs: list[datetime], days: int = 90) -> str:
-    """``WITH`` clause defining ``snapshots`` (usage metrics and wave per as_of)."""
-    latest, earliest = max(as_ofs), min(as_ofs)
-    rows = access_rows_cte(days + (latest - earliest).days, as_of=latest)
-    dates = ", ".join(f"(TIMESTAMP '{a.isoformat(sep=' ')}')" for a in sorted(as_ofs))
-    return "WITH " + rows + "," + DOWNSTREAM_CTE + f""",
-snapshot_dates AS (SELECT * FROM (VALUES {dates}) v(as_of)),
-query_status AS (SELECT DISTINCT query_id, execution_status FROM query_log),
-windowed AS (
-    SELECT w.as_of, r.*, q.execution_status
-    FROM snapshot_dates w
-    JOIN object_access_rows r ON r.query_start_time BETWEEN w.as_of - INTERVAL {days} DAY AND w.as_of
-    LEFT JOIN query_status q ON r.query_id = q.query_id
-),
-stats AS (
-    SELECT as_of, database_name, schema_name, model_name, object_type,
-           count(DISTINCT query_id) AS total_queries_90d, count(DISTINCT user_name) AS distinct_users_90d,
-           max(query_start_time) AS last_used_at,
-           ((2 * (count(*) FILTER (WHERE execution_status IS NOT NULL AND execution_status <> 'SUCCESS'))::HUGEINT
-               * 10000 + count(*)) // (2 * count(*)))::DOUBLE / 10000 AS error_rate
-    FROM windowed GROUP BY 1, 2, 3, 4, 5
-),
-scored AS (
-    SELECT s.as_of, s.database_name, s.schema_name, s.model_name, s.object_type,
-           s.total_queries_90d::BIGINT AS total_queries_90d, s.distinct_users_90d::BIGINT AS distinct_users_90d,
-           datediff('day', s.last_used_at::DATE, s.as_of::DATE)::BIGINT AS days_since_last_use,
-           coalesce(d.downstream_object_count, 0)::BIGINT AS downstream_object_count,
-           round(s.total_queries_90d * 0.4 + s.distinct_users_90d * 15 + coalesce(d.downstream_object_count, 0) * 20
-                 + CASE WHEN s.error_rate > 0.05 THEN 10 ELSE 0 END, 2)::DOUBLE AS criticality_score
-    FROM stats s
-    LEFT JOIN downstream_metrics d
-      ON upper(s.database_name) = upper(d.database_name) AND upper(s.schema_name) = upper(d.schema_name)
-     AND upper(s.model_name) = upper(d.object_name)
-),
-snapshots AS (SELECT *, {WAVE_CASE_SQL} AS migration_wave FROM scored)
-"""
-
-
-WEEKLY_SNAPSHOT_BACKFILL_SQL = snapshots_sql(
-    [datetime.combine(d, time(6, 0, 0)) for d in mondays(date(2025, 9, 1), date(2025, 12, 29))]
-) + "SELECT * FROM snapshots"
-
-WAVE_CHANGES_SQL = snapshots_sql([datetime(2025, 12, 1), datetime(2026, 1, 1)]) + f""",
-ranked AS (
-    SELECT database_name, schema_name, model_name, object_type,
-           min(CASE WHEN as_of = TIMESTAMP '2025-12-01 00:00:00' THEN {WAVE_RANK_SQL} END) AS old_r,
-           min(CASE WHEN as_of = TIMESTAMP '2026-01-01 00:00:00' THEN {WAVE_RANK_SQL} END) AS new_r
-    FROM snapshots GROUP BY 1, 2, 3, 4
-)
-SELECT database_name, schema_name, model_name, object_type,
-       list_extract({WAVE_NAMES_SQL}, old_r + 1) AS old_wave, list_extract({WAVE_NAMES_SQL}, new_r + 1) AS new_wave
-FROM ranked WHERE old_r IS DISTINCT FROM new_r"""

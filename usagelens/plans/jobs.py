@@ -20,7 +20,7 @@ from ..functions.names import IDENTITY
 from ..operators import access as acc
 from ..operators import approx, dependencies as deps, graph, metrics as met, scoring as sc, usage
 from ..operators.classify import classify_text, rule_classifier_factory, template_generator_factory
-from ..session import run_folder
+from ..session import lasting_folder, run_folder
 from ..sources import loaders
 from ..sources.readers import TelemetryTables
 from ..sources.snapshots import count_rows, register_view, write_snapshot
@@ -215,10 +215,9 @@ def rationale_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migration_rationale(spark: SparkSession, folder: str) -> DataFrame:
-    """Generated rationales per plan object, stored once and read back."""
+    """Generated rationales per plan object; a repeated run reads stored texts and generates only new ones."""
     prompts = pl.rationale_prompts(_replayed_scoring(_t(spark, folder)))
-    store = f"{run_folder(spark, 'migration_rationale')}/rationales"
-    return pl.stored_rationales(prompts, store, template_generator_factory)
+    return pl.stored_rationales(prompts, lasting_folder(spark, "rationales"), template_generator_factory)
 
 
 def refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,6 +340,12 @@ def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return semantic.query_metrics(_replayed_scoring(_t(spark, folder)), ["migration_wave", "object_type"])
 
 
+def metrics_by_rationale(spark: SparkSession, folder: str) -> DataFrame:
+    """Why objects are in their wave: usage and score by wave and rationale, from the stored plan."""
+    plan = migration_plan(spark, folder)
+    return semantic.query_metrics(plan, ["migration_wave", "why"], ["query_count", "model_count", "avg_criticality"])
+
+
 def metrics_total(spark: SparkSession, folder: str) -> DataFrame:
     """Metric-layer answer: all eight metrics over the whole plan, one row."""
     return semantic.query_metrics(_replayed_scoring(_t(spark, folder)))

@@ -20,6 +20,7 @@ from ..functions.text import rationale_prompt
 from ..operators.classify import ClassifierFactory, GeneratorFactory, generate_text, template_generator_factory
 from ..operators.metrics import usage_metrics
 from ..operators.scoring import SCORING_COLUMNS, scoring
+from ..session import stored
 from ..sources.snapshots import register_view, write_snapshot
 from .reports import DEFAULT_OBJECTS_CREATED, plan_summary, wave_counts
 
@@ -55,22 +56,25 @@ def build_plan(scored: DataFrame, cfg: PlanConfig = PlanConfig(), generator: Gen
 
 
 def stored_rationales(prompts: DataFrame, store_dir: str, generator: GeneratorFactory | None = None) -> DataFrame:
-    """Rationales per prompt row, each distinct prompt generated at most once per store.
+    """Rationales per prompt row, each distinct prompt generated at most once per store and generator.
 
-    Texts are kept in ``store_dir`` keyed by the prompt's SHA-256. A run
+    Texts are kept in ``store_dir`` keyed by the generator's name and the prompt's SHA-256. A run
     first generates only the prompts the store lacks and appends them, then
     joins every row to the store, so a rerun or a retried job reads stored
     texts instead of calling the generator again. Null prompts get null.
     """
-    spark = prompts.sparkSession
-    key = F.sha2(F.col("prompt"), 256)
+    spark, generator = prompts.sparkSession, generator or template_generator_factory
+    prompts = stored(prompts, "rationale-prompts")
+    key = F.concat(F.lit(f"{generator.__name__}:"), F.sha2(F.col("prompt"), 256))
     wanted = prompts.where(F.col("prompt").isNotNull()).select(key.alias("prompt_key"), "prompt").distinct()
     try:
         known = spark.read.parquet(store_dir).select("prompt_key")
         todo = wanted.join(known, "prompt_key", "left_anti")
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         todo = wanted
-    generated = generate_text(todo, "prompt", generator or template_generator_factory, "migration_rationale")
+    generated = generate_text(todo, "prompt", generator, "migration_rationale")
     generated.select("prompt_key", "migration_rationale").write.mode("append").parquet(store_dir)
     store = spark.read.parquet(store_dir).groupBy("prompt_key").agg(F.first("migration_rationale").alias("migration_rationale"))
     keyed = prompts.withColumn("prompt_key", key)
@@ -93,10 +97,10 @@ def publish_plan(
     generator: GeneratorFactory | None = None,
 ) -> DataFrame:
     """Replace the plan table with freshly generated rows and return the stored plan."""
-    stored = write_snapshot(build_plan(scored, cfg, generator), target, PLAN_TABLE)
-    counts = wave_counts(stored).first()
+    plan = write_snapshot(build_plan(scored, cfg, generator), target, PLAN_TABLE)
+    counts = wave_counts(plan).first()
     log.info("plan rows: %s", counts.asDict() if counts else {})
-    return stored
+    return plan
 
 
 def refresh(

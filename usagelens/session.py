@@ -42,6 +42,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/usagelens/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The same folder for every run and session, under the warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_usagelens/{name}"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in a new shared folder and read back.
 

@@ -7,11 +7,11 @@ or counted twice. ``trigger(availableNow=True)`` processes what has arrived
 in one or more batches and stops, which suits a scheduled refresh.
 
 Re-delivered copies are dropped with a streaming ``dropDuplicates`` on
-``query_id``. Without a watermark its state keeps every id seen, which is
-what exactness across any delay requires; use the RocksDB state store so
-that state lives on executor disks. When copies are known to arrive within
-a bounded delay, pass ``dedup_horizon`` to bound the state by a watermark on
-the ingestion time instead.
+``query_id``. Its state keeps every id seen, which is what exactness across
+any delay requires; use the RocksDB state store so that state lives on
+executor disks. Copies agree in every column, so rows that a job doesn't need
+are filtered out before. Counts that add up across batches are appended by
+each batch and summed when read, so they need no state.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,14 +49,15 @@ def file_stream(
     return reader.load(source_dir)
 
 
-def drop_redelivered(stream: DataFrame, dedup_horizon: str | None = None, time_col: str = "ingested_at") -> DataFrame:
+def drop_redelivered(stream: DataFrame) -> DataFrame:
     """Keep the first row of each ``query_id`` across all batches."""
-    if dedup_horizon is None:
-        return stream.dropDuplicates(["query_id"])
-    ts = F.col(time_col).cast("timestamp")
-    return stream.withColumn("_dedup_ts", ts).withWatermark("_dedup_ts", dedup_horizon).dropDuplicatesWithinWatermark(
-        ["query_id"]
-    ).drop("_dedup_ts")
+    return stream.dropDuplicates(["query_id"])
+
+
+def _run_batches(stream: DataFrame, checkpoint_dir: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand each batch to ``write`` until everything that has arrived is processed."""
+    query = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
+    return run_available(query)
 
 
 def distinct_objects_per_row(stream: DataFrame, cfg: PlanConfig) -> DataFrame:
@@ -101,31 +102,23 @@ def land_access_rows(
     checkpoint_dir: str,
     cfg: PlanConfig = PlanConfig(),
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
-    files_per_date: int = 4,
 ) -> StreamingQuery:
     """Flatten new access files into a start-date partitioned Parquet table, once per query id.
 
-    The rows are those of the access-row step without its time window; the
-    file sink's commit log makes each batch's files visible exactly once.
-    Each batch writes at most ``files_per_date`` files per start date: rows
-    are spread over that many writers per date by a hash of the query id,
-    so a busy day still uses several tasks, and the file count does not grow
-    with the number of shuffle partitions.
+    The rows are those of the access-row step without its time window. A batch
+    replaces its own files only, so a retried batch leaves each row once; its
+    rows are rebalanced over tasks by their number, so a busy day takes many.
     """
-    stream = drop_redelivered(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), dedup_horizon)
-    rows = scope_rows(split_and_filter(flatten_access(exclude_service_users(stream, cfg)), cfg), cfg)
-    rows = rows.withColumn("start_date", F.to_date("query_start_time"))
-    rows = rows.repartition("start_date", F.pmod(F.xxhash64("query_id"), F.lit(files_per_date)))
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("start_date")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return run_available(query)
+    stream = drop_redelivered(exclude_service_users(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), cfg))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = scope_rows(split_and_filter(flatten_access(batch), cfg), cfg)
+        rows = rows.withColumns({"start_date": F.to_date("query_start_time"), "batch_id": F.lit(batch_id)})
+        rows.hint("rebalance", "start_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "start_date", "batch_id"
+        ).parquet(table_dir)
+
+    return _run_batches(stream, checkpoint_dir, write)
 
 
 def read_landed_rows(spark: SparkSession, table_dir: str, cfg: PlanConfig = PlanConfig()) -> DataFrame:
@@ -144,12 +137,9 @@ def land_query_log(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Append each query-log row whose ``query_id`` was never appended before."""
-    stream = drop_redelivered(
-        file_stream(spark, source_dir, schemas.QUERY_LOG, max_files_per_trigger), dedup_horizon, "start_time"
-    )
+    stream = drop_redelivered(file_stream(spark, source_dir, schemas.QUERY_LOG, max_files_per_trigger))
     query = (
         stream.writeStream.format("parquet")
         .option("path", table_dir)
@@ -188,7 +178,6 @@ def object_reads(
     checkpoint_dir: str,
     cfg: PlanConfig = PlanConfig(),
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Running per-object query counts and last use, republished after every batch.
 
@@ -196,7 +185,7 @@ def object_reads(
     streaming count equals the distinct query count; the state holds one
     row per object.
     """
-    stream = drop_redelivered(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), dedup_horizon)
+    stream = drop_redelivered(exclude_service_users(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), cfg))
     agg = distinct_objects_per_row(stream, cfg).groupBy(*IDENTITY).agg(
         F.count(F.lit(1)).cast("bigint").alias("queries"),
         F.max("query_start_time").alias("last_used_at"),
@@ -210,10 +199,9 @@ def ingestion_lag(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Per ingestion date: rows landed, rows later than three hours, and the largest lag in minutes."""
-    stream = drop_redelivered(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), dedup_horizon)
+    stream = drop_redelivered(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger))
     lag_us = F.timestamp_diff("MICROSECOND", F.col("query_start_time"), F.col("ingested_at"))
     agg = (
         stream.select(F.to_date("ingested_at").alias("ingest_date"), lag_us.alias("_lag"))
@@ -236,23 +224,30 @@ def failed_queries_by_warehouse(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Running failed-query counts per warehouse and error code."""
-    stream = drop_redelivered(
-        file_stream(spark, source_dir, schemas.QUERY_LOG, max_files_per_trigger), dedup_horizon, "start_time"
-    )
-    agg = (
-        stream.where(F.col("execution_status").isin(*FAILED_STATUSES))
-        .groupBy("warehouse_name", "error_code")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("failed"),
-            F.collect_set("user_name").alias("_users"),
-            F.max("start_time").alias("last_failure"),
+    """Append each batch's failed queries per warehouse, error code and user; see :func:`read_failed_queries`."""
+    log = file_stream(spark, source_dir, schemas.QUERY_LOG, max_files_per_trigger)
+    failed = drop_redelivered(log.where(F.col("execution_status").isin(*FAILED_STATUSES)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("warehouse_name", "error_code", "user_name").agg(
+            F.count(F.lit(1)).alias("failed"), F.max("start_time").alias("last_failure")
         )
-        .select("warehouse_name", "error_code", "failed", F.size("_users").cast("bigint").alias("users"), "last_failure")
+        counts.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return _run_batches(failed, checkpoint_dir, write)
+
+
+def read_failed_queries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Failed queries, distinct users and last failure per warehouse and error code, so far."""
+    per_user = spark.read.parquet(table_dir).groupBy("warehouse_name", "error_code", "user_name").agg(
+        F.sum("failed").alias("failed"), F.max("last_failure").alias("last_failure")
+    )
+    return per_user.groupBy("warehouse_name", "error_code").agg(
+        F.sum("failed").cast("bigint").alias("failed"),
+        F.count("user_name").cast("bigint").alias("users"),
+        F.max("last_failure").alias("last_failure"),
     )
-    return _start_complete(agg, table_dir, checkpoint_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -265,50 +260,56 @@ def hourly_object_reads(
     checkpoint_dir: str,
     cfg: PlanConfig = PlanConfig(),
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Per object and start hour: on-time and late distinct queries, as a changelog.
+    """Per object and start hour: on-time and late distinct queries, appended by each batch.
 
     A row is on time when it was ingested at most three hours after the end
     of its start hour. The classification is a property of the row, so the
-    counts do not depend on how rows fall into batches. Each batch appends
-    the groups it changed, with their new totals, under its batch id
-    (rewritten if the batch is retried), plus the ingestion time it reached:
-    an hour is final once that time passes the hour's end plus three hours.
+    counts do not depend on how rows fall into batches, and they add up. Each
+    batch also keeps the ingestion time it reached: an hour is final once that
+    time passes the hour's end plus three hours. After the last batch the hours
+    that have become final are published; see :func:`read_final_hours`.
     """
-    stream = drop_redelivered(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), dedup_horizon)
-    rows = distinct_objects_per_row(stream, cfg).withColumn("hour_start", F.date_trunc("hour", "query_start_time"))
-    deadline = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS + 1))
-    on_time = F.col("ingested_at") <= deadline
-    agg = rows.groupBy(*IDENTITY, "hour_start").agg(
-        F.count_if(on_time).cast("bigint").alias("queries"),
-        F.count_if(~on_time).cast("bigint").alias("late_queries"),
-        F.max("ingested_at").alias("_reached"),
-    )
+    stream = drop_redelivered(exclude_service_users(file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger), cfg))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        # Built from date and hour, so that the session's time zone has no part in it.
+        hour = F.to_date("query_start_time").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("query_start_time"))
+        rows = distinct_objects_per_row(batch, cfg).withColumn("hour_start", hour)
+        on_time = F.col("ingested_at") <= _deadline()
+        counts = rows.groupBy(*IDENTITY, "hour_start").agg(
+            F.count_if(on_time).cast("bigint").alias("queries"),
+            F.count_if(~on_time).cast("bigint").alias("late_queries"),
+            F.max("ingested_at").alias("_reached"),
+        )
+        counts.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    query = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return run_available(query)
+    query = _run_batches(stream, checkpoint_dir, write)
+    read_hourly_object_reads(spark, table_dir, only_final=True).write.mode("overwrite").parquet(_final_dir(table_dir))
+    return query
+
+
+def _deadline() -> Column:
+    """The last ingestion time at which a row of ``hour_start`` is on time."""
+    return F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS + 1))
 
 
-def _latest_hourly_values(log: DataFrame) -> DataFrame:
-    """The latest changelog value of each (object, hour) group, and the latest ingestion time it saw."""
-    latest = log.groupBy(*IDENTITY, "hour_start").agg(
-        F.max_by(F.struct("queries", "late_queries"), F.col("batch_id")).alias("_v"),
+def _final_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}-final"
+
+
+def read_final_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The counts of all hours for which no on-time row can still arrive, as published by the last run."""
+    return spark.read.parquet(_final_dir(table_dir))
+
+
+def _hourly_sums(log: DataFrame) -> DataFrame:
+    """The counts of each (object, hour) group over all batches, and the latest ingestion time it saw."""
+    return log.groupBy(*IDENTITY, "hour_start").agg(
+        F.sum("queries").cast("bigint").alias("queries"),
+        F.sum("late_queries").cast("bigint").alias("late_queries"),
         F.max("_reached").alias("_reached"),
     )
-    return latest.select(
-        *IDENTITY, "hour_start", F.col("_v.queries").alias("queries"),
-        F.col("_v.late_queries").alias("late_queries"), "_reached",
-    )
 
 
 def _hourly_log(spark: SparkSession, table_dir: str, compacted_dir: str | None) -> DataFrame:
@@ -335,7 +336,7 @@ def latest_compaction(spark: SparkSession, compacted_dir: str) -> int | None:
 
 
 def compact_hourly_object_reads(spark: SparkSession, table_dir: str, compacted_dir: str) -> int:
-    """Fold the hourly changelog into one latest-value snapshot; returns the last batch id folded in.
+    """Fold the hourly changelog into one snapshot of sums; returns the last batch id folded in.
 
     The snapshot is written under ``compacted_dir/upto=<batch id>``. Readers given
     ``compacted_dir`` read that snapshot plus only the newer changelog batches
@@ -347,7 +348,7 @@ def compact_hourly_object_reads(spark: SparkSession, table_dir: str, compacted_d
     upto = log.agg(F.max("batch_id")).first()[0]
     if upto is None:
         raise ValueError(f"no changelog batches under {table_dir}")
-    current = _latest_hourly_values(log).repartition(*IDENTITY)
+    current = _hourly_sums(log).repartition(*IDENTITY)
     current.write.mode("overwrite").parquet(f"{compacted_dir}/upto={upto}")
     return int(upto)
 
@@ -355,15 +356,14 @@ def compact_hourly_object_reads(spark: SparkSession, table_dir: str, compacted_d
 def read_hourly_object_reads(
     spark: SparkSession, table_dir: str, only_final: bool = False, compacted_dir: str | None = None
 ) -> DataFrame:
-    """Current totals per object and hour: the latest changelog value of each group.
+    """Current totals per object and hour: the sums over all batches.
 
     With ``compacted_dir``, the latest snapshot written by
     ``compact_hourly_object_reads`` replaces the batches it folded in.
     """
     log = _hourly_log(spark, table_dir, compacted_dir)
-    out = _latest_hourly_values(log).drop("_reached")
+    out = _hourly_sums(log).drop("_reached")
     if only_final:
         reached = log.agg(F.max("_reached")).first()[0]
-        deadline = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS + 1))
-        out = out.where(deadline <= F.lit(reached).cast("timestamp_ntz"))
+        out = out.where(_deadline() <= F.lit(reached).cast("timestamp_ntz"))
     return out
