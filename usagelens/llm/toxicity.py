@@ -100,6 +100,7 @@ class ToxicityModel:
 def learn_toxicity(examples: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of ``text`` with label ``toxic`` (0 or 1), about ``TRAINING_TEXTS`` of each.
 
+    Copies of a text are drawn together and count once, so a large group of them doesn't widen the sample.
     Rows with a null text or label teach nothing. Without examples of both
     labels every text gets the share of toxic examples as its score.
     """
@@ -109,7 +110,7 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel:
     if not 0 < toxic < total:
         return ToxicityModel(Lexicon([]), {}, np.zeros(0), toxic / total if total else 0.0)
     drawn = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, toxic).otherwise(total - toxic)) < TRAINING_TEXTS
-    sample = known.where(drawn).toPandas()
+    sample = known.where(drawn).distinct().toPandas()
     texts, labels = sample["text"].tolist(), sample["toxic"].to_numpy()
     lexicon = Lexicon(_terms(texts, labels))
     context = _context(texts, labels, lexicon)
