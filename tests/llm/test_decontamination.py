@@ -69,4 +69,5 @@ def test_index_returns_all_in_reach():
     prints = draw.integers(0, 2**64 - 1, 500, dtype=np.uint64)
     index = HammingIndex(prints)
     for asked in draw.integers(0, 2**64 - 1, 200, dtype=np.uint64):
-        assert index.find(asked).tolist() == np.flatnonzero(np.bitwise_count(prints ^ asked) <= RADIUS).tolist()
+        wanted = np.flatnonzero(np.bitwise_count(prints ^ asked) <= RADIUS).tolist()
+        assert list(index.find(np.array([asked]))) == [(0, at) for at in wanted]

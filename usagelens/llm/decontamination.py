@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 # Fingerprints of two texts at that similarity differ in about 10 of 64 bits; 23 leaves more than four deviations.
 RADIUS = 23
 BLOCK_BITS = 8
+# Pairs of a window and an item that are compared at once.
+PAIRS_AT_ONCE = 1 << 20
 # Items that each pass over the documents looks for; more take further passes.
 ITEMS_AT_ONCE = 20_000
 TABLE_BITS = 22
@@ -44,7 +46,7 @@ class HammingIndex:
     """Finds all fingerprints within ``RADIUS`` bits.
 
     Of eight blocks, one differs in at most RADIUS // 8 bits, so each block's
-    table lists, for every value, the fingerprints that near it.
+    table holds, for every value, a bit for each fingerprint that nears it.
     """
 
     prints: np.ndarray
@@ -52,18 +54,21 @@ class HammingIndex:
     def __post_init__(self):
         values = np.arange(1 << BLOCK_BITS, dtype=np.uint64)
         own = self._blocks(self.prints)
-        near = [np.bitwise_count(values[:, None] ^ b) <= RADIUS // len(own) for b in own]
-        self._tables = [[np.flatnonzero(row) for row in table] for table in near]
+        self._tables = [np.packbits(np.bitwise_count(values[:, None] ^ b) <= RADIUS // len(own), axis=1) for b in own]
 
     @staticmethod
     def _blocks(prints: np.ndarray) -> list[np.ndarray]:
         return [(prints >> np.uint64(at)) & np.uint64((1 << BLOCK_BITS) - 1) for at in range(0, 64, BLOCK_BITS)]
 
-    def find(self, fingerprint: np.uint64) -> np.ndarray:
-        """Positions of the fingerprints in reach."""
-        parts = [table[int(b)] for table, b in zip(self._tables, self._blocks(fingerprint))]
-        met = np.unique(np.concatenate(parts))
-        return met[np.bitwise_count(self.prints[met] ^ fingerprint) <= RADIUS]
+    def find(self, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each position in ``wanted`` with the position of a fingerprint in its reach, in order."""
+        step = max(1, PAIRS_AT_ONCE // len(self.prints))
+        for low in range(0, len(wanted), step):
+            some = wanted[low : low + step]
+            met = np.bitwise_or.reduce([table[b] for table, b in zip(self._tables, self._blocks(some))])
+            row, at = np.nonzero(np.unpackbits(met, axis=1, count=len(self.prints)))
+            near = np.bitwise_count(self.prints[at] ^ some[row]) <= RADIUS
+            yield from zip((row[near] + low).tolist(), at[near].tolist())
 
 
 class Benchmark:
@@ -95,13 +100,12 @@ class Benchmark:
             if not len(starts):
                 continue
             sums = _bit_sums(shingles) if sums is None else sums
-            for start, fingerprint in zip(starts.tolist(), window_prints(sums, starts, n)):
-                for at in index.find(fingerprint):
-                    item_id, wanted = items[at]
-                    common = (wanted & Counter(shingles[start : start + n].tolist())).total()
-                    similarity = common / (2 * n - common)
-                    if similarity >= SIMILARITY and similarity > best.get(item_id, (0,))[0]:
-                        best[item_id] = similarity, start, n + SHINGLE - 1
+            for window, at in index.find(window_prints(sums, starts, n)):
+                (item_id, wanted), start = items[at], int(starts[window])
+                common = (wanted & Counter(shingles[start : start + n].tolist())).total()
+                similarity = common / (2 * n - common)
+                if similarity >= SIMILARITY and similarity > best.get(item_id, (0,))[0]:
+                    best[item_id] = similarity, start, n + SHINGLE - 1
         for item_id, found in best.items():
             yield item_id, *found
 
@@ -139,7 +143,7 @@ def _search(benchmark: Benchmark) -> Callable[[str], Column]:
     def search(texts: pa.Array) -> pa.Array:
         return _found(texts, benchmark)
 
-    return search
+    return search.asNondeterministic()  # else the optimizer copies the search into filters and runs it twice
 
 
 def _found(texts: pa.Array, benchmark: Benchmark) -> pa.Array:
