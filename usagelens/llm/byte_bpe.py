@@ -7,6 +7,7 @@ remembered; a text in which a space meets other white space is encoded whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -18,6 +19,9 @@ KEPT_WORDS = 350_000
 FREQUENT_IDS = 3
 ID_BYTES = 4
 
+# The tokenizer parts a word of letters from a full stop or comma after it, so both have ids of their own.
+_MARKED = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]").fullmatch
+
 _encoders: dict[int, ByteBpe] = {}
 
 
@@ -30,6 +34,7 @@ class ByteBpe:
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self._marks = dict(zip(".,", self._whole([".", ","])))
         self._known: dict[str, bytes | None] = {}
 
     @classmethod
@@ -64,8 +69,11 @@ class ByteBpe:
         # After a space, an empty word or one that starts with white space has no ids of its own.
         loose = {word for word in words if not word or word[0].isspace()}
         self._known.update(dict.fromkeys(loose))
-        if plain := list(words - loose):
+        marked = set(filter(_MARKED, words))
+        plain = (words - loose - marked) | {word[:-1] for word in marked}.difference(self._known)
+        if plain := list(plain):
             ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
             cuts = (np.flatnonzero(self._opens_word[ids]) * ID_BYTES).tolist()
             raw = ids.tobytes()
             self._known.update(zip(plain, (raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)]))))
+        self._known.update((word, self._known[word[:-1]] + self._marks[word[-1]]) for word in marked)
