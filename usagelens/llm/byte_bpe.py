@@ -8,19 +8,26 @@ remembered; a text in which a space meets other white space is encoded whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import compress
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered by each Python worker, about 200 bytes each. When there are more, only words of
 # few ids stay, which are the frequent ones.
-KEPT_WORDS = 350_000
+KEPT_WORDS = 600_000
 FREQUENT_IDS = 3
 ID_BYTES = 4
 
-# The tokenizer parts a word of letters from a full stop or comma after it, so both have ids of their own.
-_MARKED = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]").fullmatch
+# The tokenizer parts runs of letters from what stands between them, so each run has ids of its own. An
+# apostrophe can belong to the letters after it, and neighbouring line breaks depend on what follows them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_DIVISIBLE = re.compile(rf"[{_LETTERS}](?:[{_LETTERS}!-&(-~]|\n(?!\n))*").fullmatch
+_RUNS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+").findall
+# Words that the tokenizer gets as one text; it is slower on very long ones.
+JOINED_WORDS = 200
 
 _encoders: dict[int, ByteBpe] = {}
 
@@ -34,8 +41,9 @@ class ByteBpe:
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self._marks = dict(zip(".,", self._whole([".", ","])))
-        self._known: dict[str, bytes | None] = {}
+        self._line_break = np.frombuffer(self._whole(["\n"])[0], "<u4")[0]
+        self._known: dict[str, bytes | None] = {}  # ids of words after a space
+        self._inner: dict[str, bytes] = {}  # ids of runs inside words
 
     @classmethod
     def shared(cls, definition: str) -> ByteBpe:
@@ -49,17 +57,25 @@ class ByteBpe:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         texts = list(texts)
         split = [text.split(" ") for text in texts]
+        firsts = self._whole([words[0] for words in split])
+        self._forget()
+        found = [list(map(self._known.get, words)) for words in split]
+        gaps = [list(compress(range(1, len(ids)), map(not_, ids[1:]))) for ids in found]
+        self._learn({words[i] for words, missing in zip(split, gaps) for i in missing})
+        out = []
+        for text, words, first, ids, missing in zip(texts, split, firsts, found, gaps):
+            ids[0] = first
+            for i in missing:
+                ids[i] = self._known[words[i]]
+            out.append(self._whole([text])[0] if None in ids else b"".join(ids))
+        return out
+
+    def _forget(self) -> None:
         if len(self._known) > KEPT_WORDS:
             short = {word: ids for word, ids in self._known.items() if len(ids or b"") <= FREQUENT_IDS * ID_BYTES}
             self._known = short if len(short) < KEPT_WORDS // 2 else {}
-        self._learn(set().union(*(words[1:] for words in split)).difference(self._known))
-        known, out = self._known, []
-        for text, words, first in zip(texts, split, self._whole([words[0] for words in split])):
-            try:
-                out.append(first + b"".join(map(known.__getitem__, words[1:])))
-            except TypeError:
-                out += self._whole([text])
-        return out
+        if len(self._inner) > KEPT_WORDS // 2:
+            self._inner = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -69,11 +85,23 @@ class ByteBpe:
         # After a space, an empty word or one that starts with white space has no ids of its own.
         loose = {word for word in words if not word or word[0].isspace()}
         self._known.update(dict.fromkeys(loose))
-        marked = set(filter(_MARKED, words))
-        plain = (words - loose - marked) | {word[:-1] for word in marked}.difference(self._known)
-        if plain := list(plain):
-            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = (np.flatnonzero(self._opens_word[ids]) * ID_BYTES).tolist()
-            raw = ids.tobytes()
-            self._known.update(zip(plain, (raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)]))))
-        self._known.update((word, self._known[word[:-1]] + self._marks[word[-1]]) for word in marked)
+        runs = {word: _RUNS(word) for word in words if not word.isalpha() and _DIVISIBLE(word)}
+        whole = words.difference(loose, runs) | {first for first, *_ in runs.values()}.difference(self._known)
+        self._known.update(self._joined(list(whole), " "))
+        inner = {run for _, *rest in runs.values() for run in rest}.difference(self._inner)
+        signs = [run for run in inner if not run[0].isalpha()]
+        self._inner.update(zip(signs, self._whole(signs)))
+        self._inner.update(self._joined(list(inner.difference(signs)), "\n"))
+        for word, (first, *rest) in runs.items():
+            if rest:
+                self._known[word] = self._known[first] + b"".join(map(self._inner.__getitem__, rest))
+
+    def _joined(self, words: list[str], gap: str) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids after ``gap``, a space (part of the word's first id) or a line break (left out)."""
+        groups = [words[low : low + JOINED_WORDS] for low in range(0, len(words), JOINED_WORDS)]
+        for group, raw in zip(groups, self._whole([gap + gap.join(group) for group in groups])):
+            ids = np.frombuffer(raw, "<u4")
+            opens = self._opens_word[ids] if gap == " " else ids == self._line_break
+            cuts = (np.flatnonzero(opens) * ID_BYTES).tolist()
+            skip = 0 if gap == " " else ID_BYTES
+            yield from zip(group, [raw[a + skip : b] for a, b in zip(cuts, [*cuts[1:], len(raw)])], strict=True)
