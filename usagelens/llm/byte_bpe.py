@@ -15,9 +15,10 @@ from operator import not_
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered by each Python worker, about 200 bytes each. When there are more, only words of
+# Words, and runs inside words, remembered by each Python worker, about 200 bytes each. When there are more, only words of
 # few ids stay, which are the frequent ones.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
+KEPT_RUNS = 50_000
 FREQUENT_IDS = 3
 ID_BYTES = 4
 
@@ -74,7 +75,7 @@ class ByteBpe:
         if len(self._known) > KEPT_WORDS:
             short = {word: ids for word, ids in self._known.items() if len(ids or b"") <= FREQUENT_IDS * ID_BYTES}
             self._known = short if len(short) < KEPT_WORDS // 2 else {}
-        if len(self._inner) > KEPT_WORDS // 2:
+        if len(self._inner) > KEPT_RUNS:
             self._inner = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
