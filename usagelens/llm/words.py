@@ -21,21 +21,27 @@ WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+KEPT_POWERS = BLOCK_BYTES + 1
 _CODES = np.random.default_rng(20240131).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _powers: dict[str, np.ndarray] = {}
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers.get("up", ())) < n:
-        size = 1 << max(10, (n - 1).bit_length())
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64; kept for blocks of the usual size."""
+    if n > KEPT_POWERS:
+        return _steps(_BASE, n), _steps(_INVERSE, n)
+    if not _powers:
+        _powers.update(up=_steps(_BASE, KEPT_POWERS), down=_steps(_INVERSE, KEPT_POWERS))
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def _steps(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole word."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
