@@ -48,7 +48,7 @@ class ByteBpe:
 
     @classmethod
     def shared(cls, definition: str) -> ByteBpe:
-        """The worker's encoder for this definition, with the words it knows from earlier tasks."""
+        """The worker's encoder for this definition; a task calls ``forget`` when it is done."""
         key = hash(definition)
         if key not in _encoders:
             _encoders.clear()
@@ -59,7 +59,7 @@ class ByteBpe:
         texts = list(texts)
         split = [text.split(" ") for text in texts]
         firsts = self._whole([words[0] for words in split])
-        self._forget()
+        self._make_room()
         found = [list(map(self._known.get, words)) for words in split]
         gaps = [list(compress(range(1, len(ids)), map(not_, ids[1:]))) for ids in found]
         self._learn({words[i] for words, missing in zip(split, gaps) for i in missing})
@@ -71,7 +71,11 @@ class ByteBpe:
             out.append(self._whole([text])[0] if None in ids else b"".join(ids))
         return out
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all words, for what the worker does next."""
+        self._known, self._inner = {}, {}
+
+    def _make_room(self) -> None:
         if len(self._known) > KEPT_WORDS:
             short = {word: ids for word, ids in self._known.items() if len(ids or b"") <= FREQUENT_IDS * ID_BYTES}
             self._known = short if len(short) < KEPT_WORDS // 2 else {}

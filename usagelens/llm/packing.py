@@ -43,6 +43,7 @@ def token_lengths(documents: DataFrame, tokenizer: str) -> DataFrame:
                 ids = encoder.encode(some.column(1).fill_null("").to_pylist())
                 sizes = pa.array([len(x) // ID_BYTES for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([some.column(0), sizes], names=["doc_id", "n_tokens"])
+        encoder.forget()
 
     return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
 

@@ -140,6 +140,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             size += sum(map(len, encoded)) // 4
             if size >= FILE_IDS:
                 yield close()
+    encoder.forget()
     if doc_ids:
         yield close()
 
