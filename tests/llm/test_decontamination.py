@@ -20,10 +20,10 @@ def shingles(text):
 
 def plain(text, item):
     wanted, own = shingles(item), shingles(text)
-    n, best = len(wanted), 0.0
+    n, best = min(len(wanted), len(own)), 0.0
     for i in range(len(own) - n + 1 if n else 0):
         common = (Counter(wanted) & Counter(own[i : i + n])).total()
-        best = max(best, common / (2 * n - common))
+        best = max(best, common / (len(wanted) + n - common))
     return best
 
 
@@ -39,6 +39,9 @@ def test_planted_items_are_found_and_clean_texts_stay(spark):
         passage = " ".join(words)
         passage = passage.upper().replace(" ", ", ") if i % 3 == 0 else passage
         texts.append(" ".join(prose(draw, 50)) + " (" + passage + ") " + " ".join(prose(draw, draw.choice([0, 200]))))
+    for i in range(120):
+        words = items[i % 40][1].split()
+        texts.append(" ".join(words[i // 40 % 2 : len(words) - draw.randrange(1, 8)]))
     texts.append(" ".join(prose(draw, 30_000)) + " " + items[5][1])
     df = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -54,6 +57,14 @@ def test_planted_items_are_found_and_clean_texts_stay(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in got}
 
 
+def test_item_without_its_last_word_is_found(spark):
+    words = prose(random.Random(7), 40)
+    df = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[:30]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(3, " ".join(words))], "item_id long, text string")
+    assert [tuple(r) for r in find_benchmark_items(df, benchmark).collect()] == [(1, 3, 35 / 36, 0, 39)]
+    assert [r.doc_id for r in drop_contaminated(df, benchmark).collect()] == [2]
+
+
 def test_several_passes_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
     words = [" ".join(prose(random.Random(i), 12)) for i in range(5)]

@@ -1,6 +1,7 @@
 """Benchmark decontamination: find documents that contain a benchmark item, whole or nearly.
 
-Windows as long as the items slide over each document. A window's SimHash is
+Windows as long as the items slide over each document; a document shorter than
+an item is one window, so an item that lost a few words is found too. A window's SimHash is
 looked up in an index over blocks of the items' fingerprints, which returns
 every item within a bit distance; the similarity of the two shingle lists, each
 shingle weighted by how often it occurs, then decides. Only windows that share
@@ -94,18 +95,19 @@ class Benchmark:
         if not len(shingles):
             return
         for n, (index, items) in self.sizes.items():
-            if n > len(shingles) or shared[-1] < SIMILARITY * n:
+            if shared[-1] < SIMILARITY * n:
                 continue
-            starts = np.flatnonzero(shared[n:] - shared[:-n] >= SIMILARITY * n)
+            size = min(n, len(shingles))
+            starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILARITY * n)
             if not len(starts):
                 continue
             sums = _bit_sums(shingles) if sums is None else sums
-            for window, at in index.find(window_prints(sums, starts, n)):
+            for window, at in index.find(window_prints(sums, starts, size)):
                 (item_id, wanted), start = items[at], int(starts[window])
-                common = (wanted & Counter(shingles[start : start + n].tolist())).total()
-                similarity = common / (2 * n - common)
+                common = (wanted & Counter(shingles[start : start + size].tolist())).total()
+                similarity = common / (n + size - common)
                 if similarity >= SIMILARITY and similarity > best.get(item_id, (0,))[0]:
-                    best[item_id] = similarity, start, n + SHINGLE - 1
+                    best[item_id] = similarity, start, size + SHINGLE - 1
         for item_id, found in best.items():
             yield item_id, *found
 
@@ -115,7 +117,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     ``benchmark`` has ``item_id`` and ``text``. Items with fewer than five words
     (or a null text) have no shingle and are never found; neither is anything in
-    null, empty or shorter documents. Repeated items and documents give a row each.
+    documents that short. Repeated items and documents give a row each.
     """
     found = documents.select("doc_id", _leaks(benchmark).alias("found"))
     return found.select("doc_id", F.explode("found").alias("item")).select("doc_id", "item.*")
