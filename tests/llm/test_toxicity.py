@@ -2,7 +2,7 @@
 
 import random
 
-from usagelens.llm.toxicity import Lexicon, learn_toxicity, score_toxicity
+from usagelens.llm.toxicity import LIKELY, SURE, Lexicon, learn_toxicity, score_toxicity
 
 PLAIN = "sun tree river stone cloud bread table window music garden seven walk drink quiet yellow paper".split()
 BAD = ["rotter", "blighter", "nincompoop"]
@@ -25,7 +25,9 @@ def test_lexicon_finds_what_edit_distance_finds():
         word = "".join(draw.choice("abcd") for _ in range(draw.randrange(0, 9)))
         starts = [word[1:n] for n in range(1, len(word) + 1)]
         near = [t for t in terms if len(t) >= 6 and t[0] == word[:1] and min(distance(t[1:], start) for start in starts) <= 1]
-        assert lexicon.find(word) == (bool(near) or any(word.startswith(t) for t in terms))
+        sure = bool(near) or any(word.startswith(t) for t in terms)
+        likely = word and any(distance(t, word) <= 1 for t in terms)
+        assert lexicon.find(word) == (SURE if sure else LIKELY if likely else 0)
 
 
 def sentence(draw, n):
@@ -60,6 +62,17 @@ def test_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in got.values())
 
 
+def test_misspelt_short_terms_and_first_letters(spark):
+    draw = random.Random(3)
+    text = lambda *terms: " ".join(sentence(draw, 15) + list(terms) + sentence(draw, 15))
+    known = [(text(draw.choice(["oafy", "dolts", "blighter"])), 1) for _ in range(150)] + [(text(), 0) for _ in range(600)]
+    known += [(text("colts"), 0) for _ in range(5)]
+    model = learn_toxicity(spark.createDataFrame(known, "text string, toxic int"))
+    assert model.lexicon.terms == ["blighter", "dolts", "oafy"]
+    assert all(model.score(text(term)) >= 0.5 for term in ("oafy", "oaxy", "dxlts", "xolts", "dolt", "xlighter", "lighter"))
+    assert all(model.score(text(word)) < 0.5 for word in ("oak", "doll", "lighten", "sun", "colts"))
+
+
 def test_one_label_or_none(spark):
     df = spark.createDataFrame([(1, "sun"), (2, None)], "doc_id long, text string")
     for known, score in (([("a", 1)], 1.0), ([("a", 0)], 0.0), ([], 0.0)):

@@ -3,7 +3,8 @@
 The lexicon is learned: word beginnings that occur far more often in texts labelled
 toxic, so that a term also covers its inflected forms.
 Its trie is walked together with a Levenshtein automaton for each distinct word
-of the texts, so one edit in a term doesn't hide it. The words around a hit and
+of the texts, so one edit in a term doesn't hide it. Where an edit often makes
+another word, the hit counts apart, as one that may be chance. The words around a hit and
 quotation marks then tell abuse from a text that only quotes the term, and a
 logistic model turns the sums into a score.
 """
@@ -31,9 +32,11 @@ TERM_LIFT = 20
 STEM_LETTERS = 4
 SAME_TERM = 0.9
 CONTEXT_WORDS = 4
-# Terms shorter than this must match exactly; one edit of a short word often is another word.
-# The first letter must be right in any case.
+# A word in so many texts that aren't toxic is no misspelling, unless it marks toxic texts as terms do.
+USUAL_TEXTS = 3
+# One edit of a shorter term, or of any term's first letter, often is another word: such a hit is only likely.
 EDITED_LENGTH = 6
+SURE, LIKELY = 1, 2
 KEPT_WORDS = 300_000
 
 WORD = re.compile(r"[^\W_]+")
@@ -42,11 +45,12 @@ _QUOTES = set("\"“”„«»‘’'`")
 
 @dataclass
 class Lexicon:
-    """A trie of terms, searched for words that begin with one, also with one edit (insert, delete or replace a letter)."""
+    """A trie of terms, searched for words that have one, also with one edit (insert, delete or replace a letter)."""
 
     terms: list[str]
+    usual: set[str] = field(default_factory=set)  # words that only look like misspelt terms
     root: dict = field(default_factory=dict)
-    _known: dict[str, bool] = field(default_factory=dict)
+    _known: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         for term in self.terms:
@@ -55,33 +59,41 @@ class Lexicon:
                 node = node.setdefault(letter, {})
             node[""] = term
 
-    def find(self, word: str) -> bool:
-        """Whether the word begins with a term, give or take one edit."""
+    def find(self, word: str) -> int:
+        """``SURE`` if the word begins with a term, give or take one edit after the first letter of a long one.
+
+        ``LIKELY`` if the whole word is one edit away from any term and isn't a usual one, else 0.
+        """
         if word not in self._known:
             if len(self._known) > KEPT_WORDS:
                 self._known.clear()
-            self._known[word] = self._walk(word)
+            found = self._walk(word)
+            self._known[word] = 0 if found == LIKELY and word in self.usual else found
         return self._known[word]
 
-    def _walk(self, word: str) -> bool:
-        first = self.root.get(word[:1])
-        # States are (trie node, letters read, edits made): the automaton's and the trie's steps together.
-        states = [(first, 1, 0)] if first and word else []
+    def _walk(self, word: str) -> int:
+        found = 0
+        # States are (trie node, letters read, what an edit so far allows): the automaton's and the trie's steps together.
+        states = [(self.root, 0, 0)] if word else []
         while states:
-            node, at, edits = states.pop()
-            if "" in node and (edits == 0 or len(node[""]) >= EDITED_LENGTH):
-                return True
+            node, at, edited = states.pop()
+            if "" in node:
+                if not edited or (edited == SURE and len(node[""]) >= EDITED_LENGTH):
+                    return SURE
+                if at == len(word):
+                    found = LIKELY
             if at < len(word) and word[at] in node:
-                states.append((node[word[at]], at + 1, edits))
-            if edits == 0:
+                states.append((node[word[at]], at + 1, edited))
+            if not edited:
+                edit = SURE if at else LIKELY
                 if at < len(word):
-                    states.append((node, at + 1, 1))
+                    states.append((node, at + 1, edit))
                 for letter, child in node.items():
                     if letter:
-                        states.append((child, at, 1))
+                        states.append((child, at, edit))
                         if at < len(word) and letter != word[at]:
-                            states.append((child, at + 1, 1))
-        return False
+                            states.append((child, at + 1, edit))
+        return found
 
 
 @dataclass
@@ -112,10 +124,10 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel:
     drawn = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, toxic).otherwise(total - toxic)) < TRAINING_TEXTS
     sample = known.where(drawn).distinct().toPandas()
     texts, labels = sample["text"].tolist(), sample["toxic"].to_numpy()
-    lexicon = Lexicon(_terms(texts, labels))
+    terms = _terms(texts, labels)
+    lexicon = Lexicon(terms, _usual(texts, labels, Lexicon(terms)))
     context = _context(texts, labels, lexicon)
-    x = np.array([_features(text, lexicon, context) for text in texts])
-    return ToxicityModel(lexicon, context, _fit(x, labels, toxic / total), toxic / total)
+    return ToxicityModel(lexicon, context, _learn_weights(texts, labels, lexicon, context, toxic / total), toxic / total)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,27 +158,36 @@ def _terms(texts: list[str], labels: np.ndarray) -> list[str]:
     return sorted(terms)
 
 
+def _usual(texts: list[str], labels: np.ndarray, lexicon: Lexicon) -> set[str]:
+    """Words one edit away from a term that other texts use as well."""
+    other, toxic = found = (Counter(), Counter())
+    for text, label in zip(texts, labels.tolist()):
+        found[label].update(word for word in set(WORD.findall(text.lower())) if lexicon.find(word) == LIKELY)
+    odds = TERM_LIFT * labels.sum() / (len(labels) - labels.sum())
+    return {word for word, n in other.items() if n >= USUAL_TEXTS and toxic[word] < odds * n}
+
+
 def _stems(words: set[str]) -> set[str]:
     return {word[:n] for word in words for n in range(STEM_LETTERS, len(word) + 1)}
 
 
-def _hits(text: str, lexicon: Lexicon) -> Iterator[tuple[list[str], bool]]:
-    """For each term in the text, the words around it and whether it stands in quotation marks."""
+def _hits(text: str, lexicon: Lexicon) -> Iterator[tuple[list[str], bool, bool]]:
+    """For each term in the text, the words around it, whether it stands in quotation marks, and whether it is sure."""
     lower = text.lower()
     words = WORD.findall(lower)
-    if terms := {word for word in set(words) if lexicon.find(word)}:
+    if terms := {word: found for word in set(words) if (found := lexicon.find(word))}:
         for i, match in enumerate(WORD.finditer(lower)):
             if words[i] in terms:
                 around = words[max(0, i - CONTEXT_WORDS) : i] + words[i + 1 : i + 1 + CONTEXT_WORDS]
                 start, end = match.span()
-                yield around, bool(_QUOTES & {*lower[max(0, start - 1) : start], *lower[end : end + 1]})
+                yield around, bool(_QUOTES & {*lower[max(0, start - 1) : start], *lower[end : end + 1]}), terms[words[i]] == SURE
 
 
 def _context(texts: list[str], labels: np.ndarray, lexicon: Lexicon) -> dict[str, float]:
     """Log-odds of abuse for words near terms, drawn to zero for rare ones."""
     near = (Counter(), Counter())
     for text, label in zip(texts, labels.tolist()):
-        near[label].update({word for around, _ in _hits(text, lexicon) for word in around})
+        near[label].update({word for around, _, sure in _hits(text, lexicon) if sure for word in around})
     hits = [sum(counts.values()) + 1 for counts in near]
     return {
         word: log((near[1][word] + 5) / (hits[1] + 5)) - log((near[0][word] + 5 * hits[0] / hits[1]) / (hits[0] + 5))
@@ -174,21 +195,45 @@ def _context(texts: list[str], labels: np.ndarray, lexicon: Lexicon) -> dict[str
     } if near[0] else {}
 
 
-def _features(text: str, lexicon: Lexicon, context: dict[str, float]) -> np.ndarray:
-    """Constant, any term outside quotation marks, their number, quoted terms, and how the surroundings lean."""
-    hits = list(_hits(text, lexicon))
+def _features(text: str, lexicon: Lexicon, context: dict[str, float], misspelt: bool = False) -> np.ndarray:
+    """Constant, then the sums over sure and over likely terms; all are likely ones if the text is taken as ``misspelt``."""
+    sure, likely = [], []
+    for around, quoted, exact in _hits(text, lexicon):
+        (sure if exact and not misspelt else likely).append((around, quoted))
+    return np.array([1.0, *_sums(sure, context), *_sums(likely, context)])
+
+
+def _sums(hits: list[tuple[list[str], bool]], context: dict[str, float]) -> tuple[float, ...]:
+    """Any term outside quotation marks, their number, quoted terms, and how the surroundings lean."""
     free = [around for around, quoted in hits if not quoted]
     lean = [sum(context.get(word, 0.0) for word in around) / max(1, len(around)) for around in free]
-    return np.array([1.0, bool(free), log(1 + len(free)), log(1 + len(hits) - len(free)), sum(lean) / max(1, len(lean))])
+    return bool(free), log(1 + len(free)), log(1 + len(hits) - len(free)), sum(lean) / max(1, len(lean))
 
 
-def _fit(x: np.ndarray, labels: np.ndarray, base_rate: float) -> np.ndarray:
-    """Logistic regression by Newton steps with a small penalty, on texts weighted back to the real share of toxic ones."""
+def _learn_weights(texts: list[str], labels: np.ndarray, lexicon: Lexicon, context: dict[str, float], base_rate: float) -> np.ndarray:
+    """Weights of the constant and sure terms, then of likely terms given those.
+
+    Labelled texts have few misspelt terms, and would only show how often likely ones are chance.
+    So the second step learns from each text as it stands and as if its terms were misspelt.
+    """
+    plain, misspelt = (np.array([_features(text, lexicon, context, how) for text in texts]) for how in (False, True))
+    n = 1 + plain.shape[1] // 2
+    sure = _fit(plain[:, :n], labels, base_rate, [1e-3] + [0.1] * (n - 1))
+    both = np.concatenate([plain, misspelt])
+    likely = _fit(both[:, n:], np.tile(labels, 2), base_rate, [0.1] * (n - 1), both[:, :n] @ sure)
+    return np.concatenate([sure, likely])
+
+
+def _fit(x: np.ndarray, labels: np.ndarray, base_rate: float, penalties: list[float], known: np.ndarray | float = 0.0) -> np.ndarray:
+    """Logistic regression by Newton steps with a small penalty, on texts weighted back to the real share of toxic ones.
+
+    ``known`` is what other weights already add to each text's sum.
+    """
     share = labels.mean()
     importance = np.where(labels == 1, base_rate / share, (1 - base_rate) / (1 - share))
-    weights, penalty = np.zeros(x.shape[1]), np.diag([1e-3] + [0.1] * (x.shape[1] - 1))
+    weights, penalty = np.zeros(x.shape[1]), np.diag(penalties)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ weights + known, -30, 30)))
         slope = x.T @ (importance * (labels - p)) - penalty @ weights
         curve = (x * (importance * p * (1 - p))[:, None]).T @ x + penalty
         step = np.linalg.solve(curve, slope)
