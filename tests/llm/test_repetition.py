@@ -41,5 +41,14 @@ def test_repeated_passage_and_lines_are_rejected(spark):
     assert {r.doc_id: r.kept for r in repetition_rules(df).collect()} == {0: True, 1: False, 2: False}
 
 
+def test_block_without_any_text(spark):
+    schema = "doc_id long, text string"
+    long = " ".join(map(str, range(200_000)))
+    for texts in ([None, ""], [long, ""], [long, None, "a"]):
+        df = spark.createDataFrame(list(enumerate(texts)), schema).coalesce(1)
+        got = {r.doc_id: (tuple(r)[1:7], r.kept) for r in repetition_rules(df).collect()}
+        assert got == {i: (plain(t), t == long) for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert repetition_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -80,7 +80,7 @@ def _rules(b: Block) -> list[np.ndarray]:
 
     line_start = np.unique(np.concatenate([b.bounds[:-1], np.flatnonzero(b.data == 10) + 1]))
     line_start = line_start[line_start < len(b.data)]
-    line_end = np.append(line_start[1:], len(b.data))
+    line_end = np.append(line_start[1:], len(b.data))[: len(line_start)]
     line_end -= b.data[line_end - 1] == 10
     line_text = np.searchsorted(b.bounds, line_start, "right") - 1
     full = chars[line_end] > chars[line_start]
