@@ -9,6 +9,7 @@ the tokenizer. Words repeat, so each worker remembers their counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import log
 
@@ -21,31 +22,43 @@ GAP = "▁"  # stands for the space before a word
 UNKNOWN_PENALTY = 10.0  # a character without a piece scores so much less than the worst piece
 KEPT_WORDS = 700_000
 
-Vocabulary = list[tuple[str, float]]
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The pieces that text can match, with log-probabilities.
+
+    With ``byte_pieces``, a character without a piece takes one for each of its bytes.
+    """
+
+    pieces: list[tuple[str, float]]
+    byte_pieces: bool = False
 
-def ranked_vocabulary(model_file: str) -> Vocabulary:
-    """The pieces of a sentencepiece file with log-probabilities.
+
+def ranked_vocabulary(model: bytes) -> Vocabulary:
+    """The ordinary pieces of a sentencepiece file's content with log-probabilities.
 
     Scores of a merge-based file are ranks, so the probabilities follow Zipf's
-    law: the piece of rank r has a share in proportion to 1 / r.
+    law: the piece of rank r has a share in proportion to 1 / r. Control,
+    unknown and byte pieces stand for no text, so text never matches their names.
     """
-    model = SentencePieceProcessor(model_file=model_file)
-    ranks = [(model.id_to_piece(i), 1 - model.get_score(i)) for i in range(model.get_piece_size())]
+    file = SentencePieceProcessor(model_proto=model)
+    ids = range(file.get_piece_size())
+    plain = [i for i in ids if not (file.is_control(i) or file.is_unknown(i) or file.is_byte(i) or file.is_unused(i))]
+    ranks = [(file.id_to_piece(i), 1 - file.get_score(i)) for i in plain]
     total = log(sum(1 / rank for _, rank in ranks))
-    return [(piece, -log(rank) - total) for piece, rank in ranks]
+    return Vocabulary([(piece, -log(rank) - total) for piece, rank in ranks], any(map(file.is_byte, ids)))
 
 
 class PieceCounter:
-    """Counts the pieces of the best segmentation; an unknown run counts its bytes if the vocabulary has byte pieces."""
+    """Counts the pieces of the best segmentation."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._pieces = ahocorasick.Automaton()
-        for piece, score in vocabulary:
+        for piece, score in vocabulary.pieces:
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
-        self._unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        self._bytes = all(f"<0x{byte:02X}>" in self._pieces for byte in range(256))
+        self._unknown = min(score for _, score in vocabulary.pieces) - UNKNOWN_PENALTY
+        self._bytes = vocabulary.byte_pieces
         self._known: dict[str, int] = {}
 
     def count(self, text: str) -> int:
@@ -86,7 +99,10 @@ class PieceCounter:
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Columns ``doc_id`` and ``n_tokens`` for each row; null and empty texts have none."""
+    """Columns ``doc_id`` and ``n_tokens`` for each row, repeated ones included.
+
+    Null and empty texts have no tokens; other columns play no part.
+    """
     return documents.select("doc_id", "text").mapInArrow(partial(_count, vocabulary=vocabulary), "doc_id long, n_tokens long")
 
 
