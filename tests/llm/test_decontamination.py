@@ -13,12 +13,18 @@ def prose(draw, n):
     return [f"{draw.choice('bcdfg')}{draw.choice('aeiou')}{draw.randrange(400)}" for _ in range(n)]
 
 
+def split(text):
+    return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.lower()).split()
+
+
 def shingles(text):
-    words = "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.lower()).split()
+    words = split(text)
     return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
 
 
 def plain(text, item):
+    if 0 < len(split(item)) < 5:
+        return float(f" {' '.join(split(item))} " in f" {' '.join(split(text))} ")
     wanted, own = shingles(item), shingles(text)
     n, best = min(len(wanted), len(own)), 0.0
     for i in range(len(own) - n + 1 if n else 0):
@@ -32,6 +38,7 @@ def test_planted_items_are_found_and_clean_texts_stay(spark):
     items = [(i, " ".join(prose(draw, draw.randrange(8, 70)))) for i in range(40)]
     items += [(100, None), (101, ""), (102, "too short to tell"), (0, items[0][1]), (103, "one two one two one two one two one two")]
     texts = [" ".join(prose(draw, draw.randrange(1, 300))) for _ in range(60)] + [None, "", "x"]
+    texts += ["Too short, to tell!", "it is too short to tell", "too short to", "short to tell too"]
     for i in range(80):
         words = items[i % 40][1].split()
         for _ in range(i // 40 * draw.randrange(3)):
@@ -70,7 +77,9 @@ def test_several_passes_and_empty_tables(spark, monkeypatch):
     words = [" ".join(prose(random.Random(i), 12)) for i in range(5)]
     df = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
     items = df.withColumnRenamed("doc_id", "item_id")
-    assert {(r.doc_id, r.item_id) for r in find_benchmark_items(df, items).collect()} == {(i, i) for i in range(5)}
+    items = items.union(items)
+    assert sorted((r.doc_id, r.item_id) for r in find_benchmark_items(df, items).collect()) == [(i, i) for i in range(5)]
+    assert drop_contaminated(df, items.where("item_id <> 3")).collect() == [(3, words[3])]
     assert find_benchmark_items(df, items.limit(0)).count() == 0
     assert find_benchmark_items(df.limit(0), items).count() == 0
 

@@ -6,7 +6,8 @@ looked up in an index over blocks of the items' fingerprints, which returns
 every item within a bit distance; the similarity of the two shingle lists, each
 shingle weighted by how often it occurs, then decides. Only windows that share
 enough shingles with the benchmark as a whole can reach that similarity, so no
-others are fingerprinted.
+others are fingerprinted. An item too short for a shingle is found where all its
+words stand in a row.
 
 Words are compared in lower case (A-Z) and without ASCII punctuation.
 """
@@ -16,12 +17,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .words import block, blocks, window_hashes
 
 SHINGLE = 5
@@ -77,23 +80,35 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.seen = np.zeros(1 << TABLE_BITS, bool)
+        self.phrases: dict[int, dict[int, set[int]]] = {}  # short items by number of words and hash
         by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item_id, text in items:
-            _, shingles = next(_shingled(pa.array([text])), (None, []))
-            if shingles and len(shingles[0]):
-                self.seen[shingles[0] & np.uint64(len(self.seen) - 1)] = True
-                by_size.setdefault(len(shingles[0]), []).append((item_id, shingles[0]))
+            words, shingles = next(_shingled(pa.array([text])))
+            if len(shingles):
+                self.seen[shingles & np.uint64(len(self.seen) - 1)] = True
+                by_size.setdefault(len(shingles), []).append((item_id, shingles))
+            elif len(words):
+                phrase = int(window_hashes(words, len(words))[0])
+                self.phrases.setdefault(len(words), {}).setdefault(phrase, set()).add(item_id)
         self.sizes = {
             n: (HammingIndex(np.array([window_prints(_bit_sums(s), np.zeros(1, int), n)[0] for _, s in of])), [(i, Counter(s.tolist())) for i, s in of])
             for n, of in sorted(by_size.items())
         }
 
-    def find(self, shingles: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+    def find(self, words: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """Item, similarity, first word and number of words of the best window for each item in a text."""
-        shared = np.concatenate([[0], np.cumsum(self.seen[shingles & np.uint64(len(self.seen) - 1)])])
-        sums, best = None, {}
-        if not len(shingles):
-            return
+        best = {}
+        for n, phrases in self.phrases.items():
+            runs, first = np.unique(window_hashes(words, n), return_index=True)
+            for run, start in zip(runs.tolist(), first.tolist()):
+                best.update(dict.fromkeys(phrases.get(run, ()), (1.0, start, n)))
+        if len(shingles):
+            self._find_windows(shingles, best)
+        for item_id, found in best.items():
+            yield item_id, *found
+
+    def _find_windows(self, shingles: np.ndarray, best: dict[int, tuple[float, int, int]]) -> None:
+        shared, sums = np.concatenate([[0], np.cumsum(self.seen[shingles & np.uint64(len(self.seen) - 1)])]), None
         for n, (index, items) in self.sizes.items():
             if shared[-1] < SIMILARITY * n:
                 continue
@@ -108,36 +123,43 @@ class Benchmark:
                 similarity = common / (n + size - common)
                 if similarity >= SIMILARITY and similarity > best.get(item_id, (0,))[0]:
                     best[item_id] = similarity, start, size + SHINGLE - 1
-        for item_id, found in best.items():
-            yield item_id, *found
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item in it: ids, similarity, and where the best window lies.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items with fewer than five words
-    (or a null text) have no shingle and are never found; neither is anything in
-    documents that short. Repeated items and documents give a row each.
+    ``benchmark`` has ``item_id`` and ``text``; an id with several texts is found if one of them is. Null texts and
+    those without a word are never found, and nothing is found in them. Repeated documents give their rows each.
+    Other columns play no part.
     """
-    found = documents.select("doc_id", _leaks(benchmark).alias("found"))
-    return found.select("doc_id", F.explode("found").alias("item")).select("doc_id", "item.*")
+    found = []
+    for search in _searches(benchmark):
+        matches = documents.select("doc_id", search("text").alias("found")).select("doc_id", F.explode("found").alias("item"))
+        found.append(stored(matches.select("doc_id", "item.*"), "benchmark-matches"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that contain a benchmark item; all columns stay."""
-    return documents.where(F.size(_leaks(benchmark)) == 0)
+    """``documents`` without those that contain a benchmark item; all columns stay, and null texts too."""
+    searches = _searches(benchmark)
+    kept = documents.where(F.size(next(searches)("text")) == 0)
+    for search in searches:
+        kept = stored(kept, "clean-documents").where(F.size(search("text")) == 0)
+    return kept
 
 
-def _leaks(benchmark: DataFrame) -> Column:
-    """A column with the benchmark items in ``text``; the items are looked for in blocks of limited size."""
-    passes, held = [], []
-    for item in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        held.append((item.item_id, item.text))
-        if len(held) == ITEMS_AT_ONCE:
-            passes.append(Benchmark(held))
+def _searches(benchmark: DataFrame) -> Iterator[Callable[[str], Column]]:
+    """Functions that look for one block of the items each; there is always one.
+
+    Only a block is held at a time: the caller stores what it finds before it asks for the next.
+    """
+    held: list[tuple[int, str]] = []
+    for item in benchmark.select("item_id", "text").where("text is not null").orderBy("item_id").toLocalIterator():
+        if len(held) >= ITEMS_AT_ONCE and item.item_id != held[-1][0]:
+            yield _search(Benchmark(held))
             held = []
-    passes.append(Benchmark(held))
-    return F.concat(*(_search(b)("text") for b in passes))
+        held.append((item.item_id, item.text))
+    yield _search(Benchmark(held))
 
 
 def _search(benchmark: Benchmark) -> Callable[[str], Column]:
@@ -149,18 +171,19 @@ def _search(benchmark: Benchmark) -> Callable[[str], Column]:
 
 
 def _found(texts: pa.Array, benchmark: Benchmark) -> pa.Array:
-    found = [list(benchmark.find(shingles)) for _, own in _shingled(texts) for shingles in own]
+    found = [list(benchmark.find(*text)) for text in _shingled(texts)]
     names = [f.name for f in _FOUND.value_type]
     return pa.array([[dict(zip(names, item)) for item in items] for items in found], _FOUND)
 
 
-def _shingled(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """For each block of texts, its first row and each text's shingle hashes in order."""
+def _shingled(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the hashes of its words and of its shingles, in order."""
     for b in blocks(texts):
         b = block(b.rows, _FOLD[b.data], b.bounds)
-        shingles, whole = window_hashes(b.word_hashes(), SHINGLE), b.full_windows(SHINGLE)
-        ends = np.maximum(b.first[1:] - SHINGLE + 1, b.first[:-1])
-        yield b.rows.start, [shingles[a:e] if e > a and whole[a] else shingles[:0] for a, e in zip(b.first.tolist(), ends.tolist())]
+        words = b.word_hashes()
+        shingles = window_hashes(words, SHINGLE)
+        for first, end in zip(b.first[:-1].tolist(), b.first[1:].tolist()):
+            yield words[first:end], shingles[first : max(first, end - SHINGLE + 1)]
 
 
 def _bit_sums(shingles: np.ndarray) -> np.ndarray:
