@@ -63,7 +63,10 @@ def test_empty_and_null_ids(spark):
     df = spark.createDataFrame([(None, "a b c"), (None, "q r s"), (4, "a b c"), (4, "a b c")], schema)
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicate_groups(df).collect())
     assert got == [(0, 0), (0, 4), (4, 4), (4, 4)]
-    assert simhash.drop_near_duplicates(df).count() == 4
+    kept = simhash.drop_near_duplicates(df)
+    assert kept.columns == df.columns and sorted(r.text for r in kept.collect()) == ["a b c", "q r s"]
+    two = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (2, "q r s")], schema)
+    assert sorted(r.text for r in simhash.drop_near_duplicates(two).collect()) == ["a b c", "q r s"]
 
 
 def test_split_buckets_keep_every_connection():

@@ -54,13 +54,22 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group: that with the smallest ``doc_id``.
+    """``documents`` with one row of each near-duplicate group: that with the smallest ``doc_id``. All columns stay.
 
-    All columns stay. Rows without a ``doc_id`` can't be told apart and stay too.
+    Where rows have no ``doc_id`` or share one, rows are told apart by a number of their own, and any one row of a
+    group stays.
     """
-    extra = near_duplicate_groups(documents, shingle, distance).where("doc_id <> component_id")
-    extra = extra.select(F.col("doc_id").alias("extra_id"))
-    return documents.join(extra, documents["doc_id"] == extra["extra_id"], "left_anti")
+    ids = documents.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if ids["rows"] == ids["ids"]:
+        return _drop_extra(documents, "doc_id", shingle, distance)
+    numbered = stored(documents.withColumn("_row_number", F.monotonically_increasing_id()), "numbered-documents")
+    return _drop_extra(numbered, "_row_number", shingle, distance).drop("_row_number")
+
+
+def _drop_extra(documents: DataFrame, key: str, shingle: int, distance: int) -> DataFrame:
+    groups = near_duplicate_groups(documents.select(F.col(key).alias("doc_id"), "text"), shingle, distance)
+    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra_id"))
+    return documents.join(extra, F.col(key) == F.col("_extra_id"), "left_anti")
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
