@@ -140,12 +140,13 @@ def _removed_spans(documents: DataFrame) -> DataFrame:
     several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
     reference = _words_of(documents, first.join(several, "anchor", "left_semi"))
     matched = reference.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "content").mapInArrow(
-        _match, "seen long, seen_by long, skip long, covered long"
+        _match, "at long, seen long, seen_by long, skip long, covered long"
     )
-    owner = first.select(F.col("content").alias("seen"), F.col("doc_id").alias("owner"))
-    whole = met.join(owner, F.col("content") == F.col("seen")).where("doc_id > owner")
+    owner = first.select(F.col("anchor").alias("at"), F.col("content").alias("seen"), F.col("doc_id").alias("owner"))
+    same = (F.col("anchor") == F.col("at")) & (F.col("content") == F.col("seen"))
+    whole = met.join(owner, same).where("doc_id > owner")
     whole = whole.select("doc_id", "start", "windows", "content", F.lit(0).cast("long").alias("skip"), F.col("windows").alias("covered"))
-    part = met.join(matched, (F.col("content") == F.col("seen")) & (F.col("doc_id") == F.col("seen_by")))
+    part = met.join(matched, same & (F.col("doc_id") == F.col("seen_by")))
     part = part.select("doc_id", "start", "windows", "content", "skip", "covered")
     # A document's spans are no more than its words.
     return whole.union(part).groupBy(F.col("doc_id").alias("_spans_of")).agg(
@@ -238,9 +239,9 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 automaton.add(words, doc_id)
             if len(starts):
                 runs = np.split(starts, np.flatnonzero(np.diff(starts) != 1) + 1)
-                rows += [(content, doc_id, int(run[0]), len(run)) for run in runs]
+                rows += [(anchor, content, doc_id, int(run[0]), len(run)) for run in runs]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["seen", "seen_by", "skip", "covered"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["at", "seen", "seen_by", "skip", "covered"])
 
 
 def _keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
