@@ -30,6 +30,16 @@ def test_lexicon_finds_what_edit_distance_finds():
         assert lexicon.find(word) == (SURE if sure else LIKELY if likely else 0)
 
 
+def learn(spark, known):
+    """Both tables also have columns of the other's names, which play no part."""
+    documents = [(i, text, 5, "x") for i, (text, _) in enumerate(known)]
+    labels = [(i, label, "x", "x") for i, (_, label) in enumerate(known)]
+    return learn_toxicity(
+        spark.createDataFrame(documents, "doc_id long, text string, toxic int, of string"),
+        spark.createDataFrame(labels, "doc_id long, toxic int, text string, digest string"),
+    )
+
+
 def sentence(draw, n):
     return [draw.choice(PLAIN) for _ in range(n)]
 
@@ -51,7 +61,7 @@ def test_held_out_texts(spark):
     draw = random.Random(2)
     known = [(toxic(draw), 1) for _ in range(150)] + [(" ".join(sentence(draw, 50)), 0) for _ in range(600)]
     known += [(quoting(draw), 0) for _ in range(8)] + [(None, 1), ("sun", None)]
-    model = learn_toxicity(spark.createDataFrame(known, "text string, toxic int"))
+    model = learn(spark, known)
     assert model.lexicon.terms == sorted(BAD)
     asked = [(toxic(draw), 1) for _ in range(40)] + [(toxic(draw, True), 1) for _ in range(40)]
     asked += [(" ".join(sentence(draw, 60)), 0) for _ in range(40)] + [(quoting(draw), 0) for _ in range(20)]
@@ -67,7 +77,7 @@ def test_misspelt_short_terms_and_first_letters(spark):
     text = lambda *terms: " ".join(sentence(draw, 15) + list(terms) + sentence(draw, 15))
     known = [(text(draw.choice(["oafy", "dolts", "blighter"])), 1) for _ in range(150)] + [(text(), 0) for _ in range(600)]
     known += [(text("colts"), 0) for _ in range(5)]
-    model = learn_toxicity(spark.createDataFrame(known, "text string, toxic int"))
+    model = learn(spark, known)
     assert model.lexicon.terms == ["blighter", "dolts", "oafy"]
     assert all(model.score(text(term)) >= 0.5 for term in ("oafy", "oaxy", "dxlts", "xolts", "dolt", "xlighter", "lighter"))
     assert all(model.score(text(word)) < 0.5 for word in ("oak", "doll", "lighten", "sun", "colts"))
@@ -76,5 +86,5 @@ def test_misspelt_short_terms_and_first_letters(spark):
 def test_one_label_or_none(spark):
     df = spark.createDataFrame([(1, "sun"), (2, None)], "doc_id long, text string")
     for known, score in (([("a", 1)], 1.0), ([("a", 0)], 0.0), ([], 0.0)):
-        model = learn_toxicity(spark.createDataFrame(known, "text string, toxic int"))
+        model = learn(spark, known)
         assert [r.score for r in score_toxicity(df, model).collect()] == [score, score]

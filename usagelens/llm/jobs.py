@@ -64,7 +64,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of unigram tokens of each document."""
-    vocabulary = unigram.ranked_vocabulary(str(tokenizer_file("piece_bpe_32k.model")))
+    vocabulary = unigram.ranked_vocabulary(tokenizer_file("piece_bpe_32k.model").read_bytes())
     return unigram.count_tokens(table(spark, sf_dir, "documents"), vocabulary)
 
 
@@ -81,8 +81,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from labelled documents that are not held out."""
     documents, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
-    known = documents.join(labels.select(F.col("doc_id").alias("of"), "toxic"), F.col("doc_id") == F.col("of"))
-    model = toxicity.learn_toxicity(known.where(~held_out(F.col("doc_id"))))
+    model = toxicity.learn_toxicity(documents, labels.where(~held_out(F.col("doc_id"))))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 # Labelled texts that the model is fitted on, about this many of each label.
 TRAINING_TEXTS = 3_000
 # A term occurs in this share of toxic texts at least, and so many times as often as in others.
@@ -109,20 +111,28 @@ class ToxicityModel:
         return float(1 / (1 + exp(-np.clip(_features(text or "", self.lexicon, self.context) @ self.weights, -30, 30))))
 
 
-def learn_toxicity(examples: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample of ``text`` with label ``toxic`` (0 or 1), about ``TRAINING_TEXTS`` of each.
+def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on a bounded sample of the ``documents`` with a label ``toxic`` (0 or 1), about ``TRAINING_TEXTS`` of each.
 
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; their other columns play no part.
+    Only ids and digests of texts are joined to the labels; the texts themselves are read for the sample alone.
     Copies of a text are drawn together and count once, so a large group of them doesn't widen the sample.
-    Rows with a null text or label teach nothing. Without examples of both
-    labels every text gets the share of toxic examples as its score.
+    Null texts, ids and labels teach nothing. Without examples of both labels every text gets the share of toxic
+    examples as its score.
     """
-    known = examples.select("text", "toxic").where("text is not null and toxic in (0, 1)")
+    texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("digest"))
+    marks = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("of"), F.col("toxic").cast("int").alias("toxic"))
+    known = stored(texts.join(marks, F.col("doc_id") == F.col("of")).select("doc_id", "digest", "toxic"), "labelled-texts")
     sizes = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     total, toxic = sum(sizes.values()), sizes.get(1, 0)
     if not 0 < toxic < total:
         return ToxicityModel(Lexicon([]), {}, np.zeros(0), toxic / total if total else 0.0)
-    drawn = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, toxic).otherwise(total - toxic)) < TRAINING_TEXTS
-    sample = known.where(drawn).distinct().toPandas()
+    drawn = F.pmod("digest", F.when(F.col("toxic") == 1, toxic).otherwise(total - toxic)) < TRAINING_TEXTS
+    chosen = known.where(drawn).groupBy("digest", "toxic").agg(F.min("doc_id").alias("of"))
+    # The draw bounds the sample, so it can be sent to every task.
+    asked = F.broadcast(chosen.select("of", "toxic", F.col("digest").alias("asked")))
+    sample = documents.select("doc_id", "text").join(asked, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("asked")))
+    sample = sample.select("text", "toxic").distinct().orderBy("text", "toxic").toPandas()
     texts, labels = sample["text"].tolist(), sample["toxic"].to_numpy()
     terms = _terms(texts, labels)
     lexicon = Lexicon(terms, _usual(texts, labels, Lexicon(terms)))
@@ -131,7 +141,10 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Columns ``doc_id`` and ``score`` (0 to 1) for each row; a null text is scored as an empty one."""
+    """Columns ``doc_id`` and ``score`` (0 to 1) for each row, repeated ones included.
+
+    A null text is scored as an empty one; other columns play no part.
+    """
     return documents.select("doc_id", "text").mapInArrow(partial(_score, model=model), "doc_id long, score double")
 
 
