@@ -54,4 +54,4 @@ def test_token_lengths(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in token_lengths(df, file.read_text()).collect()}
     tokenizer = Tokenizer.from_file(str(file))
-    assert got == {i: len(tokenizer.encode(t or "").ids) for i, t in enumerate(texts)}
+    assert got == {i: len(tokenizer.encode(t or "").ids) + 1 for i, t in enumerate(texts)}

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from usagelens.llm import token_files
+from usagelens.llm import byte_bpe, token_files
 from usagelens.llm.byte_bpe import ByteBpe
 
 FILE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -26,14 +26,16 @@ def texts():
 
 def plain(texts):
     tokenizer = Tokenizer.from_file(str(FILE))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_word_by_word_ids_equal_whole_text_ids(texts):
+@pytest.mark.parametrize("kept", [byte_bpe.KEPT_WORDS, 10])
+def test_word_by_word_ids_equal_whole_text_ids(texts, monkeypatch, kept):
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", kept)
     encoder = ByteBpe(FILE.read_text())
-    for _ in range(2):
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == plain(texts)
+    for low in (0, 5, 9):
+        some = texts[low:] if kept > 10 else texts[low : low + 100]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(some)] == plain(some)
 
 
 @pytest.mark.parametrize("ids", [[], [7], [5, 5, 5, 9], list(range(70_000)) + [3] * 50, [2**24 + 3, 1, 1]])

@@ -2,24 +2,26 @@
 
 The tokenizer never merges across a single space before a word, so a text's
 ids are those of its words, one after the other. Words are encoded once and
-remembered; a text in which a space meets other white space is encoded whole.
+remembered; a text in which a space meets other white space, or that names one
+of the tokenizer's added tokens, is encoded whole.
 """
 
 from __future__ import annotations
 
+import ctypes
+import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import compress
-from operator import not_
+from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Words, and runs inside words, remembered by each Python worker, about 200 bytes each. When there are more, only words of
-# few ids stay, which are the frequent ones.
+# Words remembered by each Python worker, about 200 bytes each. When there are more, they become the old
+# generation, from which words that occur again move back; the rest goes when the next one is full.
 KEPT_WORDS = 300_000
 KEPT_RUNS = 50_000
-FREQUENT_IDS = 3
 ID_BYTES = 4
 
 # The tokenizer parts runs of letters from what stands between them, so each run has ids of its own. An
@@ -30,6 +32,9 @@ _RUNS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+").findall
 # Words that the tokenizer gets as one text; it is slower on very long ones.
 JOINED_WORDS = 200
 
+# Spark runs a Python worker for each core, so the tokenizer's own threads would only compete with them.
+os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
 _encoders: dict[int, ByteBpe] = {}
 
 
@@ -38,50 +43,58 @@ class ByteBpe:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._names_added = re.compile("|".join(map(re.escape, added))).search if added else lambda text: None
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self._line_break = np.frombuffer(self._whole(["\n"])[0], "<u4")[0]
         self._known: dict[str, bytes | None] = {}  # ids of words after a space
+        self._old: dict[str, bytes | None] = {}
         self._inner: dict[str, bytes] = {}  # ids of runs inside words
 
     @classmethod
-    def shared(cls, definition: str) -> ByteBpe:
-        """The worker's encoder for this definition; a task calls ``forget`` when it is done."""
+    @contextmanager
+    def for_task(cls, definition: str) -> Iterator[ByteBpe]:
+        """The worker's encoder, which keeps its words for the next task; what a task needed beside them is freed."""
         key = hash(definition)
         if key not in _encoders:
             _encoders.clear()
             _encoders[key] = cls(definition)
-        return _encoders[key]
+        try:
+            yield _encoders[key]
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Ids of each text, as bytes."""
         texts = list(texts)
-        split = [text.split(" ") for text in texts]
-        firsts = self._whole([words[0] for words in split])
+        split = [[text] if self._names_added(text) else text.split(" ") for text in texts]
+        firsts = self._whole([words.pop(0) for words in split])
         self._make_room()
-        found = [list(map(self._known.get, words)) for words in split]
-        gaps = [list(compress(range(1, len(ids)), map(not_, ids[1:]))) for ids in found]
-        self._learn({words[i] for words, missing in zip(split, gaps) for i in missing})
-        out = []
-        for text, words, first, ids, missing in zip(texts, split, firsts, found, gaps):
-            ids[0] = first
-            for i in missing:
-                ids[i] = self._known[words[i]]
-            out.append(self._whole([text])[0] if None in ids else b"".join(ids))
+        self._learn(self._not_recalled(set().union(*split).difference(self._known)))
+        ids_of, out = self._known.__getitem__, []
+        for text, words, first in zip(texts, split, firsts):
+            try:
+                out.append(first + b"".join(map(ids_of, words)))
+            except TypeError:  # a word without ids of its own
+                out += self._whole([text])
         return out
 
-    def forget(self) -> None:
-        """Free the memory of all words, for what the worker does next."""
-        self._known, self._inner = {}, {}
-
     def _make_room(self) -> None:
         if len(self._known) > KEPT_WORDS:
-            short = {word: ids for word, ids in self._known.items() if len(ids or b"") <= FREQUENT_IDS * ID_BYTES}
-            self._known = short if len(short) < KEPT_WORDS // 2 else {}
+            self._old, self._known = self._known, {}
         if len(self._inner) > KEPT_RUNS:
             self._inner = {}
 
+    def _not_recalled(self, words: set[str]) -> set[str]:
+        """Move words of the old generation to the new one; returns the others."""
+        recalled = words & self._old.keys()
+        self._known.update(zip(recalled, map(self._old.__getitem__, recalled)))
+        return words - recalled
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
@@ -91,7 +104,8 @@ class ByteBpe:
         loose = {word for word in words if not word or word[0].isspace()}
         self._known.update(dict.fromkeys(loose))
         runs = {word: _RUNS(word) for word in words if not word.isalpha() and _DIVISIBLE(word)}
-        whole = words.difference(loose, runs) | {first for first, *_ in runs.values()}.difference(self._known)
+        firsts = {first for first, *_ in runs.values()}.difference(self._known)
+        whole = words.difference(loose, runs) | self._not_recalled(firsts)
         self._known.update(self._joined(list(whole), " "))
         inner = {run for _, *rest in runs.values() for run in rest}.difference(self._inner)
         signs = [run for run in inner if not run[0].isalpha()]

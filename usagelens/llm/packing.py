@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .byte_bpe import ID_BYTES, ByteBpe
 
 LENGTHS = (512, 1024, 2048, 4096)
@@ -33,19 +34,23 @@ PIECES = pa.list_(pa.struct({"doc_id": pa.int64(), "start": pa.int64(), "n_token
 
 
 def token_lengths(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Columns ``doc_id`` and ``n_tokens``; ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file."""
+    """Columns ``doc_id`` and ``n_tokens``, with the end token that follows each document in a training file.
+
+    ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file. Null and empty texts have the end
+    token only. Repeated rows and rows without a ``doc_id`` are counted each; other columns play no part. The
+    result is stored, so packing doesn't encode a text again.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteBpe.shared(tokenizer)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                some = batch.slice(low, 256)
-                ids = encoder.encode(some.column(1).fill_null("").to_pylist())
-                sizes = pa.array([len(x) // ID_BYTES for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays([some.column(0), sizes], names=["doc_id", "n_tokens"])
-        encoder.forget()
-
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
+        with ByteBpe.for_task(tokenizer) as encoder:
+            for batch in batches:
+                for low in range(0, batch.num_rows, 256):
+                    some = batch.slice(low, 256)
+                    ids = encoder.encode(some.column(1).fill_null("").to_pylist())
+                    sizes = pa.array([len(x) // ID_BYTES + 1 for x in ids], pa.int64())
+                    yield pa.RecordBatch.from_arrays([some.column(0), sizes], names=["doc_id", "n_tokens"])
+
+    return stored(documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long"), "token-lengths")
 
 
 def pack_documents(sizes: DataFrame, lengths: Iterable[int] = LENGTHS) -> DataFrame:

@@ -80,7 +80,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file, and
     ``folder`` must be in storage that all executors share. Each document ends
-    with ``end_id``; a null text is empty. Rows without a ``doc_id`` can't be
+    with ``end_id``; a null text is empty, and a text that names an added token of
+    the tokenizer gets that token's id there. Rows without a ``doc_id`` can't be
     addressed and are left out; repeated rows are written each. A task that runs
     again replaces its own files by equal ones.
     """
@@ -114,7 +115,7 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, (store, root) = ByteBpe.shared(tokenizer), _store(folder)
+    store, root = _store(folder)
     end = np.array([end_id], "<u4").tobytes()
     part, done, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
@@ -131,16 +132,16 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
         done, doc_ids, ids, size = done + 1, [], [], 0
         return row
 
-    for batch in batches:
-        for low in range(0, batch.num_rows, ENCODED_AT_ONCE):
-            some = batch.slice(low, ENCODED_AT_ONCE)
-            encoded = [x + end for x in encoder.encode(some.column(1).to_pylist())]
-            doc_ids += some.column(0).to_pylist()
-            ids += encoded
-            size += sum(map(len, encoded)) // 4
-            if size >= FILE_IDS:
-                yield close()
-    encoder.forget()
+    with ByteBpe.for_task(tokenizer) as encoder:
+        for batch in batches:
+            for low in range(0, batch.num_rows, ENCODED_AT_ONCE):
+                some = batch.slice(low, ENCODED_AT_ONCE)
+                encoded = [x + end for x in encoder.encode(some.column(1).to_pylist())]
+                doc_ids += some.column(0).to_pylist()
+                ids += encoded
+                size += sum(map(len, encoded)) // 4
+                if size >= FILE_IDS:
+                    yield close()
     if doc_ids:
         yield close()
 
