@@ -1,4 +1,4 @@
-"""Jobs over the text tables ``documents``, ``labels``, ``pages`` and ``benchmark`` of a folder."""
+"""Jobs over the tables ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import decontamination, language, packing, passages, repetition, simhash, token_files, toxicity, unigram, urls
+from . import (
+    decontamination, language, neighbours, packing, passages, phrases, ranking, repetition, simhash, token_files, toxicity, unigram, urls,
+)
 
 END_OF_TEXT = 2
+ASKING_SHARE = 100  # one of so many vectors is a query
 URL_RULES = [
     urls.Rule("com", "/", urls.ALLOW),
     urls.Rule("example.com", "/en/", urls.BLOCK),
@@ -96,3 +99,19 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repetition measures of each document and whether it passes the quality rules."""
     return repetition.repetition_rules(table(spark, sf_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def collocated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % ASKING_SHARE == 0))
