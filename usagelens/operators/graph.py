@@ -1,20 +1,23 @@
 """Multi-hop questions on the dependency graph, as iterative DataFrame jobs.
 
-Nodes are object ids and each edge with a referenced name is an arc from
-the referenced object to the object built on it. Every algorithm here is a
-loop of joins and aggregations whose number of rounds is bounded by the
-graph's depth (or its component diameter), not by its size; each round's
-result is checkpointed in the cluster's checkpoint folder, which cuts
-lineage and survives lost executors, and a round ends the loop when it
-finds nothing new.
-
-* levels: topological peeling. Round k assigns every node whose
-  predecessors all have levels, so a node's level is 1 + the largest level
-  before it; nodes on or behind a cycle never qualify.
+Each edge with a referenced name is an arc from the referenced object to the
+object built on it. Every algorithm here is a loop of joins and aggregations
+whose number of rounds is bounded by the graph's depth (or its component
+diameter), not by its size; each round's result is checkpointed in the
+cluster's checkpoint folder, which cuts lineage and survives lost executors,
+and a round ends the loop when it finds nothing new.
+
+* levels: every node counts its predecessors without a level; each round gives
+  a level to the nodes that have none left, so it is 1 + the largest level
+  before a node. Nodes on or behind a cycle never qualify.
+* cycles: nodes without an arc in or out are trimmed off first; then the
+  smallest id is propagated forwards, and the nodes with an id that can also
+  reach it form its cycle group. No pairs are built.
+* condensed graph: each cycle group becomes one node, which leaves no cycle.
 * reachability: semi-naive transitive closure on distinct (source, target)
-  pairs; only pairs found in the previous round are extended.
-* cycles: the smallest id is propagated forwards; the nodes with an id that
-  can also reach it form its cycle group. No pairs are built.
+  pairs of the condensed graph; only pairs found in the previous round are
+  extended.
+* spreading: every node takes the least value of all that leads to it.
 * components: see :mod:`.components`.
 """
 
@@ -87,75 +90,77 @@ def reachable_pairs(arc_df: DataFrame) -> DataFrame:
     return _union(parts)
 
 
+def condensed(arc_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with each cycle group merged: columns ``node`` and ``group`` (its smallest id), and arcs between groups."""
+    groups = _cycle_groups(_trimmed(arc_df)).select(F.col("object_id").alias("node"), "cycle_id")
+    groups = _cut(nodes(arc_df).join(groups, "node", "left").select("node", F.coalesce("cycle_id", "node").alias("group")))
+    ends = lambda end: groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
+    merged = arc_df.join(ends("src"), "src").join(ends("dst"), "dst").where("src_group <> dst_group")
+    return groups, _cut(merged.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct())
+
+
 def transitive_downstream(edges: DataFrame) -> DataFrame:
     """Per node with an outgoing arc: direct and transitive dependent counts (itself excluded)."""
-    a = arcs(edges)
-    direct = a.groupBy(F.col("src").alias("object_id")).agg(F.count(F.lit(1)).cast("bigint").alias("direct_count"))
-    reach = (
-        reachable_pairs(a)
-        .where(F.col("src") != F.col("dst"))
-        .groupBy(F.col("src").alias("object_id"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("reachable_count"))
+    a = _cut(arcs(edges))
+    groups, merged = condensed(a)
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    behind = (
+        reachable_pairs(merged)
+        .join(sizes.withColumnRenamed("group", "dst"), "dst")
+        .groupBy(F.col("src").alias("group"))
+        .agg(F.sum("size").alias("behind"))
     )
-    return direct.join(reach, "object_id", "left").select(
-        "object_id", "direct_count", F.coalesce("reachable_count", F.lit(0)).cast("bigint").alias("reachable_count")
+    reach = groups.join(sizes, "group").join(behind, "group", "left").select(
+        F.col("node").alias("object_id"), (F.col("size") - 1 + F.coalesce("behind", F.lit(0))).cast("bigint").alias("reachable_count")
     )
+    direct = a.groupBy(F.col("src").alias("object_id")).agg(F.count(F.lit(1)).cast("bigint").alias("direct_count"))
+    return direct.join(reach, "object_id").select("object_id", "direct_count", "reachable_count")
+
+
+def levels(arc_df: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``level``: 0 without a predecessor, else 1 + the largest level before it; null on or behind a cycle."""
+    before = arc_df.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("open"))
+    waiting = _cut(nodes(arc_df).join(before, "node", "left").select("node", F.coalesce("open", F.lit(0)).alias("open")))
+    parts = []
+    while True:
+        ready = waiting.where("open = 0").select("node", F.lit(len(parts)).alias("level"))
+        waiting = waiting.where("open > 0")
+        if _empty(ready):
+            return _union([*parts, waiting.select("node", F.lit(None).cast("int").alias("level"))])
+        parts.append(ready)
+        done = arc_df.join(ready, F.col("src") == F.col("node")).groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("done"))
+        waiting = _cut(waiting.join(done, "node", "left").select("node", (F.col("open") - F.coalesce("done", F.lit(0))).alias("open")))
 
 
 def dependency_levels(edges: DataFrame) -> DataFrame:
     """Per node: 0 when built on nothing, else 1 + the largest level before it; null on or behind a cycle."""
-    a = _cut(arcs(edges))
-    indegree = a.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("_preds"))
-    all_nodes = nodes(a)
-    parts = [_cut(all_nodes.join(indegree, "node", "left_anti").select("node", F.lit(0).alias("level")))]
-    while True:
-        levels = _union(parts)
-        # Nodes fed by the last round; they qualify once all their predecessors have a level.
-        touched = parts[-1].join(a, parts[-1]["node"] == a["src"]).select(F.col("dst").alias("node")).distinct()
-        candidates = touched.join(levels, "node", "left_anti")
-        done = (
-            candidates.join(a, candidates["node"] == a["dst"])
-            .join(levels.select(F.col("node").alias("src"), F.col("level").alias("_pl")), "src", "left")
-            .groupBy(candidates["node"])
-            .agg(F.count(F.lit(1)).alias("_n"), F.count("_pl").alias("_known"), F.max("_pl").alias("_max"))
-            .where(F.col("_n") == F.col("_known"))
-            .select("node", (F.col("_max") + 1).cast("int").alias("level"))
-        )
-        done = _cut(done)
-        if _empty(done):
-            break
-        parts.append(done)
-    levels = _union(parts)
-    return all_nodes.join(levels, "node", "left").select(
-        F.col("node").alias("object_id"), F.col("level").cast("int").alias("level")
-    )
+    return levels(_cut(arcs(edges))).select(F.col("node").alias("object_id"), "level")
 
 
 def dependency_cycles(edges: DataFrame) -> DataFrame:
-    """Nodes in a cycle group (mutually reachable, or a self-loop), with the group's smallest id and size.
-
-    The closure is only built on the part of the graph that topological
-    peeling from both ends cannot remove, which holds every cycle.
-    """
-    a = arcs(edges)
-    forward = dependency_levels(edges).where(F.col("level").isNull()).select(F.col("object_id").alias("node"))
-    reversed_edges = a.select(
-        F.col("dst").alias("referenced_object_id"),
-        F.col("src").alias("referencing_object_id"),
-        F.lit("x").alias("referenced_object_name"),
-    )
-    backward = dependency_levels(reversed_edges).where(F.col("level").isNull()).select(F.col("object_id").alias("node"))
-    core = forward.join(backward, "node")
-    core_arcs = (
-        a.join(core.select(F.col("node").alias("src")), "src")
-        .join(core.select(F.col("node").alias("dst")), "dst")
-        .select("src", "dst")
-    )
-    groups = _cycle_groups(_cut(core_arcs))
+    """Nodes in a cycle group (mutually reachable, or a self-loop), with the group's smallest id and size."""
+    groups = _cut(_cycle_groups(_trimmed(arcs(edges))))
     sizes = groups.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return groups.join(sizes, "cycle_id").select("object_id", F.col("cycle_id").cast("bigint").alias("cycle_id"), "group_size")
 
 
+# Rounds of trimming; what is left of longer paths only costs rounds later.
+TRIM_ROUNDS = 8
+
+
+def _trimmed(arc_df: DataFrame) -> DataFrame:
+    """The arcs without most that lie on no cycle: those from a node that nothing leads to, or to one that leads nowhere."""
+    left = _cut(arc_df)
+    count = left.count()
+    for _ in range(TRIM_ROUNDS):
+        inner = left.join(left.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        left = _cut(inner.join(left.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
+        before, count = count, left.count()
+        if count == before:
+            break
+    return left
+
+
 def _cycle_groups(arc_df: DataFrame) -> DataFrame:
     """Each node on a cycle with the smallest id of its group of mutually reachable nodes."""
     parts = [nodes(arc_df.where("src = dst")).select(F.col("node").alias("object_id"), F.col("node").alias("cycle_id"))]
@@ -187,17 +192,25 @@ def _cycle_groups(arc_df: DataFrame) -> DataFrame:
 
 def _smallest_before(arc_df: DataFrame) -> DataFrame:
     """Per node, the smallest id that reaches it, itself included."""
-    colours = _cut(nodes(arc_df).select("node", F.col("node").alias("colour")))
-    changed = colours
+    found = spread_least(arc_df, nodes(arc_df).select("node", F.col("node").alias("value")))
+    return found.withColumnRenamed("value", "colour")
+
+
+def spread_least(arc_df: DataFrame, values: DataFrame) -> DataFrame:
+    """``values`` (columns ``node``, ``value``) with each value replaced by the least of its own and all that lead to it.
+
+    ``values`` has a row for each node of the arcs; a null value is no value.
+    """
+    values = _cut(values)
+    changed = values.where("value is not null")
     while not _empty(changed):
-        offered = arc_df.join(changed.select(F.col("node").alias("src"), "colour"), "src").groupBy(
+        offered = arc_df.join(changed.select(F.col("node").alias("src"), "value"), "src").groupBy(
             F.col("dst").alias("node")
-        ).agg(F.min("colour").alias("_offered"))
-        updated = colours.join(offered, "node", "left")
-        colours = _cut(updated.select("node", F.least("colour", "_offered").alias("colour"), (F.col("_offered") < F.col("colour")).alias("_new")))
-        changed = colours.where("_new").select("node", "colour")
-        colours = colours.select("node", "colour")
-    return colours
+        ).agg(F.min("value").alias("offered"))
+        better = F.coalesce(F.col("offered") < F.col("value"), F.col("offered").isNotNull())
+        updated = _cut(values.join(offered, "node", "left").select("node", F.least("value", "offered").alias("value"), better.alias("better")))
+        changed, values = updated.where("better").select("node", "value"), updated.select("node", "value")
+    return values
 
 
 def dependency_components(edges: DataFrame) -> DataFrame:
