@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import PlanConfig, ScoreWeights, Target, WaveRules
 from ..functions.names import IDENTITY
 from ..operators import access as acc
-from ..operators import approx, dependencies as deps, graph, metrics as met, scoring as sc, usage
+from ..operators import approx, dependencies as deps, graph, impact, metrics as met, scoring as sc, usage
 from ..operators.classify import classify_text, rule_classifier_factory, template_generator_factory
-from ..session import lasting_folder, run_folder
+from ..session import lasting_folder, run_folder, stored
 from ..sources import loaders
 from ..sources.readers import TelemetryTables
 from ..sources.snapshots import count_rows, register_view, write_snapshot
-from . import audits, backfill, plan as pl, reports as rp, semantic, variants
+from . import audits, backfill, cutover, plan as pl, reports as rp, semantic, variants
 
 DEFAULT = PlanConfig()
 
@@ -108,9 +108,9 @@ def dependency_only_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def usage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the usage-metrics snapshot and return the stored rows."""
     target = Target(run_folder(spark, "usage_metrics"))
-    stored = write_snapshot(_metrics(_t(spark, folder)), target, pl.METRICS_TABLE)
-    count_rows(stored, pl.METRICS_TABLE)
-    return stored
+    rows = write_snapshot(_metrics(_t(spark, folder)), target, pl.METRICS_TABLE)
+    count_rows(rows, pl.METRICS_TABLE)
+    return rows
 
 
 def usage_metrics_scoped(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,8 +156,8 @@ def migration_waves(spark: SparkSession, folder: str) -> DataFrame:
 def migration_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring as a named view over the published metrics snapshot, labelled by the classifier."""
     target = Target(run_folder(spark, "migration_scoring"))
-    stored = write_snapshot(_metrics(_t(spark, folder)), target, pl.METRICS_TABLE)
-    view = sc.scoring(stored, DEFAULT.waves, classifier=rule_classifier_factory)
+    metrics = write_snapshot(_metrics(_t(spark, folder)), target, pl.METRICS_TABLE)
+    view = sc.scoring(metrics, DEFAULT.waves, classifier=rule_classifier_factory)
     return register_view(view, f"{target.namespace}_{pl.SCORING_VIEW.lower()}")
 
 
@@ -486,6 +486,39 @@ def dependency_only_plan_order(spark: SparkSession, folder: str) -> DataFrame:
     return graph.dependency_only_plan_order(t.object_edges, t.catalog_objects)
 
 
+def dependency_safe_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """The wave by which each object must have moved, so that nothing moves before what it is built on."""
+    t = _t(spark, folder)
+    return impact.dependency_safe_waves(_waved(t), t.object_edges)
+
+
+def blast_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """Queries and users that would be hit if an object broke, through everything built on it."""
+    t = _t(spark, folder)
+    return impact.blast_radius(_rows(t), t.object_edges)
+
+
+# --- cutover --------------------------------------------------------------------------------
+
+def objects_read_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects that the same queries read, to move them together."""
+    return cutover.objects_read_together(stored(_rows(_t(spark, folder)), "access-rows"))
+
+
+def cutover_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """After each wave, the queries on the new platform, on both and on the old one, and the users who can switch."""
+    t = _t(spark, folder)
+    return cutover.cutover_readiness(_rows(t), _waved(t))
+
+
+def catalog_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage of catalog objects, found by id or name; names that stay unresolved are written as a table beside it."""
+    t = _t(spark, folder)
+    resolved, out = stored(cutover.resolved_reads(t.access_log, t.catalog_objects, DEFAULT), "resolved-reads"), run_folder(spark, "catalog_usage")
+    cutover.unresolved_names(resolved).write.parquet(f"{out}/unresolved")
+    return cutover.catalog_usage(resolved, t.catalog_objects)
+
+
 # --- approximate ------------------------------------------------------------------------------
 
 def approx_usage_metrics(spark: SparkSession, folder: str) -> DataFrame:
