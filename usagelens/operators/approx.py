@@ -16,9 +16,9 @@ from ..functions.names import IDENTITY
 from ..session import checkpoint_root
 from .usage import per_query
 
-# The distinct-count sketch has 2**12 registers: its relative standard deviation is 1.6%, so errors
-# beyond 5% are more than three deviations. It stays small for objects with few users.
-SKETCH_BITS = 12
+# The distinct-count sketch has 2**14 registers: its relative standard deviation is 0.8%, so errors
+# beyond 5% are more than six deviations. It stays small for objects with few users.
+SKETCH_BITS = 14
 # Rank accuracy of the percentile summary: rank error at most n / accuracy (0.1% of the group).
 PERCENTILE_ACCURACY = 1_000
 

@@ -119,18 +119,25 @@ def usage_snapshots(
     return scored.withColumn("migration_wave", migration_wave(cfg.waves)).select(*SNAPSHOT_COLUMNS)
 
 
+FIRST_WEEK, LAST_WEEK, RUN_AT = date(2025, 9, 1), date(2025, 12, 29), time(6, 0, 0)
+
+
+def weekly_dates(first: date = FIRST_WEEK, last: date = LAST_WEEK, run_at: time = RUN_AT) -> list[datetime]:
+    """When the weekly refresh ran: every Monday from ``first`` to ``last``."""
+    return [datetime.combine(d, run_at) for d in mondays(first, last)]
+
+
 def weekly_snapshot_backfill(
     access: DataFrame,
     query_log: DataFrame,
     edges: DataFrame,
-    first: date = date(2025, 9, 1),
-    last: date = date(2025, 12, 29),
-    run_at: time = time(6, 0, 0),
+    first: date = FIRST_WEEK,
+    last: date = LAST_WEEK,
+    run_at: time = RUN_AT,
     cfg: PlanConfig = PlanConfig(),
 ) -> DataFrame:
     """Usage metrics and waves as the weekly refresh would have produced them each Monday."""
-    as_ofs = [datetime.combine(d, run_at) for d in mondays(first, last)]
-    return usage_snapshots(access, query_log, edges, as_ofs, cfg)
+    return usage_snapshots(access, query_log, edges, weekly_dates(first, last, run_at), cfg)
 
 
 def write_weekly_partitions(snapshots: DataFrame, path: str) -> None:

@@ -14,17 +14,19 @@ model would use; replace them through the operator functions' arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import PlanConfig, ScoreWeights, Target, WaveRules
 from ..functions.names import IDENTITY
+from ..functions.text import rationale_prompt
 from ..operators import access as acc
-from ..operators import approx, dependencies as deps, graph, impact, metrics as met, scoring as sc, usage
+from ..operators import approx, dependencies as deps, graph, impact, learned_labels, metrics as met, scoring as sc, usage
 from ..operators.classify import classify_text, rule_classifier_factory, template_generator_factory
 from ..session import lasting_folder, run_folder, stored
 from ..sources import loaders
 from ..sources.readers import TelemetryTables
 from ..sources.snapshots import count_rows, register_view, write_snapshot
-from . import audits, backfill, cutover, plan as pl, reports as rp, semantic, variants
+from . import audits, backfill, cutover, history, plan as pl, reports as rp, semantic, templates, variants
 
 DEFAULT = PlanConfig()
 
@@ -199,6 +201,16 @@ def label_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return sc.label_disagreements(_t(spark, folder).label_responses)
 
 
+def predicted_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Impact and risk labels learned from recorded answers; the models and their accuracy are stored beside the result."""
+    tasks = stored(learned_labels.labelled_tasks(_replayed_scoring(_t(spark, folder))), "labelled-tasks")
+    out = run_folder(spark, "predicted_labels")
+    predicted = stored(learned_labels.predict_labels(tasks, learned_labels.learn_labels(tasks, f"{out}/models")), "predicted-labels")
+    learned_labels.held_out_accuracy(predicted).write.parquet(f"{out}/accuracy")
+    learned_labels.report_accuracy(spark.read.parquet(f"{out}/accuracy"))
+    return predicted
+
+
 # --- plan ----------------------------------------------------------------------
 
 def migration_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,8 +353,12 @@ def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_by_rationale(spark: SparkSession, folder: str) -> DataFrame:
-    """Why objects are in their wave: usage and score by wave and rationale, from the stored plan."""
-    plan = migration_plan(spark, folder)
+    """Why objects are in their wave: usage and score by wave and rationale.
+
+    Rationales come from the lasting store of texts, so asking again calls no generator.
+    """
+    asked = _replayed_scoring(_t(spark, folder)).where("total_queries_90d > 0").withColumn("prompt", rationale_prompt())
+    plan = pl.with_stored_rationale(asked, lasting_folder(spark, "rationales"), template_generator_factory)
     return semantic.query_metrics(plan, ["migration_wave", "why"], ["query_count", "model_count", "avg_criticality"])
 
 
@@ -433,6 +449,11 @@ def query_text_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return variants.query_text_coverage(t.access_log, t.query_log)
 
 
+def query_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct query templates with their use and cost."""
+    return templates.query_templates(_t(spark, folder).query_log)
+
+
 def usage_detail_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Detail rows, written as a table beside a metrics snapshot and read back."""
     t = _t(spark, folder)
@@ -452,6 +473,17 @@ def weekly_snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*backfill.SNAPSHOT_COLUMNS)
 
 
+def wave_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's wave as periods of validity: all past weeks at once, then the latest from its snapshot alone."""
+    t, out = _t(spark, folder), f"{run_folder(spark, 'wave_history')}/waves"
+    snapshots = stored(backfill.weekly_snapshot_backfill(t.access_log, t.query_log, t.object_edges), "weekly-snapshots")
+    *past, latest = backfill.weekly_dates()
+    at_latest = F.col("as_of") == F.lit(latest).cast("timestamp_ntz")
+    history.start_history(out, snapshots.where(~at_latest), past)
+    history.add_week(out, snapshots.where(at_latest), latest)
+    return history.read_history(spark, out)
+
+
 def wave_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Objects whose wave changed between 2025-12-01 and 2026-01-01."""
     t = _t(spark, folder)

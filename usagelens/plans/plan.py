@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import PlanConfig, Target
+from ..functions.names import IDENTITY
 from ..functions.text import rationale_prompt
 from ..operators.classify import ClassifierFactory, GeneratorFactory, generate_text, template_generator_factory
 from ..operators.metrics import usage_metrics
@@ -55,16 +56,16 @@ def build_plan(scored: DataFrame, cfg: PlanConfig = PlanConfig(), generator: Gen
     )
 
 
-def stored_rationales(prompts: DataFrame, store_dir: str, generator: GeneratorFactory | None = None) -> DataFrame:
-    """Rationales per prompt row, each distinct prompt generated at most once per store and generator.
+def with_stored_rationale(rows: DataFrame, store_dir: str, generator: GeneratorFactory | None = None) -> DataFrame:
+    """``rows`` with ``migration_rationale`` in place of ``prompt``, each distinct prompt generated at most once per store.
 
     Texts are kept in ``store_dir`` keyed by the generator's name and the prompt's SHA-256. A run
     first generates only the prompts the store lacks and appends them, then
     joins every row to the store, so a rerun or a retried job reads stored
     texts instead of calling the generator again. Null prompts get null.
     """
-    spark, generator = prompts.sparkSession, generator or template_generator_factory
-    prompts = stored(prompts, "rationale-prompts")
+    spark, generator = rows.sparkSession, generator or template_generator_factory
+    prompts = stored(rows, "rationale-prompts")
     key = F.concat(F.lit(f"{generator.__name__}:"), F.sha2(F.col("prompt"), 256))
     wanted = prompts.where(F.col("prompt").isNotNull()).select(key.alias("prompt_key"), "prompt").distinct()
     try:
@@ -77,10 +78,12 @@ def stored_rationales(prompts: DataFrame, store_dir: str, generator: GeneratorFa
     generated = generate_text(todo, "prompt", generator, "migration_rationale")
     generated.select("prompt_key", "migration_rationale").write.mode("append").parquet(store_dir)
     store = spark.read.parquet(store_dir).groupBy("prompt_key").agg(F.first("migration_rationale").alias("migration_rationale"))
-    keyed = prompts.withColumn("prompt_key", key)
-    return keyed.join(store, "prompt_key", "left").select(
-        "database_name", "schema_name", "model_name", "object_type", "migration_rationale"
-    )
+    return prompts.withColumn("prompt_key", key).join(store, "prompt_key", "left").drop("prompt_key", "prompt")
+
+
+def stored_rationales(prompts: DataFrame, store_dir: str, generator: GeneratorFactory | None = None) -> DataFrame:
+    """The identity columns of each prompt row with its rationale."""
+    return with_stored_rationale(prompts, store_dir, generator).select(*IDENTITY, "migration_rationale")
 
 
 @dataclass(frozen=True)

@@ -23,17 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import PlanConfig
+from ..config import PlanConfig, WaveRules
 from ..functions.names import IDENTITY
 from ..operators.access import (
     ACCESS_ROW_COLUMNS,
     exclude_service_users,
     flatten_access,
     in_window,
+    object_access_rows,
     scope_rows,
     split_and_filter,
     window_bounds,
 )
+from ..operators.metrics import days_since
 from ..sources import schemas
 
 LATE_AFTER_HOURS = 3
@@ -193,6 +195,37 @@ def object_reads(
     return _start_complete(agg, table_dir, checkpoint_dir)
 
 
+def deprecated_objects(access: DataFrame, cfg: PlanConfig, idle_days: int = WaveRules().idle_days) -> DataFrame:
+    """The objects that a plan made at ``cfg.as_of`` marks for deprecation: read in the window, but not lately."""
+    last = object_access_rows(access, cfg).groupBy(*IDENTITY).agg(F.max("query_start_time").alias("last"))
+    return last.where(days_since("last", cfg.as_of) > idle_days).select(*IDENTITY)
+
+
+def watch_objects(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    watched: DataFrame,
+    cfg: PlanConfig,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Reads of the ``watched`` objects (identity columns) later than ``cfg.as_of``, republished after every batch.
+
+    Only later rows are kept in mind to drop copies, and only watched objects that were read have state. ``watched``
+    must stay the same for as long as the checkpoint is used, so it should be a stored table.
+    """
+    log = file_stream(spark, source_dir, schemas.ACCESS_LOG, max_files_per_trigger)
+    later = log.where(F.col("query_start_time") > F.lit(cfg.as_of).cast("timestamp_ntz"))
+    reads = distinct_objects_per_row(drop_redelivered(exclude_service_users(later, cfg)), cfg)
+    agg = reads.join(watched, list(IDENTITY)).groupBy(*IDENTITY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("queries"),
+        F.min("query_start_time").alias("first_read_at"),
+        F.max("query_start_time").alias("last_read_at"),
+    )
+    return _start_complete(agg, table_dir, checkpoint_dir)
+
+
 def ingestion_lag(
     spark: SparkSession,
     source_dir: str,
