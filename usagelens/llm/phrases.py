@@ -30,6 +30,7 @@ SHARED = LONGEST - 1  # words that neighbouring chunks have in common
 CHUNK_WORDS = 16  # words in a chunk on average, unless punctuation ends it
 LEAST_COUNT = 100
 BEST = 2_000
+MERGE_GROUPS = 64
 UNKNOWN = "und"
 FILTER_BITS = 1 << 26
 
@@ -103,9 +104,11 @@ def _rank(frequent: DataFrame, sizes: DataFrame, best: int) -> DataFrame:
     )
     inside = inside.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     own = scored.join(inside, ["lang", "phrase"], "left").where("longer is null or longer < a")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    # The best of each group meet, so that one task never sorts all phrases of a language.
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(MERGE_GROUPS))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        own = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    return own.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def _strings(b: Block, low: np.ndarray, high: np.ndarray) -> pa.Array:
