@@ -24,7 +24,7 @@ from ..session import stored
 
 NEAREST = 10
 # The router is learned from about this many distinct vectors, whatever the size of the table.
-SAMPLE = 8_192
+SAMPLE = 4_096
 # A part for so many vectors of the table, between two limits; the upper one keeps enough of the sample in each.
 PART_ROWS = 2_000
 LEAST_PARTS, MOST_PARTS = 4, 64
@@ -95,7 +95,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
 def learn_router(rows: DataFrame, count: int) -> Router:
     """Learn the parts from a sample of ``vector``; copies of a vector are drawn together and count once."""
     drawn = rows.select("vector").where(F.pmod(F.xxhash64("vector"), F.lit(count)) < SAMPLE).distinct()
-    sample = np.array(drawn.toPandas()["vector"].tolist(), float)
+    sample = _matrix(drawn.toArrow().column(0).combine_chunks())
     parts = min(MOST_PARTS, max(LEAST_PARTS, ceil(count / PART_ROWS)))
     if len(sample) <= parts * NEAREST:  # too few to learn from: one part
         return Router(np.zeros((1 + len(rows.first().vector), 1)), 1)
@@ -121,8 +121,8 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _neighbour_graph(sample: np.ndarray) -> np.ndarray:
     links = []
-    for low in range(0, len(sample), 512):
-        far = _squares(sample[low : low + 512], sample)
+    for low in range(0, len(sample), 256):
+        far = _squares(sample[low : low + 256], sample)
         far[np.arange(len(far)), np.arange(low, low + len(far))] = np.inf
         links.append(np.argpartition(far, NEAREST, axis=1)[:, :NEAREST])
     return np.concatenate(links)

@@ -55,26 +55,21 @@ def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int
     """
     parsed = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(_chunks, CHUNKS)
     chunks = stored(parsed.groupBy("lang", "own", "chunk").agg(F.count(F.lit(1)).alias("times")), "chunks")
-    words = chunks.mapInArrow(_count_words, "key long, found long").groupBy("key").agg(F.sum("found").alias("found"))
-    known = _bitmap(words.where(F.col("found") >= least_count))
-    short = _frequent(chunks, known, 1, (1, 2), least_count)
-    pairs = short.where("words = 2").select("lang", F.col("phrase").alias("chunk")).mapInArrow(_pair_keys, "key long")
-    frequent = short.union(_frequent(chunks, _bitmap(pairs), 2, tuple(range(3, LONGEST + 1)), least_count))
+    words = _frequent_keys(chunks, 1, None, least_count)
+    pairs = _frequent_keys(chunks, 2, words, least_count)
+    counts = chunks.mapInArrow(partial(_count_phrases, words=words, pairs=pairs), COUNTS)
+    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
+    frequent = stored(counts.where(F.col("found") >= least_count), "frequent-phrases")
     sizes = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
     return _rank(frequent, sizes, best)
 
 
-def _frequent(chunks: DataFrame, known: np.ndarray, unit: int, lengths: tuple[int, ...], least_count: int) -> DataFrame:
-    count = partial(_count_phrases, known=known, unit=unit, lengths=lengths)
-    counts = chunks.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
-    return stored(counts.where(F.col("found") >= least_count), "frequent-phrases")
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bit for each key's slot; at most ``FILTER_BITS`` / 64 rows come back, however many keys there are."""
-    slot = F.pmod("key", F.lit(FILTER_BITS))
-    rows = keys.select(F.floor(slot / 64).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) % 64 as int))").alias("bit"))
-    rows = rows.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+def _frequent_keys(chunks: DataFrame, n: int, words: np.ndarray | None, least_count: int) -> np.ndarray:
+    """A bitmap of the frequent runs of ``n`` words; at most ``FILTER_BITS`` / 64 rows come back, however many there are."""
+    keys = chunks.mapInArrow(partial(_count_keys, n=n, words=words), "key long, found long").groupBy("key").agg(F.sum("found").alias("found"))
+    slot = F.expr(f"cast(pmod(key, {FILTER_BITS}) as int)").alias("slot")
+    slots = keys.where(F.col("found") >= least_count).select(slot)
+    rows = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toPandas()
     bitmap = np.zeros(FILTER_BITS // 64, np.uint64)
     bitmap[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return bitmap
@@ -159,15 +154,6 @@ def _own_blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, np.n
         yield b, lang[b.rows], times[b.rows], np.arange(len(b.start)) < (b.first[:-1] + own[b.rows])[b.text_of_word()]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for b, lang, times, own in _own_blocks(batch):
-            text = b.text_of_word()[own]
-            keys, place = np.unique(b.word_hashes()[own] + lang[text], return_inverse=True)
-            found = np.bincount(place, times[text], len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found)], names=["key", "found"])
-
-
 def _units(b: Block, lang: np.ndarray, unit: int) -> np.ndarray:
     """Keys of the runs of ``unit`` words, as in the bitmaps."""
     hashes = b.word_hashes()
@@ -175,18 +161,34 @@ def _units(b: Block, lang: np.ndarray, unit: int) -> np.ndarray:
     return runs + lang[b.text_of_word()][: len(runs)]
 
 
-def _count_phrases(
-    batches: Iterator[pa.RecordBatch], known: np.ndarray, unit: int, lengths: tuple[int, ...]
-) -> Iterator[pa.RecordBatch]:
-    """Phrases of which every run of ``unit`` words is in the bitmap."""
+def _count_keys(batches: Iterator[pa.RecordBatch], n: int, words: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Runs of ``n`` words by key; with ``words``, only those whose words are all in that bitmap."""
+    for batch in batches:
+        for b, lang, times, own in _own_blocks(batch):
+            text, runs, wanted = b.text_of_word(), _units(b, lang, n), b.full_windows(n)
+            wanted = wanted & own[: len(wanted)]
+            if words is not None:
+                wanted &= _all_known(words, _units(b, lang, 1), n)[: len(wanted)]
+            keys, place = np.unique(runs[wanted], return_inverse=True)
+            found = np.bincount(place, times[text[: len(wanted)][wanted]], len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found)], names=["key", "found"])
+
+
+def _all_known(bitmap: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
+    """Whether each ``count`` neighbouring keys are all in the bitmap."""
+    sums = prefix(_has(bitmap, keys))
+    return sums[count:] - sums[: max(0, len(sums) - count)] == count
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Frequent words, and phrases of which every two neighbouring words are a frequent pair."""
     for batch in batches:
         for b, lang, times, own in _own_blocks(batch):
-            text, sums = b.text_of_word(), prefix(_has(known, _units(b, lang, unit)))
-            hashes = b.word_hashes()
-            for n in lengths:
+            text, hashes = b.text_of_word(), b.word_hashes()
+            for n in range(1, LONGEST + 1):
+                known = _all_known(words, _units(b, lang, 1), 1) if n == 1 else _all_known(pairs, _units(b, lang, 2), n - 1)
                 whole = b.full_windows(n)
-                units = n - unit + 1
-                at = np.flatnonzero(whole & own[: len(whole)] & (sums[units:][: len(whole)] - sums[: len(whole)] == units))
+                at = np.flatnonzero(whole & own[: len(whole)] & known[: len(whole)])
                 keys, first, place = np.unique(
                     window_hashes(hashes, n)[at] + lang[text[at]], return_index=True, return_inverse=True
                 )
@@ -200,11 +202,3 @@ def _count_phrases(
                         ],
                         names=["lang", "phrase", "words", "found"],
                     )
-
-
-def _pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lang = _language_keys(batch.column(0))
-        for b in blocks(batch.column(1)):
-            keys = _units(b, lang[b.rows], 2)[b.first[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
