@@ -141,8 +141,12 @@ def flatten_filtered(access: DataFrame, cfg: PlanConfig) -> DataFrame:
 
 def object_access_rows(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
     """One row per query and read table or view within the window, without service logins."""
-    windowed = exclude_service_users(filter_lookback(access, cfg), cfg)
-    deduped = distinct_by_query_id(read_columns(windowed))
+    return every_access_row(exclude_service_users(access, cfg), cfg)
+
+
+def every_access_row(access: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """One row per query and read table or view within the window, whoever ran it."""
+    deduped = distinct_by_query_id(read_columns(filter_lookback(access, cfg)))
     rows = split_and_filter(flatten_access(deduped), cfg)
     return scope_rows(rows, cfg).select(*ACCESS_ROW_COLUMNS)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..config import WAVE_ORDER, PlanConfig
 from ..functions.names import IDENTITY, NAME_PARTS
-from ..operators.access import exclude_service_users, filter_lookback
+from ..operators.access import every_access_row, exclude_service_users, filter_lookback
+from ..operators.dependencies import GROUP_NAMES
+from ..operators.impact import READ_NAMES, named
 from ..operators.scoring import wave_rank
 from ..session import stored
 from ..sources.readers import distinct_by_query_id
@@ -15,6 +17,9 @@ from ..sources.readers import distinct_by_query_id
 # A query with more objects has its pairs spread over several tasks, by blocks of so many.
 BLOCK_OBJECTS = 200
 
+WEEK_HOURS = 168
+HOUR_MS = 3_600_000
+
 
 def objects_read_together(rows: DataFrame) -> DataFrame:
     """Each pair of objects that some query reads both of, with the number of such queries and their share.
@@ -107,3 +112,47 @@ def catalog_usage(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
 def unresolved_names(resolved: DataFrame) -> DataFrame:
     """Logged names that no catalog object has, with their distinct queries."""
     return resolved.where("object_id is null").groupBy("logged_name").agg(F.count_distinct("query_id").alias("queries"))
+
+
+def cutover_windows(rows: DataFrame, query_log: DataFrame, waves: DataFrame, window_hours: int = 4) -> DataFrame:
+    """The weekly hours in which moving a database's objects of one wave disturbs the fewest queries.
+
+    ``waves`` is the result of ``dependency_safe_waves``. A window begins at ``start_hour`` (0 is Monday 00:00 UTC) and
+    is disturbed by each query that runs in any of its hours. The windows that a query disturbs follow one another, so
+    queries are first counted by the first such window and their number.
+    """
+    moving = waves.where("needed_by_wave is not null").select(named(GROUP_NAMES).alias("node"), F.col("needed_by_wave").alias("migration_wave"))
+    reads = rows.select("query_id", "query_start_time", named(READ_NAMES).alias("node")).join(moving, "node")
+    reads = reads.select("query_id", "query_start_time", "migration_wave", "node.database_name").distinct()
+    lasted = distinct_by_query_id(query_log.select("query_id", "total_elapsed_time"))
+    later_hours = F.expr(
+        "(minute(query_start_time) * 60000 + extract(second from query_start_time) * 1000"
+        f" + greatest(coalesce(total_elapsed_time, 0), 0)) div {HOUR_MS}"
+    )
+    hour = F.weekday("query_start_time") * 24 + F.hour("query_start_time")
+    group = ["migration_wave", "database_name"]
+    spans = reads.join(lasted, "query_id", "left").select(
+        *group, F.pmod(hour - window_hours + 1, F.lit(WEEK_HOURS)).alias("first"),
+        F.least(later_hours + window_hours, F.lit(WEEK_HOURS)).alias("windows"),
+    )
+    spans = spans.groupBy(*group, "first", "windows").agg(F.count(F.lit(1)).alias("n"))
+    starts = spans.withColumn("start_hour", F.expr(f"explode(sequence(0L, {WEEK_HOURS - 1}L))"))
+    hit = F.pmod(F.col("start_hour") - F.col("first"), F.lit(WEEK_HOURS)) < F.col("windows")
+    counts = starts.groupBy(*group, "start_hour").agg(F.sum(F.when(hit, F.col("n")).otherwise(0)).alias("disturbed"), F.sum("n").alias("queries"))
+    best = counts.groupBy(*group).agg(F.min(F.struct("disturbed", "start_hour")).alias("best"), F.max("queries").alias("queries"))
+    return best.select(*group, "best.start_hour", F.col("best.disturbed").alias("disturbed_queries"), "queries")
+
+
+def role_grants(access: DataFrame, query_log: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """Which roles read which objects, with their queries, users and last use, as the grants to set up.
+
+    Service logins count too, since jobs need access. Queries that didn't succeed give no grant; reads of queries
+    without a log record stay, with a null role.
+    """
+    reads = every_access_row(access, cfg).distinct()
+    ran = distinct_by_query_id(query_log.select("query_id", "role_name", "execution_status"))
+    granted = reads.join(ran, "query_id", "left").where("execution_status is null or execution_status = 'SUCCESS'")
+    per_user = granted.groupBy("role_name", *IDENTITY, "user_name").agg(F.count(F.lit(1)).alias("queries"), F.max("query_start_time").alias("last"))
+    return per_user.groupBy("role_name", *IDENTITY).agg(
+        F.sum("queries").alias("queries"), F.count("user_name").alias("users"), F.max("last").alias("last_used_at")
+    )

@@ -26,7 +26,7 @@ from ..session import lasting_folder, run_folder, stored
 from ..sources import loaders
 from ..sources.readers import TelemetryTables
 from ..sources.snapshots import count_rows, register_view, write_snapshot
-from . import audits, backfill, cutover, history, plan as pl, reports as rp, semantic, templates, variants
+from . import audits, backfill, cutover, history, plan as pl, reports as rp, semantic, sizes, templates, variants
 
 DEFAULT = PlanConfig()
 
@@ -454,6 +454,11 @@ def query_templates(spark: SparkSession, folder: str) -> DataFrame:
     return templates.query_templates(_t(spark, folder).query_log)
 
 
+def sql_functions_used(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL functions that logged queries call, which the new platform must offer."""
+    return templates.sql_functions_used(_t(spark, folder).query_log)
+
+
 def usage_detail_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Detail rows, written as a table beside a metrics snapshot and read back."""
     t = _t(spark, folder)
@@ -551,6 +556,30 @@ def catalog_usage(spark: SparkSession, folder: str) -> DataFrame:
     return cutover.catalog_usage(resolved, t.catalog_objects)
 
 
+def cutover_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wave and database, the four weekly hours in which a switch disturbs the fewest queries."""
+    t = _t(spark, folder)
+    return cutover.cutover_windows(_rows(t), t.query_log, dependency_safe_waves(spark, folder))
+
+
+def role_grants(spark: SparkSession, folder: str) -> DataFrame:
+    """Which roles really read which objects, as the read grants to set up."""
+    t = _t(spark, folder)
+    return cutover.role_grants(t.access_log, t.query_log, DEFAULT)
+
+
+def object_cost_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Run time and scanned bytes of the queries, shared out among the objects they read."""
+    t = _t(spark, folder)
+    return sizes.object_cost_shares(_rows(t), t.query_log, t.catalog_objects)
+
+
+def migration_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Migration batches of at most 50 GB, in an order that dependencies allow."""
+    t = _t(spark, folder)
+    return sizes.migration_batches(dependency_safe_waves(spark, folder), t.object_edges, t.catalog_objects)
+
+
 # --- approximate ------------------------------------------------------------------------------
 
 def approx_usage_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Query templates: logged texts with their values taken out, as the list of queries to test on a new platform.
+"""What logged query texts say: their templates, as the list of queries to test on a new platform, and the functions they call.
 
 A text is read left to right as quoted and plain parts. The patterns never step
 back inside a part, so texts of many kilobytes are read in one pass, and all of
@@ -24,6 +24,19 @@ _SPACE = r"[ \t\r\n]+"
 # A list of values counts as one, however long it is.
 _VALUE_LIST = r"\?[?, ]*\?"
 
+_SPACES = r"[ \t\r\n]*+"
+_COMMENT = r"(?:--[^\n]*+|/\*[\s\S]*?(?:\*/|\z))"
+_WORD = r"[\p{L}_][\p{L}0-9_$]*+"
+_CALL = rf"(?<![\p{{L}}0-9_$.])({_WORD}(?:\.{_WORD})*+)(?={_SPACES}(?:{_COMMENT}{_SPACES})*+\()"
+# Quoted text and comments are read over, so that nothing in them is taken for a call.
+_CALLS = rf"{_SINGLE}|{_DOUBLE}|{_COMMENT}|{_CALL}"
+
+# Words of the language that can stand before a bracket.
+NO_FUNCTIONS = (
+    "ALL", "AND", "ANY", "AS", "BETWEEN", "BY", "ELSE", "EXCEPT", "EXISTS", "FROM", "GROUP", "HAVING", "IN", "INTERSECT", "JOIN",
+    "LIKE", "NOT", "ON", "OR", "OVER", "SELECT", "THEN", "UNION", "USING", "VALUES", "WHEN", "WHERE",
+)
+
 
 def template(text: Column) -> Column:
     """``text`` in upper case with one space between words, and ``?`` for numbers, quoted text and lists of them.
@@ -48,13 +61,18 @@ def template(text: Column) -> Column:
     return F.array_join(lists, "")
 
 
-def query_templates(query_log: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
-    """Successful SELECT queries of the window by template, with their number, users, run time and last run."""
+def successful_selects(query_log: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """The SELECT queries of the window that succeeded and have a text, once each."""
     wanted = query_log.where(
         (F.col("query_type") == "SELECT") & (F.col("execution_status") == "SUCCESS") & F.col("query_text").isNotNull()
         & in_window(F.col("start_time"), cfg.as_of, cfg.days)
     )
-    queries = distinct_by_query_id(wanted.select("query_id", "user_name", "start_time", "total_elapsed_time", "query_text"))
+    return distinct_by_query_id(wanted.select("query_id", "user_name", "start_time", "total_elapsed_time", "query_text"))
+
+
+def query_templates(query_log: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """Successful SELECT queries of the window by template, with their number, users, run time and last run."""
+    queries = successful_selects(query_log, cfg)
     per_user = queries.groupBy(template(F.col("query_text")).alias("template"), "user_name").agg(
         F.count(F.lit(1)).alias("queries"), F.sum("total_elapsed_time").alias("elapsed"), F.max("start_time").alias("last")
     )
@@ -62,3 +80,18 @@ def query_templates(query_log: DataFrame, cfg: PlanConfig = PlanConfig()) -> Dat
         F.sum("queries").alias("queries"), F.count("user_name").alias("users"),
         F.sum("elapsed").alias("total_elapsed_ms"), F.max("last").alias("last_run_at"),
     )
+
+
+def called_functions(text: Column) -> Column:
+    """The distinct upper-cased names that ``text`` calls as functions: each stands before an opening bracket."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(_CALLS), F.lit(1)), F.upper)
+    return F.array_distinct(F.filter(names, lambda name: ~name.isin("", *NO_FUNCTIONS)))
+
+
+def sql_functions_used(query_log: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """Functions that successful SELECT queries of the window call, with their queries, users and last run."""
+    calls = successful_selects(query_log, cfg).select("user_name", "start_time", F.explode(called_functions(F.col("query_text"))).alias("function_name"))
+    per_user = calls.groupBy("function_name", "user_name").agg(F.count(F.lit(1)).alias("queries"), F.max("start_time").alias("last"))
+    return per_user.groupBy("function_name").agg(
+        F.sum("queries").alias("queries"), F.count("user_name").alias("users"), F.max("last").alias("last_run_at")
+    )

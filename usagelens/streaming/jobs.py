@@ -56,9 +56,11 @@ def drop_redelivered(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["query_id"])
 
 
-def _run_batches(stream: DataFrame, checkpoint_dir: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def _run_batches(
+    stream: DataFrame, checkpoint_dir: str, write: Callable[[DataFrame, int], None], mode: str = "append"
+) -> StreamingQuery:
     """Hand each batch to ``write`` until everything that has arrived is processed."""
-    query = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
+    query = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
     return run_available(query)
 
 
@@ -283,6 +285,45 @@ def read_failed_queries(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Accesses with the performance of their query
+
+ACCESS = ("query_start_time", "user_name", "base_objects_accessed")
+PERFORMANCE = ("total_elapsed_time", "bytes_scanned", "rows_produced", "execution_status")
+
+
+def access_performance(
+    spark: SparkSession,
+    access_dir: str,
+    query_log_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Join both logs on ``query_id`` while they arrive; see :func:`read_access_performance`.
+
+    Either row of a query can come first, any time apart, so both sides of every query are kept as state. Each batch
+    appends the accesses that it brought or completed. Copies find their query's state and change nothing.
+    """
+    access = file_stream(spark, access_dir, schemas.ACCESS_LOG, max_files_per_trigger).select("query_id", F.struct(*ACCESS).alias("access"))
+    log = file_stream(spark, query_log_dir, schemas.QUERY_LOG, max_files_per_trigger)
+    log = log.select("query_id", F.struct(*PERFORMANCE).alias("performance"))
+    sides = (F.first(side, ignorenulls=True).alias(side) for side in ("access", "performance"))
+    joined = access.unionByName(log, allowMissingColumns=True).groupBy("query_id").agg(*sides)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where("access is not null").write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return _run_batches(joined, checkpoint_dir, write, "update")
+
+
+def read_access_performance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each access so far with its query's performance, which is null until that has arrived."""
+    latest = F.max_by(F.struct("access", "performance"), "batch_id").alias("latest")
+    rows = spark.read.parquet(table_dir).groupBy("query_id").agg(latest)
+    return rows.select("query_id", "latest.access.*", "latest.performance.*")
+
+
 # ---------------------------------------------------------------------------
 # Hourly reads with late-row accounting
 
