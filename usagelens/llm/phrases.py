@@ -33,6 +33,8 @@ BEST = 2_000
 MERGE_GROUPS = 64
 UNKNOWN = "und"
 FILTER_BITS = 1 << 26
+# Short keys shuffle fewer bytes. Runs of words that share one only pass the filter together.
+KEY_MASK = np.uint64((1 << 40) - 1)
 
 # Lower case for A-Z; a line break for whatever ends a piece of text, and a space for a tab.
 _SIGN = np.arange(256, dtype=np.uint8)
@@ -40,8 +42,8 @@ _SIGN[ord("A") : ord("Z") + 1] += 32
 _SIGN[list(b".,;:!?\n\x0b\x0c\r")] = 10
 _SIGN[9] = 32
 
-CHUNKS = "lang string, own int, chunk string"
-COUNTS = "lang string, phrase string, words int, found long"
+CHUNKS = "lang string, goes_on boolean, chunk string"
+COUNTS = "lang string, phrase string, found long"
 
 
 def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int = BEST) -> DataFrame:
@@ -54,13 +56,15 @@ def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int
     no part.
     """
     parsed = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(_chunks, CHUNKS)
-    chunks = stored(parsed.groupBy("lang", "own", "chunk").agg(F.count(F.lit(1)).alias("times")), "chunks")
+    chunks = stored(parsed.groupBy("lang", "goes_on", "chunk").agg(F.count(F.lit(1)).alias("times")), "chunks")
     words = _frequent_keys(chunks, 1, None, least_count)
     pairs = _frequent_keys(chunks, 2, words, least_count)
     counts = chunks.mapInArrow(partial(_count_phrases, words=words, pairs=pairs), COUNTS)
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
-    frequent = stored(counts.where(F.col("found") >= least_count), "frequent-phrases")
-    sizes = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
+    counts = counts.groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
+    frequent = counts.where(F.col("found") >= least_count).withColumn("words", F.size(F.split("phrase", " ")))
+    frequent = stored(frequent, "frequent-phrases")
+    own = F.expr(f"length(chunk) - length(replace(chunk, ' ', '')) + 1 - if(goes_on, {SHARED}, 0)")
+    sizes = chunks.groupBy("lang").agg(F.sum(own * F.col("times")).alias("n"))
     return _rank(frequent, sizes, best)
 
 
@@ -133,11 +137,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opens[marks[marks + SHARED <= piece_end[marks]]] = True
             start = np.flatnonzero(opens)
             end = np.append(start[1:], count)
-            last = np.where(end < piece_end[start], end + SHARED, end)
+            goes_on = end < piece_end[start]
+            last = end + SHARED * goes_on
             lang = batch.column(0).take(pa.array(text[start] + b.rows.start))
-            yield pa.RecordBatch.from_arrays(
-                [lang, pa.array((end - start).astype(np.int32)), _strings(b, start, last)], names=["lang", "own", "chunk"]
-            )
+            yield pa.RecordBatch.from_arrays([lang, pa.array(goes_on), _strings(b, start, last)], names=["lang", "goes_on", "chunk"])
 
 
 def _language_keys(lang: pa.Array) -> np.ndarray:
@@ -149,9 +152,10 @@ def _language_keys(lang: pa.Array) -> np.ndarray:
 
 def _own_blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of chunks with their languages' keys, their frequencies, and the words that a phrase can begin with."""
-    lang, own, times = _language_keys(batch.column(0)), batch.column(1).to_numpy(), batch.column(3).to_numpy()
+    lang, times = _language_keys(batch.column(0)), batch.column(3).to_numpy()
+    shared = SHARED * batch.column(1).to_numpy(zero_copy_only=False)
     for b in blocks(batch.column(2)):
-        yield b, lang[b.rows], times[b.rows], np.arange(len(b.start)) < (b.first[:-1] + own[b.rows])[b.text_of_word()]
+        yield b, lang[b.rows], times[b.rows], np.arange(len(b.start)) < (b.first[1:] - shared[b.rows])[b.text_of_word()]
 
 
 def _units(b: Block, lang: np.ndarray, unit: int) -> np.ndarray:
@@ -169,7 +173,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch], n: int, words: np.ndarray | N
             wanted = wanted & own[: len(wanted)]
             if words is not None:
                 wanted &= _all_known(words, _units(b, lang, 1), n)[: len(wanted)]
-            keys, place = np.unique(runs[wanted], return_inverse=True)
+            keys, place = np.unique(runs[wanted] & KEY_MASK, return_inverse=True)
             found = np.bincount(place, times[text[: len(wanted)][wanted]], len(keys)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found)], names=["key", "found"])
 
@@ -198,7 +202,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs:
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array(text[example] + b.rows.start)), _strings(b, example, example + n),
-                            pa.array(np.full(len(keys), n, np.int32)), pa.array(found),
+                            pa.array(found),
                         ],
-                        names=["lang", "phrase", "words", "found"],
+                        names=["lang", "phrase", "found"],
                     )
