@@ -27,7 +27,7 @@ from .words import Block, block, blocks, mix, prefix, window_hashes
 
 LONGEST = 5  # words of a phrase
 SHARED = LONGEST - 1  # words that neighbouring chunks have in common
-CHUNK_WORDS = 16  # words in a chunk on average, unless punctuation ends it
+CHUNK_WORDS = 32  # words in a chunk on average, unless punctuation ends it
 LEAST_COUNT = 100
 BEST = 2_000
 MERGE_GROUPS = 64
