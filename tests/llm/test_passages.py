@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from usagelens.llm import passages
 from usagelens.llm.passages import SuffixAutomaton, remove_repeated_passages, repeated_passages
 
 
@@ -25,7 +26,7 @@ def plain(rows, n=50):
 def rows():
     draw = random.Random(11)
     prose = lambda n: [f"w{draw.randrange(5000)}é" for _ in range(n)]
-    passages = [prose(draw.choice([49, 50, 51, 70, 200, 900])) for _ in range(12)]
+    shared = [prose(draw.choice([49, 50, 51, 70, 200, 900])) for _ in range(12)]
     rows = [None, "", " \n ", "a " * 49, "a " * 50, "a " * 51, "b a " * 60, "a b " * 200, " ".join(prose(50))]
     base = prose(400)
     for _ in range(60):
@@ -36,16 +37,18 @@ def rows():
     for _ in range(150):
         parts = []
         for _ in range(draw.randrange(1, 5)):
-            passage = draw.choice(passages)
+            passage = draw.choice(shared)
             parts += prose(draw.randrange(60)) + passage[: draw.choice([len(passage), draw.randrange(len(passage))])]
         rows.append("  ".join(parts))
-    rows += [rows[-1], rows[-1], " ".join(prose(40_000) + passages[0] + passages[1])]
+    rows += [rows[-1], rows[-1], " ".join(prose(40_000) + shared[0] + shared[1])]
     ids = list(range(0, 3 * len(rows), 3))
     draw.shuffle(ids)
     return list(zip(ids, rows))
 
 
-def test_removed_words_match_plain_search(spark, rows):
+@pytest.mark.parametrize("shard", [passages.SHARD, 20, 1])
+def test_removed_words_match_plain_search(spark, rows, shard, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD", shard)
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, content string, start int").repartition(7)
     assert sorted(map(tuple, repeated_passages(df).collect())) == plain(rows)
     left = remove_repeated_passages(df)

@@ -12,6 +12,10 @@ they stream through its automaton in document order, and wherever the matching
 statistics reach ``WINDOW`` words, an earlier document has that window. As the
 reference is the corpus itself, its size has no bound: shards travel to their
 documents' segments by key and are never broadcast.
+
+Many near copies of one text can give an anchor more differing segments than one
+automaton should hold. Those are cut on, into single windows: two of these are
+equal or share nothing, so each is looked up by its hash, in any task.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -28,7 +32,10 @@ from .words import Block, blocks, mix, powers, prefix, window_hashes
 
 WINDOW = 50
 ANCHOR = 10
+# Differing segments that one automaton takes, about 1 kB of memory for each of their new words.
+SHARD = 1_000
 
+MATCHED = "at long, seen long, seen_by long, skip long, covered long"
 SEGMENT = "anchor long, content long, doc_id long, start long, windows long"
 _SPANS = "_removed_spans"
 _KEPT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
@@ -138,10 +145,10 @@ def _removed_spans(documents: DataFrame) -> DataFrame:
     first = stored(first.select("anchor", "content", "at.*"), "first-segments")
 
     several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    reference = _words_of(documents, first.join(several, "anchor", "left_semi"))
-    matched = reference.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "content").mapInArrow(
-        _match, "at long, seen long, seen_by long, skip long, covered long"
-    )
+    several = several.select("anchor", (F.col("contents") > SHARD).alias("crowded"))
+    reference = stored(_words_of(documents, first.join(several, "anchor")), "segment-words")
+    shards = reference.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "content")
+    matched = shards.mapInArrow(_match, MATCHED).union(_known_windows(reference.where("crowded")))
     owner = first.select(F.col("anchor").alias("at"), F.col("content").alias("seen"), F.col("doc_id").alias("owner"))
     same = (F.col("anchor") == F.col("at")) & (F.col("content") == F.col("seen"))
     whole = met.join(owner, same).where("doc_id > owner")
@@ -154,13 +161,25 @@ def _removed_spans(documents: DataFrame) -> DataFrame:
     )
 
 
+def _known_windows(segments: DataFrame) -> DataFrame:
+    """Runs of windows that a segment of a smaller document has, found window by window."""
+    windows = segments.mapInArrow(_windows, "at long, seen long, seen_by long, skip long, window long")
+    owners = windows.groupBy("at", "window").agg(F.min("seen_by").alias("owner"))
+    known = windows.join(owners, ["at", "window"]).where("seen_by > owner")
+    segment = ["at", "seen", "seen_by"]
+    # Within a run of neighbours, a window's place less its number stays the same.
+    run = F.col("skip") - F.row_number().over(Window.partitionBy(*segment).orderBy("skip"))
+    runs = known.withColumn("run", run).groupBy(*segment, "run").agg(F.min("skip").alias("skip"), F.count(F.lit(1)).alias("covered"))
+    return runs.select(*segment, "skip", "covered")
+
+
 def _words_of(documents: DataFrame, segments: DataFrame) -> DataFrame:
     """The segments with their words, as hashes, from the documents that have them."""
     wanted = segments.groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("wanted")
+        F.collect_list(F.struct("anchor", "content", "crowded", "start", "windows")).alias("wanted")
     )
     texts = documents.join(wanted, F.col("doc_id") == F.col("of")).select("doc_id", "text", "wanted")
-    return texts.mapInArrow(_extract, "anchor long, content long, doc_id long, words binary")
+    return texts.mapInArrow(_extract, "anchor long, content long, crowded boolean, doc_id long, words binary")
 
 
 def _word_sums(hashes: np.ndarray) -> np.ndarray:
@@ -213,9 +232,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if _has(b, sums, at, s):
                         low = int(b.first[at]) + s["start"]
                         words = hashes[low : low + s["windows"] + WINDOW - 1]
-                        rows.append((s["anchor"], s["content"], batch.column(0)[b.rows.start + at].as_py(), words.tobytes()))
+                        rows.append((s["anchor"], s["content"], s["crowded"], batch.column(0)[b.rows.start + at].as_py(), words.tobytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["anchor", "content", "doc_id", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["anchor", "content", "crowded", "doc_id", "words"])
 
 
 def _has(b: Block, sums: np.ndarray, at: int, segment: dict) -> bool:
@@ -226,11 +245,22 @@ def _has(b: Block, sums: np.ndarray, at: int, segment: dict) -> bool:
     )
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["at", "seen", "seen_by", "skip", "window"]
+    for batch in batches:
+        if batch.num_rows:
+            hashes = [window_hashes(np.frombuffer(words, np.uint64), WINDOW).view(np.int64) for words in batch.column(4).to_pylist()]
+            segment = pa.array(np.repeat(np.arange(len(hashes)), [len(h) for h in hashes]))
+            skip = pa.array(np.concatenate([np.arange(len(h)) for h in hashes]))
+            owners = [batch.column(i).take(segment) for i in (0, 1, 3)]
+            yield pa.RecordBatch.from_arrays([*owners, skip, pa.array(np.concatenate(hashes))], names=names)
+
+
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard, automaton = None, SuffixAutomaton()
     for batch in batches:
         rows = []
-        for anchor, content, doc_id, words in zip(*(column.to_pylist() for column in batch.columns)):
+        for anchor, content, _, doc_id, words in zip(*(column.to_pylist() for column in batch.columns)):
             if anchor != shard:
                 shard, automaton = anchor, SuffixAutomaton()
             words = np.frombuffer(words, np.uint64).tolist()
