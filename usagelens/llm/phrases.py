@@ -33,8 +33,9 @@ BEST = 2_000
 MERGE_GROUPS = 64
 UNKNOWN = "und"
 FILTER_BITS = 1 << 26
-# Short keys shuffle fewer bytes. Runs of words that share one only pass the filter together.
-KEY_MASK = np.uint64((1 << 40) - 1)
+# Short keys shuffle fewer bytes. Runs of words that share one only pass the filter together, and keys are still
+# far more than the filter's bits.
+KEY_MASK = np.uint64((1 << 32) - 1)
 
 # Lower case for A-Z; a line break for whatever ends a piece of text, and a space for a tab.
 _SIGN = np.arange(256, dtype=np.uint8)
