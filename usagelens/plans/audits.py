@@ -12,15 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import PlanConfig
-from ..functions.names import IDENTITY
-from ..operators.access import (
-    ACCESS_ROWS_CTE,
-    filter_lookback,
-    flatten_access,
-    is_service_user,
-    read_columns,
-    split_and_filter,
-)
+from ..functions.names import IDENTITY, name_part
+from ..operators.access import ACCESS_ROWS_CTE, filter_lookback, is_service_user, read_columns
 from ..operators.dependencies import DOWNSTREAM_CTE
 from ..operators.scoring import WAVE_NAMES_SQL, WAVE_RANK_SQL, wave_of_rank, wave_rank
 from ..operators.usage import is_failure, query_stats
@@ -113,13 +106,14 @@ def excluded_service_activity(access: DataFrame, cfg: PlanConfig = PlanConfig())
         .when(exact, "excluded name")
         .when(is_service_user(user, cfg), "name pattern")
     )
-    dropped = windowed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    per_query = dropped.select("query_id", "user_name", "reason")
-    elements = split_and_filter(flatten_access(dropped), cfg).select("query_id", "user_name")
-    queries = per_query.groupBy("user_name", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("queries"))
-    objects = elements.groupBy("user_name").agg(F.count(F.lit(1)).cast("bigint").alias("objects_read"))
-    return queries.join(objects, queries["user_name"].eqNullSafe(objects["user_name"]), "left").select(
-        queries["user_name"], "reason", "queries", F.coalesce("objects_read", F.lit(0)).cast("bigint").alias("objects_read")
+    usable = F.filter(
+        "base_objects_accessed",
+        lambda obj: obj["objectDomain"].isin(*cfg.read_domains) & (name_part(obj["objectName"], 3) != ""),
+    )
+    dropped = windowed.select("user_name", reason.alias("reason"), F.array_size(usable).alias("objects"))
+    return dropped.where(F.col("reason").isNotNull()).groupBy("user_name", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("queries"),
+        F.coalesce(F.sum("objects"), F.lit(0)).cast("bigint").alias("objects_read"),
     )
 
 
