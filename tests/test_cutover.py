@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plain_usage import reads
 from usagelens.config import WAVE_ORDER, PlanConfig
@@ -81,6 +82,14 @@ def test_dependency_safe_waves(spark, tables):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_blast_radius_keeps_few_bytes_for_few_readers(spark):
+    """150 queries of one object take three words or four, not room for every query there is."""
+    reads = spark.range(150).select(F.lit(7).alias("group"), F.col("id").cast("string").alias("query_id"), F.lit("u").alias("user_name"))
+    own = impact._own_bits(reads.coalesce(1)).where("kind = 'query'")
+    assert dict(own.dtypes)["bits"] == "bigint"
+    assert own.agg(F.sum(F.bit_count("bits"))).first()[0] == 150
+
+
 def test_cycles_and_repeated_edges(spark):
     arcs = [("A", "B"), ("b", "C"), ("C", "A"), ("C", "D"), ("A", "B"), ("E", "E"), ("D", "F"), ("X", "A")]
     edges = spark.createDataFrame([("D", "S", a, 1, "TABLE", "D", "S", b, 2, "VIEW", "BY_ID") for a, b in arcs], schemas.OBJECT_EDGES)

@@ -50,19 +50,27 @@ def dependency_safe_waves(waved: DataFrame, edges: DataFrame) -> DataFrame:
 def blast_radius(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct queries that read each object, and distinct queries and users that read it or anything built on it.
 
-    Queries and users are numbered, and each object holds theirs as bitmaps. Cycle groups become one node, and bitmaps
-    are united along the arcs that are left, each of which is used once; no pairs of objects and dependents are built.
+    Queries and users are numbered, and each object holds theirs as bits in words of 64. Cycle groups become one node,
+    and words are united along the arcs that are left, each of which is used once; no pairs of objects and dependents
+    are built. Only words with a bit set exist, so memory follows the reads, not the range of numbers.
     """
     arcs = stored(named_arcs(edges), "named-arcs")
     reads = stored(rows.select(named(READ_NAMES).alias("node"), "query_id", "user_name").distinct(), "object-queries")
     every = nodes(arcs).union(reads.select("node")).distinct()
     # A group for each object: its cycle's smallest name, or its own.
     merged, between = condensed(arcs)
-    groups = stored(every.join(merged, "node", "left").select("node", F.coalesce("group", "node").alias("group")), "object-groups")
-
-    hit = _distinct_behind(_bitmaps(reads.join(groups, "node")), between)
+    named_groups = stored(every.join(merged, "node", "left").select("node", F.coalesce("group", "node").alias("name")), "object-groups")
+    # Numbers in the order of names, which move through the shuffles in place of them.
+    numbers = named_groups.select("name").distinct().orderBy("name").select("name", F.monotonically_increasing_id().alias("group"))
+    numbers = stored(numbers, "numbered-groups")
+    groups = stored(named_groups.join(numbers, "name").select("node", "group"), "object-group-numbers")
+    ends = (numbers.select(F.col("name").alias(end), F.col("group").alias(f"{end}_group")) for end in ("src", "dst"))
+    between = reduce(lambda arcs, end: arcs.join(end, end.columns[0]), ends, between)
+    between = stored(between.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")), "group-arcs")
+
+    hit = _distinct_behind(_own_bits(reads.join(groups, "node")), between)
     counts = hit.groupBy("group").agg(
-        *(F.sum(F.when(F.col("kind") == kind, F.bitmap_count("bits"))).alias(kind) for kind in ("query", "user"))
+        *(F.sum(F.when(F.col("kind") == kind, F.bit_count("bits"))).alias(kind) for kind in ("query", "user"))
     )
     own = reads.groupBy("node").agg(F.count_distinct("query_id").alias("own"))
     count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -71,23 +79,23 @@ def blast_radius(rows: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _bitmaps(reads: DataFrame) -> DataFrame:
-    """Columns ``group``, ``kind``, ``bucket`` and ``bits``: the queries and users that read each group."""
+def _own_bits(reads: DataFrame) -> DataFrame:
+    """Columns ``group``, ``kind``, ``word`` and ``bits``: the queries and users that read each group."""
 
     def numbered(column: str, kind: str) -> DataFrame:
-        # Readers of the same objects get neighbouring numbers, so that a group's bits lie in few buckets.
+        # Readers of the same objects get neighbouring numbers, so that a group's bits lie in few words.
         ids = reads.groupBy(F.col(column).alias("id")).agg(F.min("group").alias("first")).orderBy("first", "id")
         ids = stored(ids.select("id", F.monotonically_increasing_id().alias("number")), f"numbered-{kind}")
         known = reads.select("group", F.col(column).alias("id")).distinct().join(ids, "id")
-        return known.groupBy("group", F.lit(kind).alias("kind"), F.bitmap_bucket_number("number").alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")
-        )
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % 64).cast("int"))
+        word = F.call_function("shiftright", F.col("number"), F.lit(6))
+        return known.groupBy("group", F.lit(kind).alias("kind"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
 
-    return stored(numbered("query_id", "query").union(numbered("user_name", "user")), "own-bitmaps")
+    return stored(numbered("query_id", "query").union(numbered("user_name", "user")), "own-bits")
 
 
 def _distinct_behind(own: DataFrame, arcs: DataFrame) -> DataFrame:
-    """``own`` united with the bitmaps of all groups that the arcs lead to; the arcs have no cycle."""
+    """``own`` united with the bits of all groups that the arcs lead to; the arcs have no cycle."""
     heights = stored(levels(arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "heights")
     top = heights.agg(F.max("level")).first()[0] or 0
     leading = arcs.join(heights, F.col("src") == F.col("node")).select("src", "dst", "level")
@@ -95,7 +103,7 @@ def _distinct_behind(own: DataFrame, arcs: DataFrame) -> DataFrame:
     done = [placed.where("level = 0").drop("level")]
     for level in range(1, top + 1):
         below = reduce(DataFrame.union, done).withColumnRenamed("group", "dst")
-        below = below.join(leading.where(F.col("level") == level), "dst").select(F.col("src").alias("group"), "kind", "bucket", "bits")
-        united = placed.where(F.col("level") == level).drop("level").union(below).groupBy("group", "kind", "bucket")
-        done.append(stored(united.agg(F.bitmap_or_agg("bits").alias("bits")), "united-bitmaps"))
+        below = below.join(leading.where(F.col("level") == level), "dst").select(F.col("src").alias("group"), "kind", "word", "bits")
+        united = placed.where(F.col("level") == level).drop("level").union(below).groupBy("group", "kind", "word")
+        done.append(stored(united.agg(F.bit_or("bits").alias("bits")), "united-bits"))
     return reduce(DataFrame.union, done)
