@@ -54,6 +54,15 @@ def test_incremental_refresh_equals_batch(spark, tables, scratch_dir):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
+def test_a_landed_batch_writes_one_file_a_day(spark, tables, scratch_dir):
+    """However many state partitions there are, a small day is one file."""
+    tables.access_log.write.parquet(f"{scratch_dir}/src")
+    stream.land_access_rows(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    landed = spark.read.parquet(f"{scratch_dir}/out")
+    days = landed.select("start_date", "batch_id").distinct().count()
+    assert days > 30 and len(landed.inputFiles()) == days
+
+
 def test_object_reads_equal_batch(spark, tables, scratch_dir):
     out = run_twice(lambda s, o, c: stream.object_reads(spark, s, o, c, max_files_per_trigger=1),
                     tables.access_log, "ingested_at", scratch_dir)

@@ -59,8 +59,23 @@ def drop_redelivered(stream: DataFrame) -> DataFrame:
 def _run_batches(
     stream: DataFrame, checkpoint_dir: str, write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch to ``write`` until everything that has arrived is processed."""
-    query = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
+    """Hand each batch to ``write`` until everything that has arrived is processed.
+
+    A stream runs without adaptive execution, which must not change the number of its state partitions. Writing a batch
+    may use it, and needs it: without it a rebalance does nothing, and every state partition writes files of its own.
+    """
+
+    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+        conf, name = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        before = conf.get(name)
+        conf.set(name, "true")
+        try:
+            write(batch, batch_id)
+        finally:
+            conf.set(name, before)
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
+    query = writer.foreachBatch(write_adaptively).trigger(availableNow=True).start()
     return run_available(query)
 
 
