@@ -4,6 +4,7 @@ import pytest
 
 from usagelens.operators.metrics import usage_metrics
 from usagelens.operators.scoring import scoring
+from usagelens.plans.backfill import weekly_snapshot_backfill
 from usagelens.sources.readers import TelemetryTables
 
 
@@ -35,3 +36,8 @@ def test_usage_metrics_plan(tables):
 def test_default_scoring_stays_in_the_jvm(tables):
     text = plan_text(scoring(usage_metrics(tables.access_log, tables.query_log, tables.object_edges)))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_weekly_snapshots_shuffle_no_row_once_for_each_week(tables):
+    text = plan_text(weekly_snapshot_backfill(tables.access_log, tables.query_log, tables.object_edges))
+    assert "hashpartitioning(database_name" in text and "hashpartitioning(as_of" not in text

@@ -2,23 +2,25 @@
 
 Rebuilding each weekly snapshot separately would scan the logs once per
 week. Instead the access rows of the whole span are joined to the query log
-once and reduced to partial aggregates per object, day bucket and user. A
-query starts at one instant, so it falls in exactly one bucket and distinct
-query counts add up across buckets, as do failures and rows. A calendar lists
-the buckets of each snapshot's window; the partials are joined to it on the
-bucket, combined per snapshot, object and user, and then per snapshot and
-object, which counts the users without collecting them.
-
-Buckets start at the snapshots' time of day, so every window boundary is a
-bucket boundary. Windows include both ends, so a row exactly at a window's
-end is kept apart in its bucket (``at_start``) and added to that window.
+once and reduced to partial aggregates per object, user and stretch of time. The
+window boundaries of all snapshots cut time into these stretches, so every window
+is a run of whole ones. A query starts at one instant, so it falls in exactly one
+stretch and distinct query counts add up, as do failures and rows. Users are counted
+where they first appear in a window: each partial knows the stretch in which its user
+read the object before, and is that user's first in a window that this one precedes.
+So users are dropped before the partials are repeated for each window that holds
+them, which then happens within the tasks that hold an object.
+
+Windows include both ends. Days start at the snapshots' time of day, and the instant
+at which a day starts is kept apart from the rest of the day.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import PlanConfig
@@ -55,10 +57,14 @@ def mondays(first: date, last: date) -> list[date]:
     return out
 
 
-def _bucket(ts, day_start: time):
+EPOCH = date(1970, 1, 1)
+
+
+def _place(ts: Column, day_start: time) -> Column:
+    """Twice the number of the day, plus one after the instant at which the day starts."""
     shifted = ts - F.make_dt_interval(F.lit(0), F.lit(day_start.hour), F.lit(day_start.minute), F.lit(day_start.second))
     day = F.to_date(shifted)
-    return F.datediff(day, F.lit(date(1970, 1, 1))), shifted == day.cast("timestamp_ntz")
+    return F.datediff(day, F.lit(EPOCH)) * 2 + (shifted > day.cast("timestamp_ntz")).cast("int")
 
 
 def usage_snapshots(
@@ -78,12 +84,24 @@ def usage_snapshots(
     span = cfg.with_(as_of=latest, days=cfg.days + (latest - earliest).days)
     joined = join_query_stats(object_access_rows(access, span), query_log)
 
-    bucket, at_start = _bucket(F.col("query_start_time"), day_start)
+    # The first and last place of each window, and the places at which a stretch begins.
+    ends = {as_of: 2 * (as_of.date() - EPOCH).days for as_of in sorted(set(as_ofs))}
+    windows = {as_of: (end - 2 * cfg.days, end) for as_of, end in ends.items()}
+    cuts = sorted({cut for first, last in windows.values() for cut in (first, last + 1)})
+    stretches = F.array(*(F.lit(bisect_right(cuts, place)) for place in range(cuts[0], cuts[-1])))
+    holds = [
+        (stretch, as_of, bisect_right(cuts, first))
+        for as_of, (first, last) in windows.items()
+        for stretch in range(bisect_right(cuts, first), bisect_right(cuts, last) + 1)
+    ]
+    calendar = access.sparkSession.createDataFrame(holds, "stretch int, as_of timestamp_ntz, first int")
+
     n = F.col("_n")
+    sums = ("_queries", "_failures", "_rows")
     partials = (
         per_query(joined)
-        .withColumns({"bucket": bucket, "at_start": at_start})
-        .groupBy(*IDENTITY, "bucket", "at_start", "user_name")
+        .withColumn("stretch", F.get(stretches, _place(F.col("query_start_time"), day_start) - cuts[0]))
+        .groupBy(*IDENTITY, "user_name", "stretch")
         .agg(
             F.count(F.lit(1)).alias("_queries"),
             F.max("query_start_time").alias("_last"),
@@ -91,22 +109,14 @@ def usage_snapshots(
             F.sum(n).alias("_rows"),
         )
     )
-
-    epoch = date(1970, 1, 1)
-    ends = partials.sparkSession.createDataFrame(
-        [(a, (a.date() - epoch).days) for a in sorted(set(as_ofs))], "as_of timestamp_ntz, end_bucket int"
-    )
-    days = F.explode(F.sequence(F.col("end_bucket") - F.lit(cfg.days), F.col("end_bucket"))).alias("day")
-    windows = partials.join(ends.select("as_of", "end_bucket", days), F.col("bucket") == F.col("day")).where(
-        (F.col("bucket") < F.col("end_bucket")) | F.col("at_start")
-    )
-    sums = ("_queries", "_failures", "_rows")
-    per_user = windows.groupBy("as_of", *IDENTITY, "user_name").agg(
-        *(F.sum(c).alias(c) for c in sums), F.max("_last").alias("_last")
+    earlier = F.lag("stretch", 1, 0).over(Window.partitionBy(*IDENTITY, "user_name").orderBy("stretch"))
+    # An object has at most as many rows here as there are pairs of stretches, however many users it has.
+    per_object = partials.withColumn("before", earlier).groupBy(*IDENTITY, "stretch", "before").agg(
+        *(F.sum(c).alias(c) for c in sums), F.max("_last").alias("_last"), F.count("user_name").alias("_users")
     )
-    stats = per_user.groupBy("as_of", *IDENTITY).agg(
+    stats = per_object.repartition(*IDENTITY).join(F.broadcast(calendar), "stretch").groupBy("as_of", *IDENTITY).agg(
         F.sum("_queries").cast("bigint").alias("total_queries_90d"),
-        F.count("user_name").cast("bigint").alias("distinct_users_90d"),
+        F.sum(F.when(F.col("before") < F.col("first"), F.col("_users")).otherwise(F.lit(0))).cast("bigint").alias("distinct_users_90d"),
         F.max("_last").alias("last_used_at"),
         round_ratio(F.sum("_failures"), F.sum("_rows"), 4).cast("double").alias("error_rate"),
     )
