@@ -54,13 +54,18 @@ def test_incremental_refresh_equals_batch(spark, tables, scratch_dir):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
-def test_a_landed_batch_writes_one_file_a_day(spark, tables, scratch_dir):
-    """However many state partitions there are, a small day is one file."""
-    tables.access_log.write.parquet(f"{scratch_dir}/src")
+def test_a_landed_batch_writes_one_file_a_day(spark, scratch_dir):
+    """However many state partitions there are, a small day is one file. The rows are made up for the test."""
+    when = F.make_timestamp_ntz(F.lit(2025), F.lit(12), F.col("id") % 3 + 1, F.lit(8), F.lit(0), F.lit(0))
+    read = F.array(F.struct(F.lit("Table").alias("objectDomain"), F.lit("D.S.T").alias("objectName"), F.lit(1).cast("bigint").alias("objectId")))
+    rows = spark.range(300).select(
+        F.concat(F.lit("q"), "id").alias("query_id"), when.alias("query_start_time"), F.lit("ANN").alias("user_name"),
+        read.alias("base_objects_accessed"), when.alias("ingested_at"),
+    )
+    rows.write.parquet(f"{scratch_dir}/src")
     stream.land_access_rows(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck")
     landed = spark.read.parquet(f"{scratch_dir}/out")
-    days = landed.select("start_date", "batch_id").distinct().count()
-    assert days > 30 and len(landed.inputFiles()) == days
+    assert landed.count() == 300 and len(landed.inputFiles()) == 3
 
 
 def test_object_reads_equal_batch(spark, tables, scratch_dir):
