@@ -317,26 +317,37 @@ def access_performance(
 ) -> StreamingQuery:
     """Join both logs on ``query_id`` while they arrive; see :func:`read_access_performance`.
 
-    Either row of a query can come first, any time apart, so both sides of every query are kept as state. Each batch
-    appends the accesses that it brought or completed. Copies find their query's state and change nothing.
+    Either row of a query can come first, any time apart, so both sides of every query are kept as state, with the time of
+    the batch that brought them. Each batch appends just the accesses that it brought or completed, so an access is written
+    with its performance only once. Copies find their query's state and change nothing.
     """
-    access = file_stream(spark, access_dir, schemas.ACCESS_LOG, max_files_per_trigger).select("query_id", F.struct(*ACCESS).alias("access"))
-    log = file_stream(spark, query_log_dir, schemas.QUERY_LOG, max_files_per_trigger)
-    log = log.select("query_id", F.struct(*PERFORMANCE).alias("performance"))
-    sides = (F.first(side, ignorenulls=True).alias(side) for side in ("access", "performance"))
+    batch_time = F.current_timestamp()  # one time for all rows of a batch, also when the batch is run again
+
+    def side(source: str, schema, name: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = file_stream(spark, source, schema, max_files_per_trigger)
+        return rows.select("query_id", F.struct(*columns, batch_time.alias("batch_time")).alias(name))
+
+    access = side(access_dir, schemas.ACCESS_LOG, "access", ACCESS)
+    log = side(query_log_dir, schemas.QUERY_LOG, "performance", PERFORMANCE)
+    sides = (F.first(name, ignorenulls=True).alias(name) for name in ("access", "performance"))
     joined = access.unionByName(log, allowMissingColumns=True).groupBy("query_id").agg(*sides)
+    is_new = (F.col("access.batch_time") == batch_time) | (F.col("performance.batch_time") == batch_time)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where("access is not null").write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    return _run_batches(joined, checkpoint_dir, write, "update")
+    return _run_batches(joined.where(F.col("access").isNotNull() & is_new), checkpoint_dir, write, "update")
 
 
 def read_access_performance(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each access so far with its query's performance, which is null until that has arrived."""
-    latest = F.max_by(F.struct("access", "performance"), "batch_id").alias("latest")
-    rows = spark.read.parquet(table_dir).groupBy("query_id").agg(latest)
-    return rows.select("query_id", "latest.access.*", "latest.performance.*")
+    rows = spark.read.parquet(table_dir)
+    complete = rows.where("performance is not null")
+    # Complete rows stay where they are; of them, only ids are needed to find the accesses that still wait.
+    ids = complete.select(F.col("query_id").alias("complete_id"))
+    waiting = rows.where("performance is null").join(ids, F.col("query_id").eqNullSafe(F.col("complete_id")), "left_anti")
+    columns = [*(f"access.{c}" for c in ACCESS), *(f"performance.{c}" for c in PERFORMANCE)]
+    return complete.unionByName(waiting).select("query_id", *columns)
 
 
 # ---------------------------------------------------------------------------
